@@ -1,17 +1,14 @@
 """Comparing results, and writing small tables for a test."""
 
 import inspect
-import pkgutil
 import re
 from collections import Counter
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-import tillhouse.queries
 from tests.brute_force import queries as brute_force
 from tests.brute_force import values
 from tillhouse.sources.landing import DETAIL_DOCS, LIST_PAGES
@@ -36,17 +33,6 @@ _ARROW_TYPES = {
 }
 
 
-def all_queries():
-    """Every public function of the query modules, by name."""
-    found = {}
-    for info in pkgutil.iter_modules(tillhouse.queries.__path__, "tillhouse.queries."):
-        if not info.name.endswith(".trial"):
-            for name, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
-                if function.__module__ == info.name and not name.startswith("_"):
-                    found[name] = function
-    return found
-
-
 def sql_of(query):
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 

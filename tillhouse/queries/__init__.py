@@ -6,3 +6,33 @@ Dates and outlets are keyword arguments.
 
 Constants named ``*_SQL`` state the same results in DuckDB's dialect, as independent checks.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = (
+    "scans",
+    "loads",
+    "refreshes",
+    "deletes",
+    "audits",
+    "reports",
+    "estimates",
+    "streams",
+    "selections",
+    "steps",
+)
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query, by name."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

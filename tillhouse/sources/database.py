@@ -10,7 +10,7 @@ from itertools import pairwise
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.scope import Scope
+from tillhouse.operators.scope import Scope, outlet_condition
 from tillhouse.schema import Table
 from tillhouse.session import is_local
 
@@ -33,9 +33,10 @@ class Database:
         writer.jdbc(self.url, table.name, "append", dict(self.properties))
 
     def read_days(self, table: Table, scope: Scope, moment: str = "order_date") -> DataFrame:
-        """The rows on the scope's days, read in parallel as equal slices of time.
+        """The rows in a scope, read in parallel as equal slices of time.
 
-        The database applies the date filter and sends only the columns that the caller goes on to use.
+        The database applies the dates and sends only the columns that the caller goes on to use.
+        Spark compares the outlet, because many databases ignore case and trailing spaces.
         """
         start = datetime.combine(scope.start, time())
         seconds = int(timedelta(days=scope.days).total_seconds())
@@ -47,8 +48,9 @@ class Database:
             f"\"{moment}\" >= {{ts '{opens}'}} AND \"{moment}\" < {{ts '{closes}'}}"
             for opens, closes in pairwise(cuts)
         ]
-        properties = {**self.properties, "preferTimestampNTZ": "true"}
-        return self.spark.read.jdbc(self.url, table.name, predicates=slices, properties=properties)
+        properties = {**self.properties, "preferTimestampNTZ": "true", "pushDownPredicate": "false"}
+        rows = self.spark.read.jdbc(self.url, table.name, predicates=slices, properties=properties)
+        return rows.where(outlet_condition(scope.outlet))
 
 
 @contextmanager

@@ -5,8 +5,10 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import cached_property
 from http.client import HTTPException
 from itertools import batched, count
+from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -40,6 +42,21 @@ _ANSWER_FIELDS = [
 _RESPONSES_PER_BATCH = 64
 
 
+@dataclass(frozen=True)
+class CredentialsFile:
+    """A JSON file, present on every executor, with an ``app_id`` and ``secret_key`` per outlet."""
+
+    path: str
+
+    def __call__(self, outlet: str) -> tuple[str, str]:
+        account = self._accounts[outlet]
+        return account["app_id"], account["secret_key"]
+
+    @cached_property
+    def _accounts(self) -> dict[str, dict[str, str]]:
+        return json.loads(Path(self.path).read_text(encoding="utf-8"))
+
+
 @dataclass
 class HttpTransport:
     """Talks to the live service, signing in once per outlet and again when a token expires.

@@ -93,7 +93,7 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        seed: Callable[[Table], DataFrame | None] = lambda table: None,
+        seed: Callable[[Table], DataFrame | None] | None = None,
     ):
         self.spark = spark
         self.root = Folder(spark, root)
@@ -112,7 +112,7 @@ class Warehouse:
             reader = self.spark.read
             reader = reader if table.open_ended else reader.schema(table.stored_schema)
             return reader.parquet(self.root / table.name)
-        seeded = self._seed(table)
+        seeded = self._seed(table) if self._seed else None
         return table.empty(self.spark) if seeded is None else table.align(seeded)
 
     def drafts(self, tables: Iterable[Table]) -> dict[Table, Draft]:
@@ -224,6 +224,7 @@ class Warehouse:
     def _publish_run(self, staged: StagedRun) -> None:
         concurrently(self.spark, [partial(self.publish, table) for table in staged.tables.values()])
         self.root.touch(f"{staged.folder}/published")
+        log.info("run %s published %s", staged.run, ", ".join(staged.tables))
 
     def _replace_partitions(self, table: StagedTable, rows: DataFrame) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
