@@ -5,9 +5,7 @@ and four-decimal rates alone. The ``legacy`` rules replace substrings wherever t
 earlier loads did; they are kept to explain and reproduce what those loads stored.
 """
 
-from functools import reduce
-
-from tillhouse.functions.sql import let, literal, literals, matches
+from tillhouse.functions.sql import literal, literals, matches
 
 # How the service spells an unknown time, and the stand-in that is stored for it.
 ZERO_DATETIME = "0000-00-00 00:00:00"
@@ -86,6 +84,7 @@ def legacy_zero_datetime(text: str) -> str:
     return f"replace({text}, '{ZERO_DATETIME}', '{STAND_IN_DATETIME}')"
 
 
+# The order in which earlier loads applied them.
 LEGACY_RULES = (
     legacy_currency,
     legacy_nested_quotes,
@@ -93,8 +92,3 @@ LEGACY_RULES = (
     legacy_zero_datetime,
     null_tokens,
 )
-
-
-def legacy_clean(text: str) -> str:
-    """All legacy rules in order, faults included."""
-    return reduce(lambda value, rule: let("step", value, rule("step")), LEGACY_RULES, text)

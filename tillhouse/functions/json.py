@@ -9,7 +9,7 @@ of its value: the content of a string, the plain digits of a number, or the JSON
 object. ``quoted`` lists the keys whose value is a string that merely looks like such JSON.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from tillhouse.functions.sql import let, literal, matches
 
@@ -17,14 +17,20 @@ _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'corrupt')"""
 
-# A bare number with a fraction or exponent, unless a double prints it back as it stands.
-_FRAGILE_NUMBER = r"[:,\[]\s*+-?+(?![1-9][0-9]{0,6}+\.[0-9]{0,7}[1-9]\b)[0-9]++[.eE]"
-
-# The ways in which a string can open with a bracket.
-_QUOTED_BRACKETS = ('"[', '"{', '"\\u005', '"\\u007')
+# Finds the values that only the variant parser reads right. A false hit merely costs time.
+_NEEDS_VARIANT = (
+    r"[:,\[]\s*+(?:"
+    # A string that opens with a bracket, perhaps an escaped one.
+    r'"(?:[\[{]|\\u00[57])'
+    # A bare number with a fraction or exponent, unless a double prints it back as it stands.
+    r"|-?+(?![1-9][0-9]{0,6}+\.[0-9]{0,7}[1-9]\b)[0-9]++[.eE])"
+)
 
 _PLAIN_NUMBER_FORMAT = "0." + "#" * 340
 
+STRING_TAG = "s"
+_VALUE_OPENING = r'"\s*+:\s*+"'
+
 
 def _wrapped(text: str) -> str:
     """Both parsers ignore whatever follows the first value; inside this wrapper it is an error."""
@@ -57,22 +63,28 @@ def parse_mixed(text: str, shape: str) -> str:
     return f"coalesce({parse(text, shape)}, {parse_variant(text, shape)})"
 
 
+def _under(parser: Callable[[str, str], str], text: str, path: Sequence[str], shape: str) -> str:
+    """The value of type ``shape`` that a path of keys leads to."""
+    for key in reversed(path):
+        shape = f"struct<{key}: {shape}>"
+    return ".".join([parser(text, shape), *path])
+
+
 def has_object(text: str, key: str) -> str:
     """Whether a text is valid JSON with an object under ``key``."""
-    return f"({parse(text, f'struct<{key}: struct<>>')}.{key} IS NOT NULL)"
+    return f"({_under(parse, text, [key], 'struct<>')} IS NOT NULL)"
 
 
 def objects_in_array(text: str, key: str) -> str:
     """How many objects the array under ``key`` holds; null without such an array."""
-    elements = parse_mixed(text, f"struct<{key}: array<struct<>>>")
-    return f"array_size(array_compact({elements}.{key}))"
+    return f"array_size(array_compact({_under(parse_mixed, text, [key], 'array<struct<>>')}))"
 
 
 def record(text: str, key: str) -> str:
     """The object under ``key`` as a record, whose ``fields`` are null if there is none."""
-    fast = f"{parse(text, f'struct<{key}: map<string, string>>')}.{key}"
-    exact = f"{parse_variant(text, f'struct<{key}: map<string, variant>>')}.{key}"
-    return f"IF({_needs_variant(text)}, {record_of_variants(exact)}, {_record_of_texts(fast)})"
+    fast = _record_of_texts(_under(parse, text, [key], "map<string, string>"))
+    exact = record_of_variants(_under(parse_variant, text, [key], "map<string, variant>"))
+    return f"IF({_needs_variant(text)}, {exact}, {fast})"
 
 
 def records(text: str, *path: str) -> str:
@@ -80,21 +92,15 @@ def records(text: str, *path: str) -> str:
 
     Elements that are not objects keep their place with null ``fields``.
     """
-
-    def elements(parser: Callable[[str, str], str], value_type: str) -> str:
-        shape = f"array<map<string, {value_type}>>"
-        for key in reversed(path):
-            shape = f"struct<{key}: {shape}>"
-        return ".".join([parser(text, shape), *path])
-
-    fast = f"transform({elements(parse, 'string')}, item -> {_record_of_texts('item')})"
-    exact = f"transform({elements(parse_variant, 'variant')}, item -> {record_of_variants('item')})"
+    texts = _under(parse, text, path, "array<map<string, string>>")
+    variants = _under(parse_variant, text, path, "array<map<string, variant>>")
+    fast = f"transform({texts}, item -> {_record_of_texts('item')})"
+    exact = f"transform({variants}, item -> {record_of_variants('item')})"
     return f"coalesce(IF({_needs_variant(text)}, NULL, {fast}), {exact})"
 
 
 def _needs_variant(text: str) -> str:
-    brackets = " OR ".join(f"contains({text}, {literal(start)})" for start in _QUOTED_BRACKETS)
-    return f"({brackets} OR {text} RLIKE {literal(_FRAGILE_NUMBER)})"
+    return f"({text} RLIKE {literal(_NEEDS_VARIANT)})"
 
 
 def _record_of_texts(texts: str) -> str:
@@ -137,11 +143,41 @@ def integer_digits(value: str) -> str:
     return f"IF({integer}, CAST({value} AS string), NULL)"
 
 
-def kind(value: str) -> str:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    return f"""CASE left(schema_of_variant({value}), 4)
-        WHEN 'STRI' THEN 'string' WHEN 'VOID' THEN 'null' WHEN 'BOOL' THEN 'boolean'
-        WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number' END"""
+def tagged_object(text: str, key: str) -> str:
+    """The object under ``key`` as a map of texts whose first character tells their ``kind``.
+
+    Strings start with ``STRING_TAG``, and only they are sure to keep their exact content.
+    """
+    fast = _under(parse, _with_tags(text), [key], "map<string, string>")
+    exact = _under(parse_variant, text, [key], "map<string, variant>")
+    return f"coalesce({fast}, {_tag_variants(exact)})"
+
+
+def tagged_objects(text: str, key: str) -> str:
+    """Like ``tagged_object``, for each element of the array under ``key``."""
+    fast = _under(parse, _with_tags(text), [key], "array<map<string, string>>")
+    exact = _under(parse_variant, text, [key], "array<map<string, variant>>")
+    return f"coalesce({fast}, transform({exact}, item -> {_tag_variants('item')}))"
+
+
+def _with_tags(text: str) -> str:
+    """Put the tag after each quote that seems to open a value.
+
+    Where that guess is wrong, the tag follows a closing quote and the text no longer parses.
+    """
+    return f"regexp_replace({text}, {literal(_VALUE_OPENING)}, '$0{STRING_TAG}')"
+
+
+def _tag_variants(variants: str) -> str:
+    tagged = f"coalesce('{STRING_TAG}' || {string('v')}, CAST(v AS string))"
+    return f"transform_values({variants}, (k, v) -> {tagged})"
+
+
+def kind(tagged: str) -> str:
+    """The JSON type of a tagged text: string, number, boolean, null, array or object."""
+    return f"""CASE coalesce(substr({tagged}, 1, 1), 'n')
+        WHEN '{STRING_TAG}' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean'
+        WHEN 'f' THEN 'boolean' WHEN '[' THEN 'array' WHEN '{{' THEN 'object' ELSE 'number' END"""
 
 
 def members(value: str) -> str:

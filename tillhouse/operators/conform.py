@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import json
 from tillhouse.functions.casting import convert, spark_type, text_width
-from tillhouse.functions.cleaning import clean
-from tillhouse.functions.sql import let, literals
+from tillhouse.functions.cleaning import NULL_TOKENS, clean
+from tillhouse.functions.sql import let, literal, literals
 from tillhouse.operators.quarantine import fault
 from tillhouse.operators.records import computed_once
 from tillhouse.schema import Table
@@ -25,15 +25,15 @@ Rule = Callable[[str], str]
 
 
 def conform(records: DataFrame, table: Table) -> DataFrame:
-    """Replace ``record`` by the table's typed columns, ``faults`` and ``quoted``.
+    """Replace ``record`` by the table's typed columns, ``faults`` and the record's ``quoted``.
 
     ``faults`` lists ``(column_name, reason, value)`` and is empty for a valid record. The reasons
     are ``bad_type``, ``too_long``, ``null_key`` and ``unknown_field``. A faulty value becomes null,
     as do missing fields and empty text outside text columns. Arrays and objects only fit text
     columns without a width.
     """
-    nested = [field.name for field in table.fields if field.declared == "string"]
-    return _conform(records, table, nested, {}, strict=True)
+    unlimited = [field.name for field in table.fields if field.declared == "string"]
+    return _Conformer(table, unlimited, {}, strict=True).apply(records)
 
 
 def conform_elements(
@@ -47,12 +47,12 @@ def conform_elements(
     Undeclared fields are ignored, and arrays and objects quietly become null except in the
     ``keep_nested`` columns. ``prepare`` names rules to apply to single columns before cleaning.
     """
-    return _conform(elements, table, keep_nested, prepare or {}, strict=False)
+    return _Conformer(table, keep_nested, prepare or {}, strict=False).apply(elements)
 
 
 def nested_column(name: str) -> str:
     """A conformed text column if the record had an array or object there, else null."""
-    return f"IF({json.is_nested(name, repr(name), 'quoted')}, {name}, NULL)"
+    return f"IF({json.is_nested(name, literal(name), 'quoted')}, {name}, NULL)"
 
 
 @dataclass(frozen=True)
@@ -63,87 +63,112 @@ class _Treatment:
     takes_nested: bool
     prepare: Rule | None
 
-    def prepared(self, text: str) -> str:
-        return self.prepare(text) if self.prepare else text
-
     def value(self, text: str, key: str) -> str:
-        ready = self.prepared(text)
-        if spark_type(self.declared) == "string":
-            # Cleaning never lengthens text, so text that is short enough needs no second look.
-            width = text_width(self.declared)
-            fits = f"octet_length({text}) <= {width}" if width else "true"
-            value = f"IF({fits}, {clean(ready)}, {self._convert_cleaned(ready)})"
-            if not self.takes_nested:
-                value = f"IF({json.is_nested(text, key, 'quoted')}, NULL, {value})"
-        else:
+        """The typed value of the text under ``key``, or null."""
+        ready = self._prepared(text)
+        if spark_type(self.declared) != "string":
             # Cleaning never changes the value of text that already converts.
             value = f"coalesce({convert(ready, self.declared)}, {self._convert_cleaned(ready)})"
+        else:
+            value = self._convert_cleaned(ready) if text_width(self.declared) else clean(ready)
+            if not self.takes_nested:
+                value = f"IF({json.is_nested(text, key, 'quoted')}, NULL, {value})"
         return f"IF({text} IS NULL, NULL, {value})"
 
+    def is_filled(self, text: str) -> str:
+        """Whether the text stands for a value, so that a null result means failure."""
+        return f"{self._prepared(text)} NOT IN ({literals(['', *NULL_TOKENS])})"
+
+    def _prepared(self, text: str) -> str:
+        return self.prepare(text) if self.prepare else text
+
     def _convert_cleaned(self, text: str) -> str:
         return let("cleaned", clean(text), convert("cleaned", self.declared))
 
 
-def _conform(
-    records: DataFrame,
-    table: Table,
-    takes_nested: Collection[str],
-    prepare: Mapping[str, Rule],
-    strict: bool,
-) -> DataFrame:
-    kept = [name for name in records.columns if name != "record"]
-    fields = [field for field in table.fields if field.name not in STAMPED_COLUMNS]
-    names = f"array({literals(field.name for field in fields)})"
-
-    groups = defaultdict(list)
-    for index, field in enumerate(fields):
-        treatment = _Treatment(field.declared, field.name in takes_nested, prepare.get(field.name))
-        groups[treatment].append(index)
-
-    arrays, values, failures = {}, {}, []
-    for number, (treatment, indexes) in enumerate(groups.items()):
-        array = f"_typed_{number}"
-        texts = ", ".join(f"_texts[{index}]" for index in indexes)
-        key = f"array({literals(fields[index].name for index in indexes)})[n]"
-        arrays[array] = f"transform(array({texts}), (t, n) -> {treatment.value('t', key)})"
-        values |= {fields[index].name: f"{array}[{n}]" for n, index in enumerate(indexes)}
-        had_value = f"{clean(treatment.prepared('_texts[i]'))} <> ''"
-        failures.append(
-            f"filter(array({literals(indexes)}), (i, n) -> {array}[n] IS NULL AND {had_value})"
+class _Conformer:
+    """Builds the three steps of conforming: line the texts up, convert them, collect the faults.
+
+    ``_texts[i]`` is the text of the table's ``i``-th field. The texts of any ``_unknown`` keys
+    follow after the last of these.
+    """
+
+    def __init__(
+        self, table: Table, takes_nested: Collection[str], prepare: Mapping[str, Rule], strict: bool
+    ):
+        self.strict = strict
+        self.fields = [field for field in table.fields if field.name not in STAMPED_COLUMNS]
+        self.names = f"array({literals(field.name for field in self.fields)})"
+        alike = defaultdict(list)
+        for index, field in enumerate(self.fields):
+            nested, rule = field.name in takes_nested, prepare.get(field.name)
+            alike[_Treatment(field.declared, nested, rule)].append(index)
+        self.groups = {f"_typed_{number}": group for number, group in enumerate(alike.items())}
+        self.values = {
+            index: f"{array}[{place}]"
+            for array, (_, indexes) in self.groups.items()
+            for place, index in enumerate(indexes)
+        }
+
+    def apply(self, records: DataFrame) -> DataFrame:
+        kept = [name for name in records.columns if name != "record"]
+        columns = (f"{self.values[i]} AS {field.name}" for i, field in enumerate(self.fields))
+        return (
+            records.selectExpr(*kept, "record.quoted", self._lined_up())
+            .selectExpr("*", self._typed_arrays())
+            .selectExpr(*kept, *columns, computed_once(faults=self._faults()), "quoted")
         )
 
-    regular = f"map_keys(record.fields) = {names}"
-    lined_up = f"IF({regular}, map_values(record.fields), transform({names}, k -> record.fields[k]))"
-    unknown = f"IF({regular}, array(), {_unknown_fields(table)})" if strict else "array()"
-    texts = records.selectExpr(
-        *kept, "record.quoted", computed_once(_texts=lined_up, _unknown=unknown)
-    )
-    typed = texts.selectExpr("*", computed_once(**arrays))
-
-    failed = f"concat({', '.join(failures)})"
-    nested = json.is_nested("_texts[i]", f"{names}[i]", "quoted")
-    is_text = f"array({', '.join(str(field.type == 'string') for field in fields)})[i]"
-    bad_value = fault(
-        f"{names}[i]",
-        f"IF({is_text} AND NOT {nested}, 'too_long', 'bad_type')",
-        f"IF({nested}, NULL, {clean('_texts[i]')})",
-    )
-    reported = "failed" if strict else f"filter(failed, i -> NOT {nested})"
-    faults = ["_unknown", f"transform({reported}, i -> {bad_value})"]
-    for index, field in enumerate(fields):
-        if field.required:
-            missing = f"{values[field.name]} IS NULL AND NOT array_contains(failed, {index})"
-            null_key = fault(repr(field.name), "'null_key'", "NULL")
-            faults.append(f"IF({missing}, array({null_key}), array())")
-    all_faults = let("failed", failed, f"concat({', '.join(faults)})")
-    checked = typed.selectExpr("*", computed_once(faults=all_faults))
-    columns = (f"{values[field.name]} AS {field.name}" for field in fields)
-    return checked.selectExpr(*kept, *columns, "faults", "quoted")
-
-
-def _unknown_fields(table: Table) -> str:
-    text = "record.fields[k]"
-    known = f"array({literals([*table.columns, *STAMPED_COLUMNS])})"
-    value = f"IF({json.is_nested(text, 'k', 'record.quoted')}, NULL, {clean(text)})"
-    unknown = fault("k", "'unknown_field'", value)
-    return f"transform(array_except(map_keys(record.fields), {known}), k -> {unknown})"
+    def _lined_up(self) -> str:
+        merged = f"""map_zip_with(
+            map_from_arrays({self.names}, {self.names}), record.fields, (key, name, t) -> t)"""
+        in_order = f"IF(map_keys(record.fields) = {self.names}, record.fields, {merged})"
+        unknown = f"slice(map_keys(texts), {len(self.fields) + 1}, size(texts))"
+        parts = f"named_struct('_texts', map_values(texts), '_unknown', {unknown})"
+        return f"inline(transform(array({in_order}), texts -> {parts}))"
+
+    def _typed_arrays(self) -> str:
+        arrays = {}
+        for array, (treatment, indexes) in self.groups.items():
+            texts = ", ".join(f"_texts[{index}]" for index in indexes)
+            key = f"array({literals(self.fields[index].name for index in indexes)})[n]"
+            arrays[array] = f"transform(array({texts}), (t, n) -> {treatment.value('t', key)})"
+        return computed_once(**arrays)
+
+    def _faults(self) -> str:
+        failures = ", ".join(
+            f"""filter(array({literals(indexes)}),
+                       (i, n) -> {array}[n] IS NULL AND {treatment.is_filled("_texts[i]")})"""
+            for array, (treatment, indexes) in self.groups.items()
+        )
+        faults = [self._bad_values(), *self._null_keys()]
+        if self.strict:
+            faults.append(self._unknown_fields())
+        return let("failed", f"concat({failures})", f"concat({', '.join(faults)})")
+
+    def _bad_values(self) -> str:
+        name = f"{self.names}[i]"
+        nested = json.is_nested("_texts[i]", name, "quoted")
+        is_text = f"array({', '.join(str(field.type == 'string') for field in self.fields)})[i]"
+        reason = f"IF({is_text} AND NOT {nested}, 'too_long', 'bad_type')"
+        reported = "failed" if self.strict else f"filter(failed, i -> NOT {nested})"
+        return f"transform({reported}, i -> {_fault_in(name, reason, '_texts[i]')})"
+
+    def _null_keys(self) -> list[str]:
+        return [
+            f"""IF({self.values[index]} IS NULL AND NOT array_contains(failed, {index}),
+                   array({fault(literal(field.name), literal("null_key"), "NULL")}), array())"""
+            for index, field in enumerate(self.fields)
+            if field.required
+        ]
+
+    def _unknown_fields(self) -> str:
+        unknown = _fault_in("key", literal("unknown_field"), f"_texts[{len(self.fields)} + n]")
+        return f"""filter(transform(_unknown, (key, n) -> {unknown}),
+                          found -> found.column_name NOT IN ({literals(STAMPED_COLUMNS)}))"""
+
+
+def _fault_in(key: str, reason: str, text: str) -> str:
+    """A fault that shows the cleaned text, unless that is an array or object."""
+    shown = let("t", text, f"IF({json.is_nested('t', key, 'quoted')}, NULL, {clean('t')})")
+    return fault(key, reason, shown)

@@ -47,6 +47,15 @@ def key_set(keys: DataFrame) -> DataFrame:
     return materialize_lookup(keys.distinct())
 
 
+def join_texts(texts: DataFrame, narrow: DataFrame, key: str | list[str]) -> DataFrame:
+    """Inner-join rows that carry long texts with ``narrow`` rows that are unique in ``key``.
+
+    Such texts compress so well that Spark can mistake gigabytes of them for a small table and
+    broadcast them. This join always shuffles, which also spreads their parsing over all tasks.
+    """
+    return texts.join(narrow.hint("shuffle_hash"), key)
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of ``keys`` in all its columns, each once. Nulls match nothing."""
     return rows.join(keys, keys.columns, "left_semi")

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import json
-from tillhouse.functions.cleaning import clean
+from tillhouse.functions.cleaning import LEGACY_RULES, clean
 from tillhouse.functions.dates import load_stamp
 from tillhouse.functions.sql import let, literals, matches
 
@@ -77,10 +77,10 @@ def scalar_columns(records: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def string_fields(documents: DataFrame) -> DataFrame:
     """One row per ``field`` of a document's ``data`` that is a JSON string, with its ``raw`` text."""
-    strings = f"{json.parse_variant('body', 'struct<data: map<string, binary>>')}.data"
-    fields = documents.selectExpr("* EXCEPT (body)", f"explode({strings}) AS (field, bytes)")
-    present = fields.where("bytes IS NOT NULL")
-    return present.selectExpr("* EXCEPT (bytes)", "CAST(bytes AS string) AS raw")
+    tagged = json.tagged_object("body", "data")
+    fields = documents.selectExpr("* EXCEPT (body)", f"explode({tagged}) AS (field, tagged)")
+    strings = fields.where(f"startswith(tagged, '{json.STRING_TAG}')")
+    return strings.selectExpr("* EXCEPT (tagged)", "substr(tagged, 2) AS raw")
 
 
 def apply_rule(rows: DataFrame, rule: Callable[[str], str], columns: Iterable[str]) -> DataFrame:
@@ -92,6 +92,14 @@ def apply_rule(rows: DataFrame, rule: Callable[[str], str], columns: Iterable[st
     )
 
 
+def with_legacy_value(fields: DataFrame) -> DataFrame:
+    """Add ``value``: what all legacy rules in turn, faults included, make of the ``raw`` text."""
+    fields = fields.selectExpr("*", "raw AS _text")
+    for rule in LEGACY_RULES:
+        fields = apply_rule(fields, rule, ["_text"])
+    return fields.selectExpr("* EXCEPT (_text)", computed_once(value="_text"))
+
+
 def stamp(rows: DataFrame) -> DataFrame:
     """Add ``timestamp``: midnight of the business date of the run that fetched each row."""
     return rows.selectExpr("*", f"{load_stamp('run_at')} AS timestamp")

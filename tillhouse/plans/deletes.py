@@ -74,16 +74,16 @@ def purge_retired(stored: Drafts, outlets: DataFrame) -> dict[Table, Draft]:
 
     Rows without an outlet stay, and so do children that had no parent or still have another one.
     """
+    configured = outlets.select("outlet_name")
     drafts = {}
     for table in (ORDERS, PRODUCTS, COMBOS, PRODUCT_GROUPS, STAFF):
         if table not in stored:
             continue
-        rows = stored[table].rows
-        unknown = not_matching(rows.select("outlet_name").distinct(), outlets.select("outlet_name"))
-        retired = lookup(unknown)
-        drafts[table] = stored[table].delete_matching(retired)
+        named = stored[table].rows.where("outlet_name IS NOT NULL")
+        retired = not_matching(named.select("outlet_name").distinct(), configured)
+        drafts[table] = stored[table].delete_matching(lookup(retired))
         for link in links_to(table):
-            gone = link.parent_keys(matching(rows, retired))
+            gone = link.parent_keys(not_matching(named, configured))
             if table != ORDERS:
                 still_listed = link.parent_keys(drafts[table].rows).distinct()
                 gone = lookup(not_matching(gone.distinct(), still_listed))

@@ -51,16 +51,18 @@ def late_order_changes(snapshots: Snapshots) -> DataFrame:
         snapshots.covered_days(), _OUTLET_DAY, first_run="min(run_at)", last_run="max(run_at)"
     )
     spans = materialize(spans.where("first_run < last_run"))
-    runs = spans.selectExpr("outlet_name", "explode(array(first_run, last_run)) AS run_at")
-    compared = lookup(matching(snapshots.whole(), distinct_keys(runs)))
-    orders = load_orders(snapshots.records(compared)).rows.join(spans, _OUTLET_DAY)
+    ends = spans.selectExpr(
+        *_OUTLET_DAY, "stack(2, first_run, true, last_run, false) AS (run_at, is_first)"
+    )
+    compared = lookup(matching(snapshots.whole(), ends.select("outlet_name", "run_at")))
+    orders = load_orders(snapshots.records(compared)).rows.join(ends, [*_OUTLET_DAY, "run_at"])
     sides = summarize(
         orders,
         [*_OUTLET_DAY, "id"],
-        in_first="any(run_at = first_run)",
-        in_last="any(run_at = last_run)",
-        first_total="max(IF(run_at = first_run, total_amount, NULL))",
-        last_total="max(IF(run_at = last_run, total_amount, NULL))",
+        in_first="any(is_first)",
+        in_last="any(NOT is_first)",
+        first_total="max(total_amount) FILTER (WHERE is_first)",
+        last_total="max(total_amount) FILTER (WHERE NOT is_first)",
     )
     counts = {
         "first_orders": "count_if(in_first)",
@@ -118,15 +120,16 @@ def catalog_changes(snapshots: Snapshots, products: DataFrame) -> DataFrame:
     """The products that each outlet's newest list adds, removes, renames, regroups or reprices."""
     chosen = materialize_lookup(snapshots.latest())
     content = "struct(name, sku, klasifikasi, sell_price)"
-    new = current_products(snapshots, chosen).selectExpr(*_ROW, f"{content} AS new")
+    new = current_products(snapshots, chosen).selectExpr(*_ROW, f"{content} AS content", "true AS fresh")
     stored = matching(products.where("id IS NOT NULL"), chosen.select("outlet_name"))
-    old = stored.selectExpr(*_ROW, f"{content} AS old").distinct()
+    both = new.union(stored.selectExpr(*_ROW, content, "false"))
     compared = summarize(
-        old.join(new, _ROW, "full"),
-        [*_ROW, "new"],
-        stored="count(old) > 0",
-        same="any(old <=> new)",
-        old_price="max(old.sell_price)",
+        summarize(both, [*_ROW, "content"], in_new="any(fresh)", in_old="any(NOT fresh)"),
+        _ROW,
+        stored="any(in_old)",
+        same="any(in_old AND in_new)",
+        old_price="max(content.sell_price) FILTER (WHERE in_old)",
+        new="max(content) FILTER (WHERE in_new)",
     )
     return compared.where("NOT same").selectExpr(
         *_ROW,

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import json
-from tillhouse.functions.cleaning import clean, legacy_clean
+from tillhouse.functions.cleaning import clean
 from tillhouse.functions.sql import one_of
 from tillhouse.operators.conform import conform
 from tillhouse.operators.keys import summarize, union_all
-from tillhouse.operators.records import computed_once, detail_records, list_records, string_fields
+from tillhouse.operators.records import (
+    detail_records,
+    list_records,
+    string_fields,
+    with_legacy_value,
+)
 from tillhouse.schema import Table
 from tillhouse.sources.landing import Landing, without_copies
 from tillhouse.tables import DETAIL_TABLES, LIST_TABLES
@@ -24,39 +29,38 @@ _TARGETS = {"list": LIST_TABLES, "detail": DETAIL_TABLES}
 
 
 def invalid_fields(landing: Landing) -> DataFrame:
-    """Every null key, failed conversion, over-long text and undeclared field in any response."""
+    """Every null key, failed conversion, over-long text and undeclared field in any response.
+
+    Faults are few, so copies of a response are merged afterwards and no body is ever shuffled.
+    """
     sources = {"list": (landing.pages, list_records), "detail": (landing.documents, detail_records)}
 
     def faults(source: str, entity: str, table: Table) -> DataFrame:
         responses, to_records = sources[source]
-        bodies = without_copies(responses.where(f"entity = '{entity}'")).select("response_id", "body")
+        bodies = responses.where(f"entity = '{entity}'").select("response_id", "body")
         return conform(to_records(bodies), table).selectExpr(
             f"'{source}' AS source", f"'{entity}' AS entity", "response_id", "pos", "inline(faults)"
         )
 
-    return REJECTS.align(
-        union_all(
-            faults(source, entity, table)
-            for source, tables in _TARGETS.items()
-            for entity, table in tables.items()
-        )
+    found = union_all(
+        faults(source, entity, table)
+        for source, tables in _TARGETS.items()
+        for entity, table in tables.items()
     )
+    return REJECTS.align(found.distinct())
 
 
 def schema_drift(landing: Landing) -> DataFrame:
-    """Each field and JSON type that occurs: how often, where and when, and if a table declares it."""
-    listed = f"{json.parse_variant('body', 'struct<data: array<map<string, variant>>>')}.data"
-    detail = f"array({json.parse_variant('body', 'struct<data: map<string, variant>>')}.data)"
-    origin = ["entity", "outlet_name", "run_at"]
-
-    def records(source: str, responses: DataFrame, objects: str) -> DataFrame:
-        return without_copies(responses).selectExpr(
-            f"'{source}' AS source", *origin, f"explode({objects}) AS members"
-        )
-
-    both = records("list", landing.pages, listed).union(records("detail", landing.documents, detail))
-    fields = both.selectExpr("source", *origin, "explode(members) AS (field, value)")
-    typed = fields.selectExpr("* EXCEPT (value)", f"{json.kind('value')} AS json_type")
+    """Each field and JSON type that occurs: how often, where, when and whether it is declared."""
+    # With an outlet's responses in one task, most of its fields are counted before they shuffle.
+    responses = without_copies(landing.responses()).hint("rebalance", "outlet_name")
+    listed, detail = json.tagged_objects("body", "data"), json.tagged_object("body", "data")
+    origin = ["source", "entity", "outlet_name", "run_at"]
+    typed = (
+        responses.selectExpr(*origin, f"explode(IF(source = 'list', {listed}, array({detail})))")
+        .selectExpr(*origin, "explode(col) AS (field, tagged)")
+        .selectExpr(*origin, "field", f"{json.kind('tagged')} AS json_type")
+    )
     seen = summarize(
         typed,
         ["source", "entity", "field", "json_type"],
@@ -76,15 +80,13 @@ def schema_drift(landing: Landing) -> DataFrame:
 def legacy_changes(documents: DataFrame) -> DataFrame:
     """Every string field of a document that the legacy text rules change, before and after."""
     fields = string_fields(without_copies(documents).select("response_id", "body"))
-    return fields.selectExpr("*", computed_once(value=legacy_clean("raw"))).where("NOT raw <=> value")
+    return with_legacy_value(fields).where("NOT raw <=> value")
 
 
 def cleaning_damage(documents: DataFrame) -> DataFrame:
     """Per field, how often the legacy text rules give another value than the safe ones."""
     fields = string_fields(without_copies(documents).select("entity", "outlet_name", "body"))
-    compared = fields.selectExpr(
-        "*", computed_once(differs=f"NOT {legacy_clean('raw')} <=> {clean('raw')}")
-    )
+    compared = with_legacy_value(fields).selectExpr("*", f"NOT value <=> {clean('raw')} AS differs")
     # Counting the undamaged values first leaves only a few rows for the costlier aggregates.
     cases = compared.selectExpr(
         "entity",

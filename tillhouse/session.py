@@ -19,8 +19,11 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One outlet, product or order can hold a large share of a table.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep state for every order or response that they have seen, too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Response bodies compress about fifteenfold, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # A refresh has more distinct stages than the default cache of generated classes holds.
@@ -35,6 +38,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def always_split_hot_keys(spark: SparkSession) -> None:
+    """Have the session split a skewed join even when that costs a shuffle, unless told otherwise.
+
+    By default Spark leaves a hot key in one task if the next step uses the same key.
+    """
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "true")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own JVM."""
     master = spark.sparkContext.master

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import json
 from tillhouse.functions.sql import one_of
-from tillhouse.operators.keys import first_per_key, not_matching
+from tillhouse.operators.keys import not_matching
 from tillhouse.sources.documents import USABLE
-from tillhouse.sources.landing import LIST_PAGES, Landing, with_business_date
+from tillhouse.sources.landing import LIST_PAGES, Landing, with_business_date, without_copies
 from tillhouse.storage.files import Folder
 
 _FOLDERS = ["source", "entity", "business_date"]
@@ -31,7 +31,7 @@ class Archive:
             days = [day for (day,) in responses.select("business_date").distinct().collect()]
             archived = self.responses().where(one_of("business_date", days))
             responses = not_matching(responses, archived.select(*_RESPONSE))
-        new = first_per_key(responses, _RESPONSE, "landed_at").hint("rebalance", *_FOLDERS)
+        new = without_copies(responses).hint("rebalance", *_FOLDERS)
         new.write.options(**_FORMAT).partitionBy(*_FOLDERS).mode("append").json(self.path)
 
     def responses(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import json
 from tillhouse.functions.casting import convert
-from tillhouse.operators.keys import first_per_key, summarize
+from tillhouse.operators.keys import first_per_key, join_texts, summarize
 from tillhouse.operators.records import listed_ids
 from tillhouse.schema import Table
 
@@ -33,7 +33,7 @@ def newest_documents(documents: DataFrame, requests: DataFrame) -> DataFrame:
     """The distinct ``requests`` of one entity that have a usable response, with the last one."""
     asked = documents.selectExpr(*REQUEST, "response_id", "body")
     newest = first_per_key(asked.where(USABLE), REQUEST, "response_id DESC")
-    return newest.join(requests, REQUEST)
+    return join_texts(newest, requests, REQUEST)
 
 
 def document_states(documents: DataFrame, listed: DataFrame) -> DataFrame:

@@ -94,5 +94,6 @@ def with_business_date(responses: DataFrame) -> DataFrame:
 
 
 def without_copies(responses: DataFrame) -> DataFrame:
-    """Each response of one kind once."""
-    return first_per_key(responses, ["response_id"], "landed_at")
+    """Each response once. Lists and details number theirs separately."""
+    key = [name for name in ("source", "response_id") if name in responses.columns]
+    return first_per_key(responses, key, "landed_at")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import json
 from tillhouse.functions.dates import days_between
 from tillhouse.functions.sql import let
-from tillhouse.operators.keys import first_per_key, lookup, summarize
+from tillhouse.operators.keys import first_per_key, join_texts, lookup, summarize
 from tillhouse.operators.records import computed_once, list_records
 from tillhouse.schema import Table
 from tillhouse.session import materialize
@@ -136,7 +136,7 @@ class Snapshots:
         wanted = self._pages_reached().join(chosen, SNAPSHOT)
         wanted = wanted.selectExpr("response_id", *SNAPSHOT, *_WINDOW, "CAST(page_no AS int)")
         bodies = self._pages.selectExpr("response_id", "landed_at", "body")
-        return without_copies(bodies).drop("landed_at").join(wanted, "response_id")
+        return join_texts(without_copies(bodies).drop("landed_at"), wanted, "response_id")
 
     def records(self, chosen: DataFrame) -> DataFrame:
         """One row per record of the ``chosen`` whole snapshots."""

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.sql import one_of
 from tillhouse.operators.draft import Draft
 from tillhouse.schema import Table
-from tillhouse.session import concurrently
+from tillhouse.session import always_split_hot_keys, concurrently
 from tillhouse.storage.files import Folder
 
 log = logging.getLogger(__name__)
@@ -102,6 +102,8 @@ class Warehouse:
         if entries and "_warehouse" not in entries:
             raise ValueError(f"{root} holds other files; a warehouse needs a folder of its own")
         self.root.touch("_warehouse")
+        # A draft often deletes several times by one key, such as the order or the outlet.
+        always_split_hot_keys(spark)
 
     def holds(self, table: Table) -> bool:
         return self.root.exists(f"_tables/{table.name}")
