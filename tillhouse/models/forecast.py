@@ -10,6 +10,7 @@ from tillhouse.operators.scope import with_order_day
 from tillhouse.session import materialize
 
 WEEK = 7
+LOOKBACK_WEEKS = 12
 
 
 def forecast_orders(
@@ -27,8 +28,10 @@ def forecast_orders(
     dated = with_order_day(headers).dropna(subset=outlet_day)
     daily = materialize(summarize(dated, outlet_day, orders="count(*)"))
 
-    # Days without orders count as zeros, from an outlet's first order on.
-    opened = summarize(daily.where(f"order_day < {start}"), ["outlet_name"], since="min(order_day)")
+    # Days without orders count as zeros, from an outlet's first order in the recent weeks on.
+    horizon = f"date_sub({start}, {LOOKBACK_WEEKS * WEEK})"
+    since = f"coalesce(min(order_day) FILTER (WHERE order_day >= {horizon}), {horizon})"
+    opened = summarize(daily.where(f"order_day < {start}"), ["outlet_name"], since=since)
     calendar = opened.selectExpr(
         "outlet_name", f"explode(sequence(since, date_add({start}, {WEEK - 1}))) AS order_day"
     )

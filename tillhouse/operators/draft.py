@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.keys import matching, not_matching, union_all
+from tillhouse.schema import Table
 
 
 @dataclass(frozen=True)
@@ -15,36 +18,47 @@ class Draft:
 
     Attributes:
         rows: All rows after the changes so far.
-        touched: The rows that were deleted or inserted, which tell a writer what to rewrite.
+        partition: The table's partition column, if it has one.
+        touched: Rows or keys of what was deleted or inserted, which tell a writer what to rewrite.
     """
 
     rows: DataFrame
+    partition: str | None = None
     touched: tuple[DataFrame, ...] = ()
 
+    def _changed(self, rows: DataFrame, touched: DataFrame) -> Draft:
+        return Draft(rows, self.partition, (*self.touched, touched))
+
     def delete_where(self, condition: str) -> Draft:
         """Delete the rows for which a SQL condition is true; null counts as false."""
         kept = self.rows.where(f"({condition}) IS NOT TRUE")
-        return Draft(kept, (*self.touched, self.rows.where(condition)))
+        return self._changed(kept, self.rows.where(condition))
 
     def delete_matching(self, keys: DataFrame) -> Draft:
         """Delete the rows that equal a row of ``keys`` in all its columns."""
-        return Draft(not_matching(self.rows, keys), (*self.touched, matching(self.rows, keys)))
+        # Keys that name their partition spare the writer a search through the table.
+        touched = keys if self.partition in keys.columns else matching(self.rows, keys)
+        return self._changed(not_matching(self.rows, keys), touched)
 
     def keep_matching(self, keys: DataFrame) -> Draft:
         """Delete all other rows than those that equal a row of ``keys``."""
-        return Draft(matching(self.rows, keys), (*self.touched, not_matching(self.rows, keys)))
+        return self._changed(matching(self.rows, keys), not_matching(self.rows, keys))
 
     def insert(self, rows: DataFrame) -> Draft:
         """Add rows, matching columns by name."""
-        return Draft(union_all([self.rows, rows]), (*self.touched, rows))
+        return self._changed(union_all([self.rows, rows]), rows)
 
     def upsert(self, rows: DataFrame, *key: str) -> Draft:
         """Add rows in place of any that have their key."""
         return self.delete_matching(rows.select(*key)).insert(rows)
 
-    def touched_values(self, partition: str) -> list:
+    @cached_property
+    def touched_partitions(self) -> list:
         """The partitions that the changes fall in. There is one per day, so the list is short."""
         if not self.touched:
             return []
-        values = union_all(rows.select(partition) for rows in self.touched).distinct()
+        values = union_all(rows.select(self.partition) for rows in self.touched).distinct()
         return [value for (value,) in values.collect()]
+
+
+Drafts = Mapping[Table, Draft]

@@ -1,9 +1,13 @@
 """Graph walks in a number of passes that grows with the logarithm of the longest chain."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.keys import lookup, summarize, union_all
-from tillhouse.session import materialize_measured
+from tillhouse.session import materialize_as_table, materialize_measured
+
+_next_state = partial(materialize_measured, keep=materialize_as_table)
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:
@@ -18,14 +22,14 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
         "IF(parent IS NULL, 0L, 1L) AS steps",
         "parent IS NULL AS rooted",
     )
-    current, newly_rooted = materialize_measured(start, "count_if(rooted)")
+    current, newly_rooted = _next_state(start, "count_if(rooted)")
     settled = []
     # Each pass doubles every pointer's reach, so once a pass roots nothing, no deeper node exists.
     while newly_rooted:
         hops = union_all([current, *settled]).toDF("target", "next_target", "more", "next_rooted")
         settled.append(current.where("rooted"))
-        jumped = current.where("NOT rooted").join(hops, "target")
-        current, newly_rooted = materialize_measured(
+        jumped = current.where("NOT rooted").join(hops, "target", "left")
+        current, newly_rooted = _next_state(
             jumped.selectExpr(
                 "id", "next_target AS target", "steps + more AS steps", "next_rooted AS rooted"
             ),
@@ -48,9 +52,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.toDF("a", "b").where("a <> b")
     pairs = pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    current, moved = materialize_measured(pairs, "count(*)")
+    current, moved = _next_state(pairs, "count(*)")
     while moved:
-        current, moved = materialize_measured(_small_star(_large_star(current)), "count_if(moved)")
+        current, moved = _next_state(_small_star(_large_star(current)), "count_if(moved)")
     return current.selectExpr("high AS id", "low AS component")
 
 

@@ -60,9 +60,13 @@ class Batch:
     rejected: tuple[DataFrame, ...] = ()
 
     @classmethod
-    def split(cls, table: Table, conformed: DataFrame) -> Batch:
-        """Separate conformed records into valid and faulty ones, conforming each only once."""
-        conformed = materialize(conformed)
+    def split(cls, table: Table, conformed: DataFrame, lazy: bool = False) -> Batch:
+        """Separate conformed records into valid and faulty ones.
+
+        They are computed now and kept, so that no record is parsed twice. A caller that reads the
+        rows only once, and the rejects not at all, can skip that with ``lazy``.
+        """
+        conformed = conformed if lazy else materialize(conformed)
         valid = conformed.where("size(faults) = 0").drop("faults")
         return cls(table, valid, (rejects(table, conformed),))
 

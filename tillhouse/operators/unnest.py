@@ -24,7 +24,9 @@ _VARIANT = Table(
 )
 
 
-def order_lines(orders: DataFrame, records: str, kept: list[str], problem: str = "NULL") -> Batch:
+def order_lines(
+    orders: DataFrame, records: str, kept: list[str], problem: str = "NULL", lazy: bool = False
+) -> Batch:
     """The valid lines among each order's ``records``; a faulty element is quarantined alone.
 
     Every line column, even ``sales_order_id``, comes from the element and not from its order.
@@ -32,7 +34,7 @@ def order_lines(orders: DataFrame, records: str, kept: list[str], problem: str =
     """
     elements = _elements(orders, records, problem, kept)
     lines = conform_elements(elements, ORDER_LINES, LINE_RULES, keep_nested=["products"])
-    return _batch(ORDER_LINES, lines)
+    return Batch.split(ORDER_LINES, _with_problems(lines), lazy)
 
 
 def grouped_members(items: str) -> str:
@@ -58,7 +60,8 @@ def combo_components(bundles: DataFrame, parsed: str, kept: list[str]) -> Batch:
     bundles = bundles.selectExpr(*kept, "items", computed_once(parsed_items=parsed))
     bundles = bundles.selectExpr("*", computed_once(components=records))
     elements = _elements(bundles, "components", problem, kept)
-    return _batch(COMBO_COMPONENTS, conform_elements(elements, COMBO_COMPONENTS))
+    components = conform_elements(elements, COMBO_COMPONENTS)
+    return Batch.split(COMBO_COMPONENTS, _with_problems(components))
 
 
 def _elements(parents: DataFrame, records: str, problem: str, kept: list[str]) -> DataFrame:
@@ -68,9 +71,9 @@ def _elements(parents: DataFrame, records: str, problem: str, kept: list[str]) -
     return elements.where("record.fields IS NOT NULL OR problem IS NOT NULL")
 
 
-def _batch(table: Table, conformed: DataFrame) -> Batch:
+def _with_problems(conformed: DataFrame) -> DataFrame:
     faults = "IF(problem IS NULL, faults, array(problem)) AS faults"
-    return Batch.split(table, conformed.selectExpr("* EXCEPT (faults, problem)", faults))
+    return conformed.selectExpr("* EXCEPT (faults, problem)", faults)
 
 
 def product_variants(products: DataFrame) -> DataFrame:

@@ -1,20 +1,17 @@
 """Replace outlets' products, bundles and groups, with everything that hangs from them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import utc_span
 from tillhouse.functions.sql import literal, one_of
-from tillhouse.operators.draft import Draft
+from tillhouse.operators.draft import Drafts
 from tillhouse.operators.keys import key_set, matching
-from tillhouse.operators.quarantine import QUARANTINE, all_rejects
 from tillhouse.operators.scope import outlet_condition
 from tillhouse.plans.loads import load_combo_components, load_details, load_list
-from tillhouse.schema import Table
 from tillhouse.session import concurrently, materialize_lookup
 from tillhouse.sources.documents import MISSING_DOCUMENTS
 from tillhouse.sources.landing import Landing
@@ -26,7 +23,7 @@ CATALOG_LISTS = {"product": PRODUCTS, "combo": COMBOS, "group": PRODUCT_GROUPS}
 
 
 def plan_catalog_refresh(
-    stored: Mapping[Table, Draft],
+    stored: Drafts,
     landing: Landing,
     day: date,
     outlet: str | None = None,
@@ -43,11 +40,11 @@ def plan_catalog_refresh(
     chosen = materialize_lookup(snapshots.latest())
     plan = partial(_plan_entity, stored, snapshots, chosen, landing.documents)
     parts = concurrently(chosen.sparkSession, [partial(plan, entity) for entity in entities])
-    return reduce(or_, parts, Changes({}, {FAILED_SNAPSHOTS: snapshots.failed()}))
+    return Changes.of(parts) | Changes({}, {FAILED_SNAPSHOTS: snapshots.failed()})
 
 
 def _plan_entity(
-    stored: Mapping[Table, Draft],
+    stored: Drafts,
     snapshots: Snapshots,
     chosen: DataFrame,
     documents: DataFrame,
@@ -57,9 +54,9 @@ def _plan_entity(
     chosen = chosen.where(f"entity = {literal(entity)}")
     outlets = chosen.select("outlet_name")
     listed = load_list(snapshots.records(chosen), table)
-    drafts = {table: stored[table].delete_matching(outlets).insert(listed.stored_rows())}
+    changes = Changes.inserting(listed, stored[table].delete_matching(outlets))
     if entity not in DETAIL_TABLES:
-        return Changes(drafts)
+        return changes
 
     removed = matching(stored[table].rows, outlets)
     replaced_ids = key_set(removed.select("id").union(listed.rows.select("id")))
@@ -70,7 +67,7 @@ def _plan_entity(
     for child in children:
         # Ids find the children of any age. The outlet also finds those that an earlier refresh
         # brought with a null or foreign id, which would otherwise pile up run after run.
-        remaining = stored[child.table].delete_matching(LINKS[child.table].parent_keys(replaced_ids))
-        drafts[child.table] = remaining.delete_matching(outlets).insert(child.stored_rows())
-    reports = {QUARANTINE: all_rejects(listed, *children), MISSING_DOCUMENTS: details.missing()}
-    return Changes(drafts, reports)
+        stale = LINKS[child.table].parent_keys(replaced_ids)
+        remaining = stored[child.table].delete_matching(stale).delete_matching(outlets)
+        changes |= Changes.inserting(child, remaining)
+    return changes | Changes({}, {MISSING_DOCUMENTS: details.missing()})

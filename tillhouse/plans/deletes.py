@@ -4,14 +4,11 @@ Each function maps drafts to drafts and computes nothing, so a caller pays only
 it writes. Children are found through their parents as those were before the delete.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.draft import Draft
+from tillhouse.operators.draft import Drafts
 from tillhouse.operators.keys import distinct_keys, lookup, matching, not_matching
 from tillhouse.operators.scope import Scope, outlet_condition
-from tillhouse.schema import Table
 from tillhouse.tables import (
     COMBOS,
     LINKS,
@@ -24,10 +21,8 @@ from tillhouse.tables import (
     links_to,
 )
 
-Drafts = Mapping[Table, Draft]
-
 
-def delete_orders(stored: Drafts, scope: Scope) -> dict[Table, Draft]:
+def delete_orders(stored: Drafts, scope: Scope) -> Drafts:
     """Delete whole days from the three order tables. Rows without a date always survive.
 
     Lines go with their header. Details go by their own date and their header's outlet, so those
@@ -48,7 +43,7 @@ def delete_orders(stored: Drafts, scope: Scope) -> dict[Table, Draft]:
     }
 
 
-def delete_catalog(stored: Drafts, outlet: str | None) -> dict[Table, Draft]:
+def delete_catalog(stored: Drafts, outlet: str | None) -> Drafts:
     """Delete one outlet's catalog, or with ``None`` empty the catalog tables.
 
     Details and components go if the outlet lists their id, even where another outlet does too.
@@ -69,7 +64,7 @@ def delete_catalog(stored: Drafts, outlet: str | None) -> dict[Table, Draft]:
     return drafts
 
 
-def purge_retired(stored: Drafts, outlets: DataFrame) -> dict[Table, Draft]:
+def purge_retired(stored: Drafts, outlets: DataFrame) -> Drafts:
     """Delete every outlet that is no longer among the configured ``outlets``.
 
     Rows without an outlet stay, and so do children that had no parent or still have another one.
@@ -91,7 +86,7 @@ def purge_retired(stored: Drafts, outlets: DataFrame) -> dict[Table, Draft]:
     return drafts
 
 
-def keep_configured(stored: Drafts, outlets: DataFrame, scope: Scope) -> dict[Table, Draft]:
+def keep_configured(stored: Drafts, outlets: DataFrame, scope: Scope) -> Drafts:
     """Leave only what a full reload of the configured ``outlets`` would bring back.
 
     The catalog keeps their list rows and the children of those. Within the scope's days, the order

@@ -2,6 +2,7 @@
 
 List rows keep ``run_at``, ``response_id`` and ``pos``. Details and the rows nested in them keep
 the ``outlet_name``, ``run_at`` and ``record_id`` of the request that fetched them.
+For ``lazy``, see ``Batch.split``.
 """
 
 from dataclasses import dataclass
@@ -31,11 +32,11 @@ POSITION = ["response_id", "pos"]
 STAFF_WINDOW = Scope(date(2023, 1, 1), date(2024, 1, 1))
 
 
-def load_list(records: DataFrame, table: Table) -> Batch:
+def load_list(records: DataFrame, table: Table, lazy: bool = False) -> Batch:
     """Stamped rows of a list table. Null and repeated ids stay, since these tables have no key."""
     if table.open_ended:
         return Batch(table, discover_columns(records, table))
-    return Batch.split(table, stamp(conform(records, table)))
+    return Batch.split(table, stamp(conform(records, table)), lazy)
 
 
 def last_listed(rows: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def last_listed(rows: DataFrame) -> DataFrame:
     return first_per_key(named, ["outlet_name", "run_at", "id"], "response_id DESC, pos DESC")
 
 
-def load_orders(records: DataFrame) -> Batch:
+def load_orders(records: DataFrame, lazy: bool = False) -> Batch:
     """Stamped order headers, one per snapshot and id, with their ``order_day`` and ``record_id``.
 
     Orders dated outside the snapshot's window are quarantined. So are earlier copies of an order
@@ -52,7 +53,7 @@ def load_orders(records: DataFrame) -> Batch:
     """
     headers = with_order_day(stamp(conform(records, ORDERS)))
     headers = headers.selectExpr("*", f"{convert('id', 'bigint')} AS record_id")
-    batch = Batch.split(ORDERS, headers).require(
+    batch = Batch.split(ORDERS, headers, lazy).require(
         "order_day BETWEEN start_date AND end_date", "order_date", "outside_window"
     )
     last = last_listed(batch.rows)
@@ -75,7 +76,9 @@ class Details:
         return unanswered.selectExpr(f"{literal(self.entity)} AS entity", *REQUEST)
 
 
-def load_details(documents: DataFrame, entity: str, listed: DataFrame) -> Details:
+def load_details(
+    documents: DataFrame, entity: str, listed: DataFrame, lazy: bool = False
+) -> Details:
     """One stamped detail row per id in the ``listed`` rows whose newest document is valid."""
     table = DETAIL_TABLES[entity]
     if table == ORDER_DETAILS:
@@ -84,15 +87,15 @@ def load_details(documents: DataFrame, entity: str, listed: DataFrame) -> Detail
         requests = listed.selectExpr("outlet_name", "run_at", "id AS record_id").distinct()
     requests = requests.where("record_id IS NOT NULL")
     newest = newest_documents(documents.where(f"entity = {literal(entity)}"), requests)
-    batch = Batch.split(table, stamp(conform(detail_records(newest), table)))
+    batch = Batch.split(table, stamp(conform(detail_records(newest), table)), lazy)
     return Details(entity, batch, requests)
 
 
-def load_order_lines(details: DataFrame) -> Batch:
+def load_order_lines(details: DataFrame, lazy: bool = False) -> Batch:
     """The lines of freshly loaded order details. Repeated line ids stay."""
     origin = [*REQUEST, "response_id", "order_day"]
     texts = details.selectExpr(*origin, computed_once(lines=nested_column("orderitems")))
-    return unnest.order_lines(texts, json.records("lines"), origin)
+    return unnest.order_lines(texts, json.records("lines"), origin, lazy=lazy)
 
 
 def load_combo_components(details: DataFrame) -> Batch:
@@ -102,14 +105,14 @@ def load_combo_components(details: DataFrame) -> Batch:
 
 
 def load_order_days(
-    snapshots: Snapshots, documents: DataFrame, days: DataFrame
+    snapshots: Snapshots, documents: DataFrame, days: DataFrame, lazy: bool = False
 ) -> tuple[Batch, Batch, Batch]:
-    """The headers, details and lines of some ``days``, as ``Snapshots.latest_per_day`` gives them."""
-    listed = load_orders(snapshots.records(distinct_keys(days.drop("order_day"))))
+    """The headers, details and lines of some ``days`` from ``Snapshots.latest_per_day``."""
+    listed = load_orders(snapshots.records(distinct_keys(days.drop("order_day"))), lazy)
     wanted = days.select("outlet_name", "run_at", "order_day")
     headers = listed.with_rows(matching(listed.rows, wanted))
-    details = load_details(documents, "order", headers.rows).batch
-    return headers, details, load_order_lines(details.rows)
+    details = load_details(documents, "order", headers.rows, lazy).batch
+    return headers, details, load_order_lines(details.rows, lazy)
 
 
 def latest_staff_lists(snapshots: Snapshots) -> DataFrame:

@@ -1,11 +1,11 @@
-"""How fetched snapshots differ from the stored tables and from each other, and which are lacking."""
+"""How snapshots differ from the stored tables and from each other, and which are lacking."""
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import days_between
 from tillhouse.functions.money import total_or_zero
 from tillhouse.functions.sql import literal
-from tillhouse.operators.keys import distinct_keys, lookup, matching, not_matching, summarize
+from tillhouse.operators.keys import lookup, matching, not_matching, summarize
 from tillhouse.operators.scope import Scope
 from tillhouse.plans.loads import last_listed, load_list, load_orders
 from tillhouse.schema import Table
@@ -29,7 +29,8 @@ def backfill_changes(snapshots: Snapshots, headers: DataFrame, scope: Scope) ->
     """The orders that a backfill of the scope would add, remove or change."""
     chosen = materialize_lookup(snapshots.latest(scope.is_window()))
     content = "struct(order_no, order_date, status, total_amount)"
-    new = load_orders(snapshots.records(chosen)).rows.selectExpr(*_ROW, f"{content} AS new")
+    listed = load_orders(snapshots.records(chosen), lazy=True).rows
+    new = listed.selectExpr(*_ROW, f"{content} AS new")
     stored = matching(headers.where(scope.covers_day()), chosen.select("outlet_name"))
     old = stored.selectExpr(*_ROW, f"{content} AS old")
     return (
@@ -55,9 +56,9 @@ def late_order_changes(snapshots: Snapshots) -> DataFrame:
         *_OUTLET_DAY, "stack(2, first_run, true, last_run, false) AS (run_at, is_first)"
     )
     compared = lookup(matching(snapshots.whole(), ends.select("outlet_name", "run_at")))
-    orders = load_orders(snapshots.records(compared)).rows.join(ends, [*_OUTLET_DAY, "run_at"])
+    orders = load_orders(snapshots.records(compared), lazy=True).rows
     sides = summarize(
-        orders,
+        orders.join(ends, [*_OUTLET_DAY, "run_at"]),
         [*_OUTLET_DAY, "id"],
         in_first="any(is_first)",
         in_last="any(NOT is_first)",
@@ -113,14 +114,15 @@ def load_gaps(snapshots: Snapshots, outlets: DataFrame, scope: Scope) -> DataFra
 
 def current_products(snapshots: Snapshots, chosen: DataFrame) -> DataFrame:
     """One row per snapshot and product id, from the ``chosen`` whole product snapshots."""
-    return last_listed(load_list(snapshots.records(chosen), PRODUCTS).rows)
+    return last_listed(load_list(snapshots.records(chosen), PRODUCTS, lazy=True).rows)
 
 
 def catalog_changes(snapshots: Snapshots, products: DataFrame) -> DataFrame:
     """The products that each outlet's newest list adds, removes, renames, regroups or reprices."""
     chosen = materialize_lookup(snapshots.latest())
     content = "struct(name, sku, klasifikasi, sell_price)"
-    new = current_products(snapshots, chosen).selectExpr(*_ROW, f"{content} AS content", "true AS fresh")
+    listed = current_products(snapshots.during(chosen), chosen)
+    new = listed.selectExpr(*_ROW, f"{content} AS content", "true AS fresh")
     stored = matching(products.where("id IS NOT NULL"), chosen.select("outlet_name"))
     both = new.union(stored.selectExpr(*_ROW, content, "false"))
     compared = summarize(
@@ -153,11 +155,10 @@ def price_history(snapshots: Snapshots) -> DataFrame:
         )
     )
     listed = current_products(snapshots, runs).select(*_ROW, "run_at", "name", "sell_price")
-    versions = listed.join(runs, ["outlet_name", "run_at"]).selectExpr(
-        "*",
-        """run_no - row_number() OVER (PARTITION BY outlet_name, id, name, sell_price ORDER BY run_no)
-            AS period""",
-    )
+    # While a version is in every run, the run's number and the version's count rise in step.
+    seen = "row_number() OVER (PARTITION BY outlet_name, id, name, sell_price ORDER BY run_no)"
+    numbered = listed.join(runs, ["outlet_name", "run_at"])
+    versions = numbered.selectExpr("*", f"run_no - {seen} AS period")
     periods = summarize(
         versions,
         [*_ROW, "name", "sell_price", "period"],

@@ -1,6 +1,6 @@
 """Delete from copies of the stored tables, and list the rows that survive."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import literal
-from tillhouse.operators.draft import Draft
+from tillhouse.operators.draft import Draft, Drafts
 from tillhouse.operators.keys import union_all
 from tillhouse.operators.scope import Scope
 from tillhouse.plans import deletes
@@ -33,13 +33,11 @@ from tillhouse.tables import (
 _ID_AS_TEXT = "CAST(id AS string) AS id"
 
 
-def _drafts(spark: SparkSession, folder: str, tables: Iterable[Table]) -> dict[Table, Draft]:
+def _drafts(spark: SparkSession, folder: str, tables: Iterable[Table]) -> Drafts:
     return {table: Draft(read(spark, folder, table)) for table in tables}
 
 
-def _survivors(
-    spark: SparkSession, drafts: Mapping[Table, Draft], *tables: Table
-) -> dict[Table, DataFrame]:
+def _survivors(spark: SparkSession, drafts: Drafts, *tables: Table) -> dict[Table, DataFrame]:
     return saved(spark, {table: drafts[table].rows for table in tables})
 
 

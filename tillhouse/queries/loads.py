@@ -22,7 +22,7 @@ from tillhouse.queries.trial import (
     warehouse_from,
 )
 from tillhouse.schema import Table
-from tillhouse.session import materialize
+from tillhouse.session import materialize, materialize_lookup
 from tillhouse.sources.documents import MISSING_DOCUMENTS, REQUEST
 from tillhouse.sources.landing import DETAIL_DOCS, LIST_PAGES
 from tillhouse.sources.snapshots import FAILED_SNAPSHOTS, Snapshots
@@ -59,25 +59,33 @@ def _stored(
     return warehouse.read(table)
 
 
-def _listed(snapshots: Snapshots, entity: str) -> Batch:
+def _listed(snapshots: Snapshots, entity: str, lazy: bool) -> Batch:
     records = snapshots.records(snapshots.whole())
     if entity == "order":
-        return loads.load_orders(records)
-    return loads.load_list(records, LIST_TABLES[entity])
+        return loads.load_orders(records, lazy)
+    return loads.load_list(records, LIST_TABLES[entity], lazy)
+
+
+def _listed_rows(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    return _listed(snapshots_of(spark, folder, entity), entity, lazy=True).rows
 
 
 def _stored_list(spark: SparkSession, folder: str, entity: str, origin: list[str]) -> DataFrame:
     snapshots = snapshots_of(spark, folder, entity)
-    return _stored(_listed(snapshots, entity), origin, {FAILED_SNAPSHOTS: snapshots.failed()})
+    batch = _listed(snapshots, entity, lazy=False)
+    return _stored(batch, origin, {FAILED_SNAPSHOTS: snapshots.failed()})
 
 
-def _details(spark: SparkSession, folder: str, entity: str) -> loads.Details:
-    listed = _listed(snapshots_of(spark, folder, entity), entity)
-    return loads.load_details(read(spark, folder, DETAIL_DOCS), entity, listed.rows)
+def _details(spark: SparkSession, folder: str, entity: str, lazy: bool) -> loads.Details:
+    listed = _listed_rows(spark, folder, entity)
+    if not lazy:
+        # The report of missing documents reads the listed rows a second time.
+        listed = materialize(listed)
+    return loads.load_details(read(spark, folder, DETAIL_DOCS), entity, listed, lazy)
 
 
 def _stored_details(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    details = _details(spark, folder, entity)
+    details = _details(spark, folder, entity, lazy=False)
     return _stored(details.batch, REQUEST, {MISSING_DOCUMENTS: details.missing()})
 
 
@@ -115,13 +123,14 @@ def load_combo_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The typed lines of every freshly loaded order detail."""
-    lines = loads.load_order_lines(_details(spark, folder, "order").batch.rows)
-    return _stored(lines, [*REQUEST, "pos"])
+    details = _details(spark, folder, "order", lazy=True).batch.rows
+    return _stored(loads.load_order_lines(details), [*REQUEST, "pos"])
 
 
 def load_combo_components(spark: SparkSession, folder: str) -> DataFrame:
     """The typed components of every freshly loaded bundle detail, per outlet."""
-    return _stored(loads.load_combo_components(_details(spark, folder, "combo").batch.rows), REQUEST)
+    details = _details(spark, folder, "combo", lazy=True).batch.rows
+    return _stored(loads.load_combo_components(details), REQUEST)
 
 
 def union_group_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +158,8 @@ def load_staff(spark: SparkSession, folder: str) -> DataFrame:
 def unnest_product_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The sizes of each outlet's current products, with their prices and stock."""
     snapshots = snapshots_of(spark, folder, "product")
-    return unnest.product_variants(current_products(snapshots, snapshots.latest()))
+    latest = materialize_lookup(snapshots.latest())
+    return unnest.product_variants(current_products(snapshots.during(latest), latest))
 
 
 def json_repair_notes(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,11 +188,18 @@ def combo_items(spark: SparkSession, folder: str, outlet: str | None = None) ->
 
 def sink_append(spark: SparkSession, folder: str) -> DataFrame:
     """The stored products after every fresh product row is appended by column name."""
-    products = _listed(snapshots_of(spark, folder, "product"), "product")
+    products = _listed_rows(spark, folder, "product")
     warehouse = warehouse_from(spark, folder)
-    warehouse.append(PRODUCTS, products.stored_rows())
+    warehouse.append(PRODUCTS, products.selectExpr(*PRODUCTS.columns))
     return warehouse.read(PRODUCTS).selectExpr(
-        "outlet_name", "id", "name", "photo_xs", "pos_hidden", "sell_price", "fsell_price", "timestamp"
+        "outlet_name",
+        "id",
+        "name",
+        "photo_xs",
+        "pos_hidden",
+        "sell_price",
+        "fsell_price",
+        "timestamp",
     )
 
 
@@ -198,7 +215,7 @@ def sink_insert_select(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The stored headers after the newest version of every fetched order is merged in by id."""
     stored = read(spark, folder, ORDERS)
-    newest = materialize(newest_orders(_listed(snapshots_of(spark, folder, "order"), "order").rows))
+    newest = materialize(newest_orders(_listed_rows(spark, folder, "order")))
     merged = saved(spark, {ORDERS: Draft(stored).upsert(newest, "id").rows})[ORDERS]
     merged = flag_matching(merged, newest.select("id"), "fetched")
     return flag_matching(merged, stored.select("id"), "known").selectExpr(

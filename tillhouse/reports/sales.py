@@ -24,7 +24,7 @@ def daily_sales_from_responses(landing: Landing) -> DataFrame:
     """What each outlet sold per day, by the latest whole fetch of that day; needs no warehouse."""
     snapshots = Snapshots(landing.pages.where("entity = 'order'"))
     days = materialize(snapshots.latest_per_day())
-    _, _, lines = load_order_days(snapshots, landing.documents, days)
+    _, _, lines = load_order_days(snapshots, landing.documents, days, lazy=True)
     return summarize(
         lines.rows,
         _OUTLET_DAY,

@@ -32,7 +32,9 @@ _SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session tuned for these jobs. They give the same results on any other session."""
     builder = SparkSession.builder.appName("tillhouse").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -79,10 +81,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, measure: str) -> tuple[DataFrame, int]:
-    """``materialize``, and the value of a SQL count or sum taken in the same pass."""
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the state of a loop.
+
+    A checkpoint inherits the size estimate of its plan, which multiplies with every join until it
+    stalls the planner. Parquet files tell their true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "state")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measured(
+    rows: DataFrame, measure: str, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """Materialize rows, and take a SQL count or sum of them in the same pass."""
     observation = Observation()
-    kept = materialize(rows.observe(observation, F.expr(f"{measure} AS measure")))
+    kept = keep(rows.observe(observation, F.expr(f"{measure} AS measure")))
     return kept, observation.get["measure"] or 0
 
 

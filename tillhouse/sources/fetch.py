@@ -19,7 +19,7 @@ from tillhouse.schema import Table
 from tillhouse.session import materialize_measured
 from tillhouse.sources.documents import USABLE, listed_record_ids
 from tillhouse.sources.folder import TableFolder
-from tillhouse.sources.landing import DETAIL_DOCS, LIST_PAGES
+from tillhouse.sources.landing import DETAIL_DOCS, LIST_PAGES, runs_between
 from tillhouse.sources.service import ANSWER_COLUMNS, Service
 from tillhouse.sources.snapshots import SNAPSHOT, Snapshots
 from tillhouse.tables import DETAIL_TABLES
@@ -49,20 +49,22 @@ def fetch_run(
         f"{literal(run_at)} AS run_at",
         f"inline(array({asked})) AS (entity, start_date, end_date)",
     )
-    this_run = f"run_at = {literal(run_at)}"
-    snapshots = _fetch_lists(service, zone, lists, this_run)
+    snapshots = _fetch_lists(service, zone, lists, run_at)
 
     whole = matching(snapshots.whole(one_of("entity", DETAIL_TABLES)), lists.select(*SNAPSHOT))
     listed = listed_record_ids(snapshots.pages(whole).select(*SNAPSHOT, "body")).distinct()
     first_id = _next_response_id(zone, DETAIL_DOCS)
-    fetched = zone.read(DETAIL_DOCS).where(f"{this_run} AND {USABLE}").select(*listed.columns)
-    _land(service, zone, DETAIL_DOCS, not_matching(listed, fetched), first_id)
+    fetched = runs_between(zone.read(DETAIL_DOCS), run_at, run_at).where(USABLE)
+    lacking = not_matching(listed, fetched.select(*listed.columns))
+    _land(service, zone, DETAIL_DOCS, lacking, first_id)
 
 
-def _fetch_lists(service: Service, zone: TableFolder, lists: DataFrame, this_run: str) -> Snapshots:
+def _fetch_lists(
+    service: Service, zone: TableFolder, lists: DataFrame, run_at: datetime
+) -> Snapshots:
     first_id = _next_response_id(zone, LIST_PAGES)
     while True:
-        landed = zone.read(LIST_PAGES).where(this_run)
+        landed = runs_between(zone.read(LIST_PAGES), run_at, run_at)
         snapshots = Snapshots(landed)
         unfinished = (
             lists.join(snapshots.pulls.drop("start_date", "end_date"), SNAPSHOT, "left")
@@ -87,7 +89,7 @@ def _fetch_lists(service: Service, zone: TableFolder, lists: DataFrame, this_run
 def _next_response_id(zone: TableFolder, table: Table) -> int:
     """An id above all that a landed table holds. The table is created if it is missing."""
     if not zone.holds(table):
-        zone.append(table, table.empty(zone.spark))
+        zone.land(table, table.empty(zone.spark))
         return 1
     ((greatest,),) = zone.read(table).selectExpr("coalesce(max(response_id), 0)").collect()
     return greatest + 1
@@ -99,4 +101,4 @@ def _land(
     spread = requests.repartition(service.connections, *requests.columns)
     columns = ", ".join(f"{name} {kind}" for name, kind in requests.dtypes)
     responses = spread.mapInArrow(partial(service.answer, first_id), f"{columns}, {ANSWER_COLUMNS}")
-    zone.append(table, responses)
+    zone.land(table, responses)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.scope import attach_scope
 from tillhouse.schema import Table
-from tillhouse.sources.landing import DETAIL_DOCS, LIST_PAGES, Landing
+from tillhouse.sources.landing import DETAIL_DOCS, LIST_PAGES, Landing, with_business_date
 from tillhouse.storage.files import Folder
 from tillhouse.tables import CATALOG_TABLES, ORDER_TABLES, ORDERS
 
 
 @dataclass(frozen=True)
 class TableFolder:
-    """The tables under ``path``, each in exactly its declared columns."""
+    """The tables under ``path``, read and written in their declared columns."""
 
     spark: SparkSession
     path: str
@@ -29,7 +29,7 @@ class TableFolder:
 
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
         """The files of a table as they appear, at most ``max_files`` to a micro-batch."""
-        reader = self.spark.readStream.schema(table.schema)
+        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(self._location(table))
@@ -37,11 +37,16 @@ class TableFolder:
     def append(self, table: Table, rows: DataFrame) -> None:
         rows.selectExpr(*table.columns).write.mode("append").parquet(self._location(table))
 
+    def land(self, table: Table, responses: DataFrame) -> None:
+        """Append responses in folders by business date, so a nightly job reads only its own."""
+        filed = with_business_date(responses.selectExpr(*table.columns))
+        filed.write.mode("append").partitionBy("business_date").parquet(self._location(table))
+
     def landing(self) -> Landing:
         return Landing(self.read(LIST_PAGES), self.read(DETAIL_DOCS))
 
     def seed(self, table: Table) -> DataFrame | None:
-        """A stored table as a warehouse keeps it: order rows carry their header's outlet and day."""
+        """A stored table as a warehouse keeps it: order rows have their header's outlet and day."""
         if table in ORDER_TABLES:
             return attach_scope(table, self.read(table), self.read(ORDERS))
         return self.read(table) if table in CATALOG_TABLES else None

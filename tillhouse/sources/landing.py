@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import business_date
 from tillhouse.functions.sql import literal
@@ -90,7 +91,7 @@ def runs_between(responses: DataFrame, first: datetime | None, last: datetime |
 
 def with_business_date(responses: DataFrame) -> DataFrame:
     """Add the business date of each row's run, under which responses are filed."""
-    return responses.selectExpr("*", f"{business_date('run_at')} AS business_date")
+    return responses.withColumn("business_date", F.expr(business_date("run_at")))
 
 
 def without_copies(responses: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tillhouse.operators.keys import first_per_key, join_texts, lookup, summariz
 from tillhouse.operators.records import computed_once, list_records
 from tillhouse.schema import Table
 from tillhouse.session import materialize
-from tillhouse.sources.landing import without_copies
+from tillhouse.sources.landing import run_span, runs_between, without_copies
 
 SNAPSHOT = ["outlet_name", "entity", "run_at"]
 _PULL = [*SNAPSHOT, "pull_id"]
@@ -53,29 +53,40 @@ def check_envelopes(pages: DataFrame) -> DataFrame:
     return pages.selectExpr("*", computed_once(last_page=last_page, records=records))
 
 
+def windows(pages: DataFrame) -> DataFrame:
+    """One row per snapshot, with the days that it asked for."""
+    return summarize(pages, SNAPSHOT, **_WINDOW)
+
+
+def with_days(snapshots: DataFrame) -> DataFrame:
+    """One row per snapshot and ``order_day`` in its window."""
+    days = days_between("start_date", "end_date")
+    return snapshots.selectExpr("*", f"explode({days}) AS order_day")
+
+
 class Snapshots:
     """The snapshots in a set of list pages.
 
     Bodies are skimmed once into a narrow ledger, one row per page. All decisions are made on that
-    ledger, and only the bodies that count are parsed in full. ``envelopes`` may supply the result
-    of ``check_envelopes`` if it is already stored.
+    ledger, and only the bodies that count are parsed in full. Pages that were stored after
+    ``check_envelopes`` are passed as ``checked``, and are not skimmed again.
     """
 
-    def __init__(self, pages: DataFrame, envelopes: DataFrame | None = None):
+    def __init__(self, pages: DataFrame, checked: bool = False):
         self._pages = pages
-        self._ledger = materialize(_ledger(envelopes or check_envelopes(pages)))
+        self._ledger = materialize(_ledger(pages if checked else check_envelopes(pages)))
 
-    def reading(self, pages: DataFrame) -> Snapshots:
-        """The same snapshots, with bodies taken from just a part of the pages."""
+    def during(self, runs: DataFrame) -> Snapshots:
+        """The same snapshots, reading only the bodies from the first to the last of ``runs``."""
         narrowed = copy(self)
-        narrowed._pages = pages
+        narrowed._pages = runs_between(self._pages, *run_span(runs))
         return narrowed
 
     @cached_property
     def pulls(self) -> DataFrame:
         """One row per pull, with the ``final_page`` it ends on, or null if it fails before.
 
-        ``next_page`` is the first page that it lacks and ``announced_pages`` the most it was told of.
+        ``next_page`` is the first page that it lacks; ``announced_pages`` the most it was told of.
         """
         ending = "min(page_no) FILTER (WHERE page_no >= 1 AND page_no >= last_page)"
         first_gap = "min(page_no) FILTER (WHERE page_no >= 1 AND response_id IS NULL)"
@@ -123,8 +134,7 @@ class Snapshots:
 
     def covered_days(self) -> DataFrame:
         """One row per whole snapshot and ``order_day`` in its window."""
-        days = f"explode({days_between('start_date', 'end_date')}) AS order_day"
-        return self._whole().selectExpr("*", days)
+        return with_days(self._whole())
 
     def latest_per_day(self) -> DataFrame:
         """Per outlet, entity and ``order_day``, the latest whole snapshot that covers the day."""
@@ -132,7 +142,7 @@ class Snapshots:
         return first_per_key(self.covered_days(), day, "run_at DESC")
 
     def pages(self, chosen: DataFrame) -> DataFrame:
-        """The responses that count in the ``chosen`` whole snapshots, with each snapshot's window."""
+        """The responses that count in the ``chosen`` whole snapshots, with their windows."""
         wanted = self._pages_reached().join(chosen, SNAPSHOT)
         wanted = wanted.selectExpr("response_id", *SNAPSHOT, *_WINDOW, "CAST(page_no AS int)")
         bodies = self._pages.selectExpr("response_id", "landed_at", "body")

@@ -18,13 +18,15 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql import one_of
-from tillhouse.operators.draft import Draft
+from tillhouse.operators.draft import Draft, Drafts
+from tillhouse.operators.quarantine import QUARANTINE, Batch, all_rejects
 from tillhouse.schema import Table
 from tillhouse.session import always_split_hot_keys, concurrently
 from tillhouse.storage.files import Folder
@@ -43,9 +45,19 @@ class Changes:
         reports: Rows for tables partitioned by run, such as the quarantine.
     """
 
-    drafts: Mapping[Table, Draft]
+    drafts: Drafts
     reports: Mapping[Table, DataFrame] = field(default_factory=dict)
 
+    @classmethod
+    def inserting(cls, batch: Batch, draft: Draft) -> Changes:
+        """Add a batch's rows to the draft of its table, and its rejects to the quarantine."""
+        reports = {QUARANTINE: all_rejects(batch)} if batch.rejected else {}
+        return cls({batch.table: draft.insert(batch.stored_rows())}, reports)
+
+    @classmethod
+    def of(cls, parts: Iterable[Changes]) -> Changes:
+        return reduce(or_, parts, cls({}))
+
     def __or__(self, later: Changes) -> Changes:
         """Combine two parts of a run; where both change a table, the later draft counts."""
         reports = dict(self.reports)
@@ -117,9 +129,12 @@ class Warehouse:
         seeded = self._seed(table) if self._seed else None
         return table.empty(self.spark) if seeded is None else table.align(seeded)
 
-    def drafts(self, tables: Iterable[Table]) -> dict[Table, Draft]:
-        """An unchanged draft of each table."""
-        return {table: Draft(self.read(table)) for table in tables}
+    def draft(self, table: Table) -> Draft:
+        """A table as it is now, to plan changes on."""
+        return Draft(self.read(table), table.partition)
+
+    def drafts(self, tables: Iterable[Table]) -> Drafts:
+        return {table: self.draft(table) for table in tables}
 
     def adopt(self, *tables: Table) -> None:
         """Copy tables in from the seed, or create them empty, unless they are already held."""
@@ -213,7 +228,7 @@ class Warehouse:
             return StagedTable(table.name)
         rows, replaced = draft.rows, []
         if table.partition:
-            values = draft.touched_values(table.partition)
+            values = draft.touched_partitions
             if not values:
                 return StagedTable(table.name)
             rows = rows.where(one_of(table.partition, values))

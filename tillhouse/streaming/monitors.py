@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.draft import Draft
 from tillhouse.operators.keys import summarize, union_all
 from tillhouse.schema import Table
 from tillhouse.session import materialize
@@ -48,7 +47,7 @@ def follow_missing_details(
             WHEN detail_at > listed_at + INTERVAL {patience_minutes} MINUTES THEN 'late'
         END"""
         alerts = updated.selectExpr("*", f"{state} AS state").where("state IS NOT NULL")
-        standing = Draft(warehouse.read(DETAIL_ALERTS))
+        standing = warehouse.draft(DETAIL_ALERTS)
         keys = updated.select(*REQUEST, "business_date")
         return Changes({DETAIL_ALERTS: standing.delete_matching(keys).insert(alerts)})
 
@@ -65,10 +64,10 @@ def follow_missing_details(
 
 
 def follow_fetch_health(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
-    """Keep ``FETCH_HEALTH``: responses, failures and delay per entity and ten minutes of landing."""
+    """Keep ``FETCH_HEALTH``: responses, failures and delay per entity and ten minutes."""
 
     def plan(batch: DataFrame, run: str) -> Changes:
-        windows = Draft(warehouse.read(FETCH_HEALTH))
+        windows = warehouse.draft(FETCH_HEALTH)
         return Changes({FETCH_HEALTH: windows.upsert(materialize(batch), "entity", "window_start")})
 
     responses = feed.read(DETAIL_DOCS).selectExpr(
