@@ -13,6 +13,11 @@ HEADERS, DETAILS, LINES = "close_order", "close_order_detail", "close_order_deta
 COMPONENTS = "products_combo_detail_items"
 
 
+@cache
+def _rows_in(path):
+    return pq.read_table(path).to_pylist()
+
+
 def _last_page(body):
     match v.parse(body):
         case {"data": list(), "links": {"next": _}, "meta": {"last_page": last}}:
@@ -52,8 +57,7 @@ def _unique(fresh, surviving, *columns):
 
 
 class Snapshot:
-    def __init__(self, chain, key, responses):
-        self.chain = chain
+    def __init__(self, key, responses):
         self.outlet, self.entity, self.run_at = key
         self.start = min((r["start_date"] for r in responses if r["start_date"]), default=None)
         self.end = max((r["end_date"] for r in responses if r["end_date"]), default=None)
@@ -97,9 +101,8 @@ class Chain:
     def __init__(self, folder):
         self.folder = folder
 
-    @cache
     def table(self, name):
-        return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
+        return _rows_in(f"{self.folder}/{name}.parquet")
 
     def stored(self):
         return {table.name: self.table(table.name) for table in STORED_TABLES}
@@ -126,12 +129,13 @@ class Chain:
 
     @cached_property
     def newest(self):
-        return {(d["outlet_name"], d["entity"], d["run_at"], d["record_id"]): d for d in self.usable}
+        attempts = v.grouped(self.usable, "outlet_name", "entity", "run_at", "record_id")
+        return {request: documents[-1] for request, documents in attempts.items()}
 
     @cached_property
     def snapshots(self):
         groups = v.grouped(self.pages, "outlet_name", "entity", "run_at")
-        return [Snapshot(self, key, groups[key]) for key in sorted(groups)]
+        return [Snapshot(key, groups[key]) for key in sorted(groups)]
 
     def whole(self, entity):
         return [s for s in self.snapshots if s.whole and s.entity == entity]

@@ -11,6 +11,7 @@ from tillhouse.tables import DETAIL_TABLES, LIST_TABLES, ORDER_LINES, ORDERS
 
 NIGHT = date(2023, 9, 12)
 BACKFILL = (date(2023, 9, 9), date(2023, 9, 11))
+STAFF_WINDOW = (date(2023, 1, 1), date(2024, 1, 1))
 _WITH_OUTLET = (HEADERS, "products", "products_combo", "products_group")
 _REQUEST = ("outlet_name", "entity", "run_at", "record_id")
 
@@ -116,7 +117,7 @@ def _long_form(rows):
 
 
 def _staff(chain):
-    latest = chain.latest("staff", lambda s: (s.start, s.end) == (date(2023, 1, 1), date(2024, 1, 1)))
+    latest = chain.latest("staff", lambda s: (s.start, s.end) == STAFF_WINDOW)
     return [row for snapshot in latest.values() for row in snapshot.rows]
 
 
@@ -130,7 +131,8 @@ def load_staff(chain):
 
 def unnest_product_variants(chain):
     shape = Table(
-        "size", "id bigint, name string, sku string, sell_price decimal(18,2), stock_qty decimal(18,2)"
+        "size",
+        "id bigint, name string, sku string, sell_price decimal(18,2), stock_qty decimal(18,2)",
     )
     for snapshot in chain.latest("product").values():
         for product in snapshot.by_id.values():
@@ -376,8 +378,11 @@ def backfill_changes(chain):
         for key in stored.keys() | snapshot.by_id.keys():
             old, new = stored.get(key, {}), snapshot.by_id.get(key, {})
             if not (old and new and v.pick(old, *compared) == v.pick(new, *compared)):
-                totals = {"old_total": old.get("total_amount"), "new_total": new.get("total_amount")}
-                yield old | new | totals | {"change": _change(old, new)}
+                yield (old | new) | {
+                    "change": _change(old, new),
+                    "old_total": old.get("total_amount"),
+                    "new_total": new.get("total_amount"),
+                }
 
 
 def late_order_changes(chain):
@@ -403,7 +408,8 @@ def late_order_changes(chain):
 def load_gaps(chain):
     covered = chain.latest_per_day()
     for outlet in chain.outlets:
-        failed = [s for s in chain.snapshots if (s.outlet, s.entity, s.whole) == (outlet, "order", False)]
+        own = (s for s in chain.snapshots if (s.outlet, s.entity) == (outlet, "order"))
+        failed = [snapshot for snapshot in own if not snapshot.whole]
         stretches = [[]]
         for day in v.days(date(2023, 9, 9), date(2023, 9, 24)):
             if (outlet, day) in covered:
@@ -445,7 +451,8 @@ def product_price_history(chain):
         now = {}
         for row in snapshot.by_id.values():
             version = (row["id"], row["name"], row["sell_price"])
-            now[version] = before.get(version) or row | {"valid_from": row["run_at"], "valid_to": None}
+            opened = row | {"valid_from": row["run_at"], "valid_to": None}
+            now[version] = before.get(version, opened)
             if version not in before:
                 periods.append(now[version])
         for version in before.keys() - now.keys():
@@ -516,8 +523,9 @@ def refresh_catalog_stream(chain):
 
 
 def _newest_orders(chain):
-    documents = sorted(chain.usable, key=lambda document: document["run_at"])
-    return {(d["outlet_name"], d["record_id"]): d for d in documents if d["entity"] == "order"}.values()
+    orders = (document for document in chain.usable if document["entity"] == "order")
+    by_run = sorted(orders, key=lambda document: document["run_at"])
+    return [versions[-1] for versions in v.grouped(by_run, "outlet_name", "record_id").values()]
 
 
 def stream_order_lines(chain):
@@ -594,7 +602,8 @@ def conform_to_schema(chain):
 
 def _stamped(records):
     for found in records:
-        yield found | {"id": v.as_text(found["record"].get("id")), "timestamp": v.stamp(found["run_at"])}
+        key = v.as_text(found["record"].get("id"))
+        yield found | {"id": key, "timestamp": v.stamp(found["run_at"])}
 
 
 def stamp_list_rows(chain):
@@ -614,7 +623,9 @@ def _changed_by(chain, rule):
 
 
 def clean_currency(chain):
-    return _changed_by(chain, lambda t: re.sub("IDR ", "", re.sub(r"\.", "", t)) if "IDR" in t else t)
+    return _changed_by(
+        chain, lambda t: re.sub("IDR ", "", re.sub(r"\.", "", t)) if "IDR" in t else t
+    )
 
 
 def clean_nested_quotes(chain):

@@ -132,7 +132,8 @@ def conform(record, table):
             faults.append((field.name, "null_key", None))
         row[field.name] = None if value is FAILED else value
     for key in record.keys() - row.keys() - {"timestamp", "outlet_name"}:
-        faults.append((key, "unknown_field", None if is_nested(record[key]) else clean(record[key])))
+        text = None if is_nested(record[key]) else clean(record[key])
+        faults.append((key, "unknown_field", text))
     return row, faults
 
 

@@ -9,6 +9,7 @@ import random
 import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from itertools import count
 
 from tillhouse.tables import (
@@ -24,8 +25,10 @@ FETCHED = [*CONFIGURED[:3], "retired"]
 STORED = [*FETCHED, "flagship", "flagship ", "", None]
 
 _NIGHT, _BACKFILL = (date(2023, 9, 12),) * 2, (date(2023, 9, 9), date(2023, 9, 11))
-_CATALOG_RUNS = [(datetime(2023, 9, day, hour), (None, None)) for day, hour in
-                 ((11, 17), (12, 15), (12, 17), (18, 15))]
+_CATALOG_RUNS = [
+    (datetime(2023, 9, day, hour), (None, None))
+    for day, hour in ((11, 17), (12, 15), (12, 17), (18, 15))
+]
 _RUNS = {
     "order": [
         (datetime(2023, 9, 12, 15), _NIGHT),
@@ -58,8 +61,13 @@ ODD_VALUES = [
     *([], {}, [1, "IDR 1"], {"b": "#1.10#", "a": [None]}, "[1]", '{"it\'s": "1.00"}', 'say "hi"\\'),
 ]
 
+ODD_KEYS = ["Name", "role_name", "pos", "it's `a` ${b}", "", "_x", "select"]
+
 BAD_BODIES = [None, "", " ", "<html>", "null", "[]", "5", '{"error": 1}', '{"data": null}']
 
+SHARED_EMAILS = [" A@x.test", "a@x.test ", "-", "", None]
+SHARED_PHONES = ["000-111", "(000) 111", "12345", None]
+
 LINE_NOTES = [
     *('"ok"', '""', "None", "NULL", "5", '"5"', "true", '["x"]', '"level: pedas"', '"Nonesuch"'),
     *('pedas""', 'panas""', 'jangan pedas"', 'pedas" sekali"', 'nasi"', 'it"s', "False"),
@@ -81,7 +89,8 @@ class OddChain:
         for entity, runs in _RUNS.items():
             for run_at, window in runs:
                 for outlet in FETCHED:
-                    self.snapshot({"outlet_name": outlet, "entity": entity, "run_at": run_at}, window)
+                    run = {"outlet_name": outlet, "entity": entity, "run_at": run_at}
+                    self.snapshot(run, window)
         landed = {"list_pages": self.pages, "detail_docs": self.documents}
         return {
             "outlets": [{"outlet_name": name} for name in CONFIGURED],
@@ -137,13 +146,14 @@ class OddChain:
                 "total_amount": self.one("10.00", "IDR 25,50", "#25.505#", None),
             }
         else:
-            record |= {"name": self.one("Tea", "Tea", "tea", None), "sell_price": self.one(10, "10.00", 11)}
+            record["name"] = self.one("Tea", "Tea", "tea", None)
+            record["sell_price"] = self.one(10, "10.00", 11)
         if entity == "product":
             sizes = self.several(lambda: self.spoiled({"id": key, "name": "L"}, ["sell_price"]), 2)
             record["variants"] = self.one(self.with_strays(sizes), sizes, spell(sizes))
         if entity in LIST_TABLES:
             return self.spoiled(record, LIST_TABLES[entity].columns)
-        return self.spoiled(record, ["Name", "role_name", "pos", "it's `a` ${b}", "", "_x", "select"])
+        return self.spoiled(record, ODD_KEYS)
 
     def line(self, order):
         line = {
@@ -161,8 +171,12 @@ class OddChain:
 
     def items(self, bundle):
         def part():
-            component = {"id": self.maybe(self.one(1, 2, 3)), "product_combo_id": self.maybe(bundle)}
-            return self.spoiled(component | {"qty": self.one(1, "2", "1.5")}, COMBO_COMPONENTS.columns)
+            component = {
+                "id": self.maybe(self.one(1, 2, 3)),
+                "product_combo_id": self.maybe(bundle),
+                "qty": self.one(1, "2", "1.5"),
+            }
+            return self.spoiled(component, COMBO_COMPONENTS.columns)
 
         groups = self.several(lambda: self.with_strays(self.several(part, 2)), 2)
         keyed = {str(number): group for number, group in enumerate(groups)}
@@ -184,12 +198,15 @@ class OddChain:
             record["items"] = self.items(key)
         return self.spoiled(record, DETAIL_TABLES[entity].columns)
 
+    def document(self, request):
+        return {"data": self.detail(request["entity"], request["record_id"])}
+
     def land(self, rows, request, make_body):
         for _ in range(self.one(*[1] * 16, 2, 2, 2, 0)):
             text = spell(make_body(), spaced=self.chance(0.2))
             if self.chance(0.08):
-                damaged = (text[:-1], text[:-9], text + "}", text + text, f"{text},{text}", f"{text} x")
-                text = self.one(*BAD_BODIES, *damaged, text.replace('"', "'"))
+                extended = (text + more for more in ("}", text, f",{text}", " x"))
+                text = self.one(*BAD_BODIES, text[:-1], text[:-9], *extended, text.replace('"', "'"))
             delay = timedelta(seconds=self.one(-0.5, 0, 0, 59.9, 600, 3600, 3600.5, 200_000))
             outcome = {"http_status": self.one(200, 200, 429, None), "body": text}
             landing = {"response_id": len(rows), "landed_at": request["run_at"] + delay}
@@ -201,7 +218,7 @@ class OddChain:
             for record in records if run["entity"] in DETAIL_TABLES else []:
                 if re.fullmatch("[0-9]{1,3}", key := str(record["id"])):
                     request = run | {"record_id": int(key)}
-                    self.land(self.documents, request, lambda: {"data": self.detail(run["entity"], int(key))})
+                    self.land(self.documents, request, partial(self.document, request))
             last = self.one(*[pages] * 40, 0, pages + 1, str(pages), f"#{pages}.0#", True)
             links = self.one(*[{"next": None}] * 30, {"next": {"page": 2}}, {}, ["next"])
             return {"data": self.with_strays(records), "links": links, "meta": {"last_page": last}}
@@ -211,7 +228,7 @@ class OddChain:
             for page_no in range(self.one(*[1] * 9, 0), pages + 1 + self.chance(0.1)):
                 dates = {"start_date": self.maybe(window[0]), "end_date": window[1]}
                 request = run | dates | {"pull_id": pull, "page_no": page_no}
-                self.land(self.pages, request, lambda: page(pages))
+                self.land(self.pages, request, partial(page, pages))
 
     def stored_line_text(self, order):
         lines = self.with_strays(self.several(lambda: self.line(order) | {"note": "?"}, 3))
@@ -243,8 +260,8 @@ class OddChain:
                 "order_date": self.maybe(self.day()),
                 "order_time": self.one("09:30:00", "09:", "09:59", "24:00:00", "9:30", None),
                 "customer_id": self.maybe(self.random.randint(-3, 30)),
-                "customer_email": self.one(" A@x.test", "a@x.test ", "-", "", None, f"{key % 20}@x.test"),
-                "customer_phone": self.one("000-111", "(000) 111", "12345", None, f"00000{key % 20}"),
+                "customer_email": self.one(*SHARED_EMAILS, f"{key % 20}@x.test"),
+                "customer_phone": self.one(*SHARED_PHONES, f"00000{key % 20}"),
                 "total_guest": self.maybe(2),
                 "payment_type_name": self.one("Cash", " cash ", "\tCash", " ", None),
                 "payment_type_name2": self.one("Card", "CASH", None),

@@ -22,7 +22,8 @@ def _response(body, columns):
 
 def page(records, last_page=1, **columns):
     body = {"data": records, "links": {"next": None}, "meta": {"last_page": last_page}}
-    return _response(body, {"start_date": DAY, "end_date": DAY, "pull_id": 1, "page_no": 1} | columns)
+    request = {"start_date": DAY, "end_date": DAY, "pull_id": 1, "page_no": 1}
+    return _response(body, request | columns)
 
 
 def document(record, **columns):

@@ -38,12 +38,13 @@ def _wrapped(text: str) -> str:
 
 
 def parse(text: str, shape: str) -> str:
-    """A JSON text as the Spark type ``shape``; null if it is invalid or any part has another type."""
+    """A JSON text as the Spark type ``shape``; null if it is invalid or has another shape."""
     schema = f"json array<{shape}>, closed boolean, corrupt string"
     return let(
         "parsed",
         f"from_json({_wrapped(text)}, '{schema}', {_STRICT})",
-        "IF(parsed.closed AND parsed.corrupt IS NULL AND size(parsed.json) = 1, parsed.json[0], NULL)",
+        """IF(parsed.closed AND parsed.corrupt IS NULL AND size(parsed.json) = 1,
+              parsed.json[0], NULL)""",
     )
 
 

@@ -32,7 +32,8 @@ def learn_votes(examples: DataFrame) -> DataFrame:
     counts = materialize(summarize(_words(examples, "label"), ["word", "label"], uses="count(*)"))
     totals = lookup(summarize(counts, ["word"], all_uses="sum(uses)"))
     shares = counts.join(totals, "word").selectExpr("*", "uses / (all_uses + 1) AS share")
-    return shares.where(f"share >= {MIN_SHARE}").selectExpr("word", "label", "share * share AS vote")
+    telling = shares.where(f"share >= {MIN_SHARE}")
+    return telling.selectExpr("word", "label", "share * share AS vote")
 
 
 def suggest_groups(products: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def suggest_groups(products: DataFrame) -> DataFrame:
     rows = materialize(named.selectExpr("*", split, "lower(upper(coalesce(name, ''))) AS text"))
     train = rows.where("split = 'train'")
 
-    ballots = _words(rows.select("text").distinct(), "text").join(lookup(learn_votes(train)), "word")
+    words = _words(rows.select("text").distinct(), "text")
+    ballots = words.join(lookup(learn_votes(train)), "word")
     scores = summarize(ballots, ["text", "label"], score="round(sum(vote), 9)")
     best = first_per_key(scores, ["text"], "score DESC, label").selectExpr("text", "label AS best")
 

@@ -14,7 +14,8 @@ def exact_median(counted: DataFrame, key: Sequence[str], band_width: int = 10_00
     middle lies. Only those bands are sorted, and the width bounds their distinct values.
     """
     by_key = ", ".join(key)
-    banded = counted.where("value IS NOT NULL").selectExpr("*", f"floor(value / {band_width}) AS band")
+    band = f"floor(value / {band_width}) AS band"
+    banded = counted.where("value IS NOT NULL").selectExpr("*", band)
     bands = summarize(banded, [*key, "band"], size="sum(times)").selectExpr(
         "*",
         f"sum(size) OVER (PARTITION BY {by_key} ORDER BY band) - size AS before",

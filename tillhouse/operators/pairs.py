@@ -42,7 +42,9 @@ def _pairs_in_small_baskets(entries: DataFrame) -> DataFrame:
     )
 
 
-def _with_large_baskets(found: DataFrame, large: DataFrame, min_baskets: int, tile: int) -> DataFrame:
+def _with_large_baskets(
+    found: DataFrame, large: DataFrame, min_baskets: int, tile: int
+) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY item ORDER BY size DESC, basket) AS rank"
     ranked = large.selectExpr("basket", "item", rank)
     sat_out = materialize(ranked.where(f"rank < {min_baskets}").drop("rank"))

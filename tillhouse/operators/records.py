@@ -76,7 +76,7 @@ def scalar_columns(records: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def string_fields(documents: DataFrame) -> DataFrame:
-    """One row per ``field`` of a document's ``data`` that is a JSON string, with its ``raw`` text."""
+    """One row per string ``field`` of a document's ``data``, with its ``raw`` text."""
     tagged = json.tagged_object("body", "data")
     fields = documents.selectExpr("* EXCEPT (body)", f"explode({tagged}) AS (field, tagged)")
     strings = fields.where(f"startswith(tagged, '{json.STRING_TAG}')")

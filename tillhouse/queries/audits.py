@@ -49,7 +49,8 @@ def cleaning_damage(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The order ids and numbers that would stop being unique if a snapshot were loaded."""
-    return integrity.duplicate_keys(snapshots_of(spark, folder, "order"), read(spark, folder, ORDERS))
+    snapshots = snapshots_of(spark, folder, "order")
+    return integrity.duplicate_keys(snapshots, read(spark, folder, ORDERS))
 
 
 def backfill_changes(spark: SparkSession, folder: str, scope: Scope = BACKFILL) -> DataFrame:
@@ -59,13 +60,14 @@ def backfill_changes(spark: SparkSession, folder: str, scope: Scope = BACKFILL)
 
 
 def late_order_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """What the first fetch of each day missed: orders that were later added, dropped or repriced."""
+    """What the first fetch of each day missed: orders later added, dropped or repriced."""
     return changes.late_order_changes(snapshots_of(spark, folder, "order"))
 
 
 def load_gaps(spark: SparkSession, folder: str, scope: Scope = FETCH_PERIOD) -> DataFrame:
     """The date ranges that each configured outlet still needs a backfill for."""
-    return changes.load_gaps(snapshots_of(spark, folder, "order"), read(spark, folder, OUTLETS), scope)
+    snapshots = snapshots_of(spark, folder, "order")
+    return changes.load_gaps(snapshots, read(spark, folder, OUTLETS), scope)
 
 
 def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +116,8 @@ def _profile_sql(field: Field) -> str:
 
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{table.name}' AS table_name, unnest(profiles, recursive := true)
-        FROM (SELECT [{", ".join(map(_profile_sql, table.fields))}] AS profiles FROM {table.name})"""
+        FROM (SELECT [{", ".join(map(_profile_sql, table.fields))}] AS profiles
+              FROM {table.name})"""
     for table in STORED_TABLES
 )
 
@@ -175,7 +178,8 @@ def catalog_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 CATALOG_DUPLICATES_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{table.name}' AS table_name, id, count(*) AS row_count,
                count(DISTINCT stored) AS versions,
-               {"count(DISTINCT outlet_name)" if "outlet_name" in table.columns else "NULL"} AS outlets
+               {"count(DISTINCT outlet_name)" if "outlet_name" in table.columns else "NULL"}
+               AS outlets
         FROM {table.name} AS stored WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
     for table in CATALOG_TABLES
 )

@@ -44,7 +44,7 @@ def _survivors(spark: SparkSession, drafts: Drafts, *tables: Table) -> dict[Tabl
 def _for_outlet_and_for_all(
     spark: SparkSession, folder: str, scope: Scope, outlet: str, table: Table, *columns: str
 ) -> DataFrame:
-    """The survivors of two separate deletes, told apart by ``scope``: the outlet's name or ``all``."""
+    """The survivors of two separate deletes, marked with the outlet's name or with ``all``."""
     stored = _drafts(spark, folder, ORDER_TABLES)
 
     def delete(label: str, owner: str | None) -> DataFrame:
@@ -172,7 +172,8 @@ ANTI JOIN products_combo bundle ON bundle.id = product_combo_id AND outlet_name
 
 def purge_retired_outlets(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the outlets that are no longer configured from all eight tables."""
-    drafts = deletes.purge_retired(_drafts(spark, folder, STORED_TABLES), read(spark, folder, OUTLETS))
+    stored = _drafts(spark, folder, STORED_TABLES)
+    drafts = deletes.purge_retired(stored, read(spark, folder, OUTLETS))
     return listing(_survivors(spark, drafts, *STORED_TABLES), _ID_AS_TEXT)
 
 

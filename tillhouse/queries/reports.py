@@ -50,7 +50,8 @@ WITH dated AS (
 ), calendar AS (
     SELECT outlet_name, unnest(generate_series(opened, closed, INTERVAL 1 DAY))::DATE AS order_day
     FROM (
-        SELECT outlet_name, min(order_day) AS opened, max(order_day) AS closed FROM dated GROUP BY ALL
+        SELECT outlet_name, min(order_day) AS opened, max(order_day) AS closed
+        FROM dated GROUP BY ALL
     )
 ), daily AS (
     SELECT outlet_name, order_day, count(id) AS orders, coalesce(sum(total_amount), 0) AS amount
@@ -195,7 +196,8 @@ BASKET_PAIRS_SQL = """
 WITH entries AS (
     SELECT *, count(*) OVER (PARTITION BY sku) AS support
     FROM (
-        SELECT DISTINCT sales_order_id AS basket, product_sku AS sku FROM close_order_detail_orderitem
+        SELECT DISTINCT sales_order_id AS basket, product_sku AS sku
+        FROM close_order_detail_orderitem
         WHERE sales_order_id IS NOT NULL AND qty > 0 AND product_sku <> ''
     )
 ), pairs AS (
@@ -216,7 +218,9 @@ def product_copy_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 PRODUCT_COPY_LINEAGE_SQL = """
 WITH RECURSIVE sources AS (
-    SELECT id, min(copy_product_id) FILTER (copy_product_id IN (FROM products_detail SELECT id)) AS parent
+    SELECT id, min(copy_product_id) FILTER (
+        copy_product_id IN (SELECT id FROM products_detail)
+    ) AS parent
     FROM products_detail WHERE id IS NOT NULL GROUP BY id
 ), descent(id, root_id, depth) AS (
     SELECT id, id, 0 FROM sources WHERE parent IS NULL

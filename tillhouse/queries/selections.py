@@ -37,7 +37,9 @@ SELECT DISTINCT outlet_name, id FROM ({FILTER_DATE_RANGE_SQL}) WHERE outlet_name
 """
 
 
-def distinct_ids_for_outlet(spark: SparkSession, folder: str, outlet: str | None = None) -> DataFrame:
+def distinct_ids_for_outlet(
+    spark: SparkSession, folder: str, outlet: str | None = None
+) -> DataFrame:
     """The different product and bundle ids of each outlet, or of just one."""
     lists = {
         table: listed_ids(read(spark, folder, table).where(outlet_condition(outlet)))
@@ -92,8 +94,10 @@ WHERE sales_order_id IN (SELECT id FROM headers)
 def join_combo_parent(spark: SparkSession, folder: str) -> DataFrame:
     """Bundle details joined to list rows by id alone, showing how shared ids multiply rows."""
     listed = read(spark, folder, COMBOS).selectExpr("id", "outlet_name", "sell_price AS list_price")
-    details = read(spark, folder, COMBO_DETAILS)
-    return listed.join(details.selectExpr("id", "name", "store_id", "sell_price AS detail_price"), "id")
+    details = read(spark, folder, COMBO_DETAILS).selectExpr(
+        "id", "name", "store_id", "sell_price AS detail_price"
+    )
+    return listed.join(details, "id")
 
 
 JOIN_COMBO_PARENT_SQL = """

@@ -34,7 +34,7 @@ def _line_fields(spark: SparkSession, folder: str, *names: str) -> DataFrame:
 
 
 def _changed_by(spark: SparkSession, folder: str, rule: Callable[[str], str]) -> DataFrame:
-    """The scalar fields of all documents that one rule changes, as ``raw`` text and new ``value``."""
+    """The scalar fields of all documents that one rule changes, before and after."""
     fields = records.field_rows(_detail_records(spark, folder)).where("NOT nested")
     both = fields.selectExpr("response_id", "field", "text AS raw", "text AS value")
     return records.apply_rule(both, rule, ["value"]).where("NOT raw <=> value")
@@ -59,7 +59,8 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed order in the header table's types, and whether it is ``valid``."""
     orders = _list_records(spark, folder, "entity = 'order'").select(*_POSITION, "record")
-    return conform(orders, ORDERS).selectExpr("* EXCEPT (faults, quoted)", "size(faults) = 0 AS valid")
+    typed = conform(orders, ORDERS)
+    return typed.selectExpr("* EXCEPT (faults, quoted)", "size(faults) = 0 AS valid")
 
 
 def stamp_list_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +140,8 @@ def strip_thousands(spark: SparkSession, folder: str) -> DataFrame:
     """The displayed amount and price of every landed line, as shown and as numbers."""
     names = ("famount", "fprice")
     numbers = (
-        f"{convert(cleaning.strip_thousands(name), 'decimal(18,2)')} AS {name}_value" for name in names
+        f"{convert(cleaning.strip_thousands(name), 'decimal(18,2)')} AS {name}_value"
+        for name in names
     )
     return _line_fields(spark, folder, *names).selectExpr("*", *numbers)
 
@@ -163,7 +165,8 @@ SELECT id, regexp_replace(items, 'NULL|None', 'null', 'g') AS items FROM product
 
 def unnest_json_array(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of every stored order's repaired lines, as compact JSON."""
-    repaired = rebuild.repair_line_texts(read(spark, folder, ORDER_DETAILS).select("id", "orderitems"))
+    texts = read(spark, folder, ORDER_DETAILS).select("id", "orderitems")
+    repaired = rebuild.repair_line_texts(texts)
     elements = json.parse_variant("orderitems", "array<variant>")
     exploded = repaired.selectExpr("id", f"posexplode({elements}) AS (pos, element)")
     return exploded.selectExpr("id", "pos", "to_json(element) AS element")

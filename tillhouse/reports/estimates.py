@@ -26,7 +26,7 @@ def order_value_quantiles(
 ) -> DataFrame:
     """Percentiles of the bill per outlet and for the chain.
 
-    Each is one of the group's own totals, at most ``1 / accuracy`` of its orders from the true rank.
+    Each is one of the group's own totals, within ``1 / accuracy`` of its orders of the true rank.
     """
     group = ["level", "outlet_name"]
     bills = headers.dropna(subset=["outlet_name", "total_amount"]).selectExpr(

@@ -23,7 +23,7 @@ MISSING_DOCUMENTS = Table(
 
 
 def listed_record_ids(pages: DataFrame) -> DataFrame:
-    """One row per record on a page whose id is a 64-bit integer, quoted or not, as ``record_id``."""
+    """One row per listed id that is a 64-bit integer, quoted or not, as ``record_id``."""
     ids = pages.selectExpr("* EXCEPT (body)", f"explode({listed_ids('body')}) AS id")
     numbered = ids.selectExpr("* EXCEPT (id)", f"{convert('id', 'bigint')} AS record_id")
     return numbered.where("record_id IS NOT NULL")

@@ -24,7 +24,8 @@ class Folder:
         """The entries of a subfolder; none if it is missing."""
         if not self.exists(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(name)))
+        entries = self._system.listStatus(self._at(name))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def touch(self, name: str) -> None:
         """Create an empty file unless it exists."""
