@@ -206,7 +206,8 @@ class OddChain:
             text = spell(make_body(), spaced=self.chance(0.2))
             if self.chance(0.08):
                 extended = (text + more for more in ("}", text, f",{text}", " x"))
-                text = self.one(*BAD_BODIES, text[:-1], text[:-9], *extended, text.replace('"', "'"))
+                requoted = text.replace('"', "'")
+                text = self.one(*BAD_BODIES, text[:-1], text[:-9], *extended, requoted)
             delay = timedelta(seconds=self.one(-0.5, 0, 0, 59.9, 600, 3600, 3600.5, 200_000))
             outcome = {"http_status": self.one(200, 200, 429, None), "body": text}
             landing = {"response_id": len(rows), "landed_at": request["run_at"] + delay}
