@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.keys import matching, not_matching, union_all
+from tillhouse.operators.keys import matching, not_matching, union_all, within_range
 from tillhouse.schema import Table
 
 
@@ -19,34 +19,35 @@ class Draft:
     Attributes:
         rows: All rows after the changes so far.
         partition: The table's partition column, if it has one.
-        touched: Rows or keys of what was deleted or inserted, which tell a writer what to rewrite.
+        touched: Per change, a way to find where it falls, should a writer want to know.
     """
 
     rows: DataFrame
     partition: str | None = None
-    touched: tuple[DataFrame, ...] = ()
-
-    def _changed(self, rows: DataFrame, touched: DataFrame) -> Draft:
-        return Draft(rows, self.partition, (*self.touched, touched))
+    touched: tuple[Callable[[], DataFrame], ...] = ()
 
     def delete_where(self, condition: str) -> Draft:
         """Delete the rows for which a SQL condition is true; null counts as false."""
         kept = self.rows.where(f"({condition}) IS NOT TRUE")
-        return self._changed(kept, self.rows.where(condition))
+        return self._changed(kept, lambda: self.rows.where(condition))
 
     def delete_matching(self, keys: DataFrame) -> Draft:
         """Delete the rows that equal a row of ``keys`` in all its columns."""
-        # Keys that name their partition spare the writer a search through the table.
-        touched = keys if self.partition in keys.columns else matching(self.rows, keys)
-        return self._changed(not_matching(self.rows, keys), touched)
+
+        def located() -> DataFrame:
+            if self.partition in keys.columns:
+                return keys
+            return matching(within_range(self.rows, keys, keys.columns[0]), keys)
+
+        return self._changed(not_matching(self.rows, keys), located)
 
     def keep_matching(self, keys: DataFrame) -> Draft:
         """Delete all other rows than those that equal a row of ``keys``."""
-        return self._changed(matching(self.rows, keys), not_matching(self.rows, keys))
+        return self._changed(matching(self.rows, keys), lambda: not_matching(self.rows, keys))
 
     def insert(self, rows: DataFrame) -> Draft:
         """Add rows, matching columns by name."""
-        return self._changed(union_all([self.rows, rows]), rows)
+        return self._changed(union_all([self.rows, rows]), lambda: rows)
 
     def upsert(self, rows: DataFrame, *key: str) -> Draft:
         """Add rows in place of any that have their key."""
@@ -57,8 +58,11 @@ class Draft:
         """The partitions that the changes fall in. There is one per day, so the list is short."""
         if not self.touched:
             return []
-        values = union_all(rows.select(self.partition) for rows in self.touched).distinct()
-        return [value for (value,) in values.collect()]
+        values = union_all(locate().select(self.partition) for locate in self.touched)
+        return [value for (value,) in values.distinct().collect()]
+
+    def _changed(self, rows: DataFrame, locate: Callable[[], DataFrame]) -> Draft:
+        return Draft(rows, self.partition, (*self.touched, locate))
 
 
 Drafts = Mapping[Table, Draft]

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql import literal
 from tillhouse.session import materialize_lookup
 
 
@@ -66,6 +67,24 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_anti")
 
 
+def key_ranges(keys: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """Per column, the condition that a value lies between the least and the greatest of ``keys``.
+
+    No other row can match a key. Since ids grow over time, this lets a search for one day's ids
+    skip the files of nearly all other days.
+    """
+    (bounds,) = keys.selectExpr(*(f"array(min({name}), max({name}))" for name in columns)).collect()
+    return {
+        name: f"{name} BETWEEN {literal(least)} AND {literal(greatest)}"
+        for name, (least, greatest) in zip(columns, bounds, strict=True)
+    }
+
+
+def within_range(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows that pass ``key_ranges`` for one column."""
+    return rows.where(key_ranges(keys, [column])[column])
+
+
 def flag_matching(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """All rows, with a boolean column that says whether they match one of the distinct ``keys``."""
     joined = rows.join(keys.selectExpr("*", "true AS _found"), keys.columns, "left")
@@ -78,9 +97,13 @@ def key_values(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame
     return rows.selectExpr(*kept, f"stack({len(columns)}, {pairs}) AS (key_name, key_value)")
 
 
-def clashing_keys(fresh: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+def clashing_keys(fresh: DataFrame, stored: DataFrame | None, columns: Sequence[str]) -> DataFrame:
     """The values of unique columns that a fresh row shares with another fresh or a stored row."""
     values = key_values(fresh, columns)
     counts = summarize(values, values.columns, holders="count(*)")
     repeated = counts.where("holders > 1").drop("holders")
-    return repeated.union(matching(key_values(stored, columns), counts.drop("holders")))
+    if stored is None:
+        return repeated
+    ranges = key_ranges(fresh, columns)
+    taken = union_all(key_values(stored.where(ranges[name]), [name]) for name in columns)
+    return repeated.union(matching(taken, counts.drop("holders")))

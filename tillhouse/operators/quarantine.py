@@ -83,7 +83,7 @@ class Batch:
         failing = self.rows.where(f"({condition}) IS NOT TRUE")
         return self.narrowed(self.rows.where(condition), failing, column, reason)
 
-    def require_unique(self, columns: tuple[str, ...], stored: DataFrame) -> Batch:
+    def require_unique(self, columns: tuple[str, ...], stored: DataFrame | None) -> Batch:
         """Quarantine every row that shares a key with another fresh row or with a stored one."""
         clashes = materialize_lookup(clashing_keys(self.rows, stored, columns))
         batch = self

@@ -177,7 +177,7 @@ def json_repair_notes(spark: SparkSession, folder: str) -> DataFrame:
 def order_items(spark: SparkSession, folder: str, scope: Scope = BACKFILL) -> DataFrame:
     """A new line table for some days, from the nested text of the stored order details."""
     details, headers = read(spark, folder, ORDER_DETAILS), read(spark, folder, ORDERS)
-    return _stored(rebuild.rebuild_order_lines(details, headers, scope))
+    return _stored(rebuild.rebuild_order_lines(rebuild.line_texts(details, headers, scope)))
 
 
 def combo_items(spark: SparkSession, folder: str, outlet: str | None = None) -> DataFrame:

@@ -169,12 +169,12 @@ class Warehouse:
         table.align(rows).drop(table.partition).write.mode("overwrite").parquet(folder)
         self._mark(table.name)
 
-    def apply(self, run: str, plan: Callable[[], Changes], replan: bool = False) -> None:
+    def apply(self, run: str, plan: Callable[[], Changes], resume: bool = False) -> None:
         """Plan, stage and publish a run, after finishing any that stopped midway.
 
-        If it was this very run that had stopped, finishing it is all, unless ``replan`` is set.
+        With ``resume``, a stopped run of the same name counts as this one and is not planned again.
         """
-        if run in self.finish_stopped_runs() and not replan:
+        if run in self.finish_stopped_runs() and resume:
             return
         staged = self.stage(run, plan())
         self._publish_run(staged)
@@ -185,7 +185,11 @@ class Warehouse:
         folder = f"_staging/{uuid.uuid4().hex}"
         tables = [partial(self._stage_table, folder, *item) for item in changes.drafts.items()]
         reports = [partial(self.write_run, run, *item) for item in changes.reports.items()]
-        results = concurrently(self.spark, tables + reports)[: len(tables)]
+        try:
+            results = concurrently(self.spark, tables + reports)[: len(tables)]
+        except Exception:
+            self.root.discard(folder)
+            raise
         staged = StagedRun(run, folder, {table.name: table for table in results})
         self.root.write_text(f"{folder}/plan", json.dumps(asdict(staged)))
         return staged
