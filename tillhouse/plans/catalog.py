@@ -16,7 +16,7 @@ from tillhouse.session import concurrently, materialize_lookup
 from tillhouse.sources.documents import MISSING_DOCUMENTS
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.snapshots import FAILED_SNAPSHOTS, Snapshots
-from tillhouse.storage.warehouse import Changes
+from tillhouse.storage.changes import Changes
 from tillhouse.tables import COMBOS, DETAIL_TABLES, LINKS, PRODUCT_GROUPS, PRODUCTS
 
 CATALOG_LISTS = {"product": PRODUCTS, "combo": COMBOS, "group": PRODUCT_GROUPS}

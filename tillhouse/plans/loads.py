@@ -21,9 +21,10 @@ from tillhouse.operators.quarantine import Batch
 from tillhouse.operators.records import computed_once, detail_records, stamp
 from tillhouse.operators.scope import Scope, with_order_day
 from tillhouse.schema import Table
+from tillhouse.session import materialize_lookup
 from tillhouse.sources.documents import REQUEST, newest_documents
 from tillhouse.sources.snapshots import Snapshots
-from tillhouse.tables import DETAIL_TABLES, ORDER_DETAILS, ORDERS, STAFF
+from tillhouse.tables import DETAIL_TABLES, ORDER_DETAILS, ORDERS
 
 # Identifies a listed record.
 POSITION = ["response_id", "pos"]
@@ -117,9 +118,4 @@ def load_order_days(
 
 def latest_staff_lists(snapshots: Snapshots) -> DataFrame:
     """Each outlet's latest whole snapshot of its store users."""
-    return snapshots.latest(f"entity = 'staff' AND {STAFF_WINDOW.is_window()}")
-
-
-def load_staff(snapshots: Snapshots) -> Batch:
-    """Every outlet's current store users, with one text column per key."""
-    return load_list(snapshots.records(latest_staff_lists(snapshots)), STAFF)
+    return materialize_lookup(snapshots.latest(f"entity = 'staff' AND {STAFF_WINDOW.is_window()}"))

@@ -26,7 +26,7 @@ from tillhouse.session import materialize, materialize_lookup
 from tillhouse.sources.documents import MISSING_DOCUMENTS, REQUEST
 from tillhouse.sources.landing import DETAIL_DOCS, LIST_PAGES
 from tillhouse.sources.snapshots import FAILED_SNAPSHOTS, Snapshots
-from tillhouse.storage.warehouse import Changes
+from tillhouse.storage.changes import Changes
 from tillhouse.tables import (
     COMBO_COMPONENTS,
     COMBO_DETAILS,

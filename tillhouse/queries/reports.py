@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.scope import Scope
-from tillhouse.plans.loads import load_staff
+from tillhouse.plans.loads import latest_staff_lists, load_list
 from tillhouse.queries.trial import read, read_with_outlet, snapshots_of
 from tillhouse.reports import lineage, products, sales
 from tillhouse.sources.folder import TableFolder
@@ -16,6 +16,7 @@ from tillhouse.tables import (
     ORDERS,
     PRODUCT_DETAILS,
     PRODUCTS,
+    STAFF,
 )
 
 RECENT_SALES = Scope(date(2023, 8, 29), date(2023, 9, 11))
@@ -100,7 +101,8 @@ GROUP BY ALL
 
 def staff_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, takings and discounts per staff member, named from the freshly loaded staff list."""
-    staff = load_staff(snapshots_of(spark, folder, "staff")).rows
+    snapshots = snapshots_of(spark, folder, "staff")
+    staff = load_list(snapshots.records(latest_staff_lists(snapshots)), STAFF).rows
     return sales.staff_sales(read_with_outlet(spark, folder, ORDER_DETAILS), staff)
 
 

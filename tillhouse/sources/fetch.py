@@ -9,6 +9,7 @@ repeats its own part of one wave.
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
+from time import time_ns
 
 from pyspark.sql import DataFrame
 
@@ -53,26 +54,25 @@ def fetch_run(
 
     whole = matching(snapshots.whole(one_of("entity", DETAIL_TABLES)), lists.select(*SNAPSHOT))
     listed = listed_record_ids(snapshots.pages(whole).select(*SNAPSHOT, "body")).distinct()
-    first_id = _next_response_id(zone, DETAIL_DOCS)
-    fetched = runs_between(zone.read(DETAIL_DOCS), run_at, run_at).where(USABLE)
+    fetched = _landed(zone, DETAIL_DOCS, run_at).where(USABLE)
     lacking = not_matching(listed, fetched.select(*listed.columns))
-    _land(service, zone, DETAIL_DOCS, lacking, first_id)
+    _land(service, zone, DETAIL_DOCS, lacking)
 
 
 def _fetch_lists(
     service: Service, zone: TableFolder, lists: DataFrame, run_at: datetime
 ) -> Snapshots:
-    first_id = _next_response_id(zone, LIST_PAGES)
+    started = time_ns()
     while True:
-        landed = runs_between(zone.read(LIST_PAGES), run_at, run_at)
+        landed = _landed(zone, LIST_PAGES, run_at)
         snapshots = Snapshots(landed)
         unfinished = (
             lists.join(snapshots.pulls.drop("start_date", "end_date"), SNAPSHOT, "left")
             .where("final_page IS NULL")
-            .fillna({"pull_id": first_id, "next_page": 1, "announced_pages": 1})
+            .fillna({"pull_id": 1, "next_page": 1, "announced_pages": 1})
         )
         # A page that this call has already tried and still lacks has used up its attempts.
-        tried = landed.where(f"response_id >= {first_id}")
+        tried = landed.where(f"response_id >= {started}")
         given_up = tried.selectExpr(*SNAPSHOT, "pull_id", "page_no AS next_page")
         until = f"least(greatest(announced_pages, next_page), next_page + {PAGES_PER_WAVE - 1})"
         requests = not_matching(unfinished, given_up).selectExpr(
@@ -83,22 +83,21 @@ def _fetch_lists(
         requests, wanted = materialize_measured(requests, "count(*)")
         if not wanted:
             return snapshots
-        _land(service, zone, LIST_PAGES, requests, _next_response_id(zone, LIST_PAGES))
+        _land(service, zone, LIST_PAGES, requests)
 
 
-def _next_response_id(zone: TableFolder, table: Table) -> int:
-    """An id above all that a landed table holds. The table is created if it is missing."""
-    if not zone.holds(table):
-        zone.land(table, table.empty(zone.spark))
-        return 1
-    ((greatest,),) = zone.read(table).selectExpr("coalesce(max(response_id), 0)").collect()
-    return greatest + 1
+def _land(service: Service, zone: TableFolder, table: Table, requests: DataFrame) -> None:
+    """Send one wave of requests and append the responses.
 
-
-def _land(
-    service: Service, zone: TableFolder, table: Table, requests: DataFrame, first_id: int
-) -> None:
+    Their ids count up from the current time in nanoseconds. That keeps them above those of every
+    earlier wave, even of one whose files were left half committed by a stop.
+    """
     spread = requests.repartition(service.connections, *requests.columns)
     columns = ", ".join(f"{name} {kind}" for name, kind in requests.dtypes)
-    responses = spread.mapInArrow(partial(service.answer, first_id), f"{columns}, {ANSWER_COLUMNS}")
-    zone.land(table, responses)
+    answer = partial(service.answer, time_ns())
+    zone.land(table, spread.mapInArrow(answer, f"{columns}, {ANSWER_COLUMNS}"))
+
+
+def _landed(zone: TableFolder, table: Table, run_at: datetime) -> DataFrame:
+    responses = zone.read(table) if zone.holds(table) else table.empty(zone.spark)
+    return runs_between(responses, run_at, run_at)

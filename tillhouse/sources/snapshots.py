@@ -130,7 +130,7 @@ class Snapshots:
 
     def latest(self, condition: str = "true") -> DataFrame:
         """Per outlet and entity, the latest whole snapshot that meets the condition."""
-        return lookup(first_per_key(self._whole(condition), SNAPSHOT[:2], "run_at DESC"))
+        return first_per_key(self._whole(condition), ["outlet_name", "entity"], "run_at DESC")
 
     def covered_days(self) -> DataFrame:
         """One row per whole snapshot and ``order_day`` in its window."""

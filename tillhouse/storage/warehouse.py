@@ -11,24 +11,21 @@ the tables untouched; a stop after it is finished by publishing the same staged
 One run may write to a warehouse at a time.
 """
 
-from __future__ import annotations
-
 import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql import one_of
 from tillhouse.operators.draft import Draft, Drafts
-from tillhouse.operators.quarantine import QUARANTINE, Batch, all_rejects
 from tillhouse.schema import Table
 from tillhouse.session import always_split_hot_keys, concurrently
+from tillhouse.storage.changes import Changes
 from tillhouse.storage.files import Folder
 
 log = logging.getLogger(__name__)
@@ -36,36 +33,6 @@ log = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class Changes:
-    """Everything that one run wants to write.
-
-    Attributes:
-        drafts: The new state of each changed table.
-        reports: Rows for tables partitioned by run, such as the quarantine.
-    """
-
-    drafts: Drafts
-    reports: Mapping[Table, DataFrame] = field(default_factory=dict)
-
-    @classmethod
-    def inserting(cls, batch: Batch, draft: Draft) -> Changes:
-        """Add a batch's rows to the draft of its table, and its rejects to the quarantine."""
-        reports = {QUARANTINE: all_rejects(batch)} if batch.rejected else {}
-        return cls({batch.table: draft.insert(batch.stored_rows())}, reports)
-
-    @classmethod
-    def of(cls, parts: Iterable[Changes]) -> Changes:
-        return reduce(or_, parts, cls({}))
-
-    def __or__(self, later: Changes) -> Changes:
-        """Combine two parts of a run; where both change a table, the later draft counts."""
-        reports = dict(self.reports)
-        for table, rows in later.reports.items():
-            reports[table] = reports[table].unionByName(rows) if table in reports else rows
-        return Changes({**self.drafts, **later.drafts}, reports)
-
-
 @dataclass(frozen=True)
 class StagedTable:
     """How to publish one table of a staged run.
@@ -154,10 +121,8 @@ class Warehouse:
         """Add every row to a table, matching columns by name. A missing table is created."""
         rows = table.align(rows)
         self.finish_stopped_runs()
-        if self.holds(table):
-            self._write(table, rows, "append")
-        else:
-            self.overwrite({table: self.read(table).unionByName(rows)})
+        self.adopt(table)
+        self._write(table, rows, "append")
 
     def append_by_position(self, table: Table, rows: DataFrame) -> None:
         """Add rows that have exactly the declared columns in their order, under any names."""

@@ -8,7 +8,8 @@ from tillhouse.schema import Table
 from tillhouse.session import materialize
 from tillhouse.sources.documents import REQUEST, USABLE, listed_record_ids
 from tillhouse.sources.landing import DETAIL_DOCS, LIST_PAGES, with_business_date
-from tillhouse.storage.warehouse import Changes, Warehouse
+from tillhouse.storage.changes import Changes
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.feed import Feed
 
 DETAIL_ALERTS = Table(
