@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import business_date
 from tillhouse.functions.sql import literal
-from tillhouse.operators.keys import first_per_key, union_all
+from tillhouse.operators.keys import first_per_key, matching, union_all
 from tillhouse.schema import Table
 
 # ``response_id`` rises with each attempt at a request; rows that share one are copies.
@@ -61,6 +61,11 @@ class Landing:
     def where(self, condition: str) -> Landing:
         return Landing(self.pages.where(condition), self.documents.where(condition))
 
+    def of_outlets(self, outlets: DataFrame) -> Landing:
+        """The responses of the outlets that occur in some rows."""
+        names = outlets.select("outlet_name")
+        return Landing(matching(self.pages, names), matching(self.documents, names))
+
     def between(self, first: datetime | None, last: datetime | None) -> Landing:
         """The responses of the runs from ``first`` to ``last``."""
         return Landing(*(runs_between(rows, first, last) for rows in (self.pages, self.documents)))
