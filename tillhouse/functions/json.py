@@ -81,9 +81,18 @@ def objects_in_array(text: str, key: str) -> str:
     return f"array_size(array_compact({_under(parse_mixed, text, [key], 'array<struct<>>')}))"
 
 
-def record(text: str, key: str) -> str:
-    """The object under ``key`` as a record, whose ``fields`` are null if there is none."""
-    fast = _record_of_texts(_under(parse, text, [key], "map<string, string>"))
+def record(text: str, key: str, wanted: Sequence[str] = ()) -> str:
+    """The object under ``key`` as a record, whose ``fields`` are null if there is none.
+
+    If only a few fields are ``wanted``, the others may be skipped.
+    """
+    if wanted:
+        shape = f"struct<{', '.join(f'{name}: string' for name in wanted)}>"
+        pairs = ", ".join(f"'{name}', found.{name}" for name in wanted)
+        found = _under(parse, text, [key], shape)
+        fast = _record_of_texts(let("found", found, f"IF(found IS NULL, NULL, map({pairs}))"))
+    else:
+        fast = _record_of_texts(_under(parse, text, [key], "map<string, string>"))
     exact = record_of_variants(_under(parse_variant, text, [key], "map<string, variant>"))
     return f"IF({_needs_variant(text)}, {exact}, {fast})"
 

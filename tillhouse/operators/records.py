@@ -3,7 +3,7 @@
 Rows keep all their other columns. The ``record`` column is described in ``functions.json``.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -34,9 +34,10 @@ def list_records(pages: DataFrame) -> DataFrame:
     return explode_records(pages, json.records("body", "data"), "* EXCEPT (body)")
 
 
-def detail_records(documents: DataFrame) -> DataFrame:
+def detail_records(documents: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
     """One row per body that is valid JSON with an object ``data``; its ``pos`` is 0."""
-    return explode_records(documents, f"array({json.record('body', 'data')})", "* EXCEPT (body)")
+    record = json.record("body", "data", wanted)
+    return explode_records(documents, f"array({record})", "* EXCEPT (body)")
 
 
 def listed_ids(body: str) -> str:

@@ -52,22 +52,33 @@ def invalid_fields(landing: Landing) -> DataFrame:
 
 def schema_drift(landing: Landing) -> DataFrame:
     """Each field and JSON type that occurs: how often, where, when and whether it is declared."""
-    # With an outlet's responses in one task, most of its fields are counted before they shuffle.
-    responses = without_copies(landing.responses()).hint("rebalance", "outlet_name")
     listed, detail = json.tagged_objects("body", "data"), json.tagged_object("body", "data")
-    origin = ["source", "entity", "outlet_name", "run_at"]
-    typed = (
-        responses.selectExpr(*origin, f"explode(IF(source = 'list', {listed}, array({detail})))")
-        .selectExpr(*origin, "explode(col) AS (field, tagged)")
-        .selectExpr(*origin, "field", f"{json.kind('tagged')} AS json_type")
+    origin = ["source", "entity", "outlet_name"]
+    objects = without_copies(landing.responses()).selectExpr(
+        *origin, "run_at", f"explode(IF(source = 'list', {listed}, array({detail}))) AS object"
     )
-    seen = summarize(
-        typed,
-        ["source", "entity", "field", "json_type"],
+    records = objects.selectExpr(
+        *origin,
+        "run_at",
+        "map_keys(object) AS field",
+        f"transform(map_values(object), t -> {json.kind('t')}) AS json_type",
+    )
+    # Records of one shape are counted together, and an outlet's few shapes meet in one task, so
+    # what is shuffled per field grows with the outlets and not with the records.
+    shapes = summarize(
+        records,
+        [*origin, "field", "json_type"],
         records="count(*)",
-        outlets="count(DISTINCT outlet_name)",
         first_run="min(run_at)",
         last_run="max(run_at)",
+    ).hint("rebalance", "outlet_name")
+    seen = summarize(
+        shapes.selectExpr("* EXCEPT (field, json_type)", "inline(arrays_zip(field, json_type))"),
+        ["source", "entity", "field", "json_type"],
+        records="sum(records)",
+        outlets="count(DISTINCT outlet_name)",
+        first_run="min(first_run)",
+        last_run="max(last_run)",
     )
     cases = " ".join(
         f"WHEN source = '{source}' AND entity = '{entity}' THEN {one_of('field', table.columns)}"

@@ -92,7 +92,7 @@ def _land(service: Service, zone: TableFolder, table: Table, requests: DataFrame
     Their ids count up from the current time in nanoseconds. That keeps them above those of every
     earlier wave, even of one whose files were left half committed by a stop.
     """
-    spread = requests.repartition(service.connections, *requests.columns)
+    spread = requests.repartition(service.connections)
     columns = ", ".join(f"{name} {kind}" for name, kind in requests.dtypes)
     answer = partial(service.answer, time_ns())
     zone.land(table, spread.mapInArrow(answer, f"{columns}, {ANSWER_COLUMNS}"))
