@@ -28,6 +28,7 @@ _NEEDS_VARIANT = (
 
 _PLAIN_NUMBER_FORMAT = "0." + "#" * 340
 
+# No other JSON value starts with this letter, so it can mark strings.
 STRING_TAG = "s"
 _VALUE_OPENING = r'"\s*+:\s*+"'
 

@@ -17,7 +17,7 @@ from tillhouse.operators import unnest
 from tillhouse.operators.conform import conform, nested_column
 from tillhouse.operators.discovery import discover_columns
 from tillhouse.operators.keys import distinct_keys, first_per_key, matching, summarize
-from tillhouse.operators.quarantine import Batch
+from tillhouse.operators.quarantine import Batch, all_rejects
 from tillhouse.operators.records import computed_once, detail_records, stamp
 from tillhouse.operators.scope import Scope, with_order_day
 from tillhouse.schema import Table
@@ -72,7 +72,7 @@ class Details:
 
     def missing(self) -> DataFrame:
         """The listed ids without a usable document, as rows of ``MISSING_DOCUMENTS``."""
-        answered = self.batch.rows.select(*REQUEST).union(self.batch.rejected[0].select(*REQUEST))
+        answered = self.batch.rows.select(*REQUEST).union(all_rejects(self.batch).select(*REQUEST))
         unanswered = self.requests.join(answered, REQUEST, "left_anti")
         return unanswered.selectExpr(f"{literal(self.entity)} AS entity", *REQUEST)
 

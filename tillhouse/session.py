@@ -115,7 +115,6 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
 
     If one fails, the others still end before its error is raised.
     """
-    inherit = inheritable_thread_target
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inherit(spark)(job)) for job in jobs]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime, time, timedelta
 from itertools import pairwise
@@ -28,9 +28,33 @@ class Database:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows by column name, creating the table if it is missing."""
-        writer = table.align(rows).selectExpr(*table.columns).write
-        writer = writer.options(numPartitions=self.connections, batchsize=5000)
-        writer.jdbc(self.url, table.name, "append", dict(self.properties))
+        self._insert(table.name, table.align(rows).selectExpr(*table.columns))
+
+    def replace(self, table: Table, rows: DataFrame, days: Scope | None = None) -> None:
+        """Make the database's copy of a warehouse table equal ``rows``, wholly or for some days.
+
+        The copy has the bookkeeping columns too, and days are replaced for all outlets. Tasks fill
+        a staging table in parallel; one transaction then swaps the rows, so readers see no gap.
+        """
+        rows, stale = table.align(rows), ""
+        if days:
+            rows = rows.where(days.covers_day(table.partition))
+            span = f"{{d '{days.start}'}} AND {{d '{days.end}'}}"
+            stale = f'WHERE "{table.partition}" BETWEEN {span}'
+        staging = f"staging_{uuid.uuid4().hex}"
+        columns = ", ".join(f'"{name}"' for name in table.stored_columns)
+        for name in (table.name, staging):
+            self._insert(name, table.empty(self.spark))
+        try:
+            self._insert(staging, rows)
+            self._execute(
+                f"DELETE FROM {table.name} {stale}",
+                f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}",
+                # A task that is lost just after its commit is run again and inserts its rows twice.
+                last_row_count=rows.count(),
+            )
+        finally:
+            self._execute(f"DROP TABLE {staging}")
 
     def read_days(self, table: Table, scope: Scope, moment: str = "order_date") -> DataFrame:
         """The rows in a scope, read in parallel as equal slices of time.
@@ -52,6 +76,25 @@ class Database:
         rows = self.spark.read.jdbc(self.url, table.name, predicates=slices, properties=properties)
         return rows.where(outlet_condition(scope.outlet))
 
+    def _insert(self, name: str, rows: DataFrame) -> None:
+        writer = rows.write.options(numPartitions=self.connections, batchsize=5000)
+        writer.jdbc(self.url, name, "append", dict(self.properties))
+
+    def _execute(self, *statements: str, last_row_count: int | None = None) -> None:
+        """Run statements as one transaction, undone unless the last one's row count fits."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                *_, affected = map(connection.createStatement().executeLargeUpdate, statements)
+                if last_row_count not in (None, affected):
+                    raise RuntimeError(f"expected {last_row_count} rows but found {affected}")
+                connection.commit()
+            finally:
+                connection.rollback()
+
 
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:

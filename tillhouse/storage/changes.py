@@ -34,6 +34,7 @@ class Changes:
 
     @classmethod
     def of(cls, parts: Iterable[Changes]) -> Changes:
+        """Combine any number of parts of a run."""
         return reduce(or_, parts, cls({}))
 
     def __or__(self, later: Changes) -> Changes:

@@ -85,6 +85,7 @@ class Warehouse:
         always_split_hot_keys(spark)
 
     def holds(self, table: Table) -> bool:
+        """Whether a table has been published here."""
         return self.root.exists(f"_tables/{table.name}")
 
     def read(self, table: Table) -> DataFrame:
@@ -146,7 +147,7 @@ class Warehouse:
         self.root.discard(staged.folder)
 
     def stage(self, run: str, changes: Changes) -> StagedRun:
-        """Write the reports and all new table content, without changing what readers see."""
+        """Write a run's reports, and put the new content of its tables aside."""
         folder = f"_staging/{uuid.uuid4().hex}"
         tables = [partial(self._stage_table, folder, *item) for item in changes.drafts.items()]
         reports = [partial(self.write_run, run, *item) for item in changes.reports.items()]
