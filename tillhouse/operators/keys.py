@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sql import literal
 from tillhouse.session import materialize_lookup
 
+_MORE_THAN_ANY_PARTITION_COUNT = 2**24
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
@@ -34,8 +36,9 @@ def lookup(grouped: DataFrame) -> DataFrame:
 
     Adaptive execution only splits a hot key if both sides reach the join through a shuffle of
     their own. A summary that is still partitioned by the key would pin the hot rows to one task.
+    Coalescing to more partitions than there are moves no data, but makes Spark forget that layout.
     """
-    return grouped.hint("rebalance")
+    return grouped.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
 def distinct_keys(keys: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,14 +42,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def always_split_hot_keys(spark: SparkSession) -> None:
-    """Have the session split a skewed join even when that costs a shuffle, unless told otherwise.
+@contextmanager
+def splitting_hot_keys(spark: SparkSession) -> Iterator[None]:
+    """Within the block, split a skewed join even when that costs a shuffle.
 
-    By default Spark leaves a hot key in one task if the next step uses the same key.
+    By default Spark leaves a hot key in one task if the next step uses the same key. A session that
+    has chosen for itself keeps its choice.
     """
     setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "true")
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
 
 
 def is_local(spark: SparkSession) -> bool:

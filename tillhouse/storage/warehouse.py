@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.sql import one_of
 from tillhouse.operators.draft import Draft, Drafts
 from tillhouse.schema import Table
-from tillhouse.session import always_split_hot_keys, concurrently
+from tillhouse.session import concurrently, splitting_hot_keys
 from tillhouse.storage.changes import Changes
 from tillhouse.storage.files import Folder
 
@@ -81,8 +81,6 @@ class Warehouse:
         if entries and "_warehouse" not in entries:
             raise ValueError(f"{root} holds other files; a warehouse needs a folder of its own")
         self.root.touch("_warehouse")
-        # A draft often deletes several times by one key, such as the order or the outlet.
-        always_split_hot_keys(spark)
 
     def holds(self, table: Table) -> bool:
         """Whether a table has been published here."""
@@ -142,7 +140,9 @@ class Warehouse:
         """
         if run in self.finish_stopped_runs() and resume:
             return
-        staged = self.stage(run, plan())
+        # A draft often deletes several times by one key, such as the order or the outlet.
+        with splitting_hot_keys(self.spark):
+            staged = self.stage(run, plan())
         self._publish_run(staged)
         self.root.discard(staged.folder)
 
