@@ -272,10 +272,11 @@ class OddChain:
             | {"payment_amount2": self.money()}
             for key in orders
         ]
+        links = [*map(str, orders), *(f"0{key}" for key in orders[:4]), "", ""]
         lines = [
             {
                 "id": str(key),
-                "sales_order_id": self.maybe(self.one("", "0", *[""] * 9) + str(self.one(*orders))),
+                "sales_order_id": self.maybe(self.one(*links)),
                 "product_id": self.maybe(self.one(*map(str, range(1, 13)), "01", "")),
                 "product_combo_id": self.one(*[None] * 5, "1", "2", "3", ""),
                 "product_sku": self.maybe(self.one("a", "A", "b", "é", "😀", "～", "")),

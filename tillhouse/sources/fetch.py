@@ -99,5 +99,7 @@ def _land(service: Service, zone: TableFolder, table: Table, requests: DataFrame
 
 
 def _landed(zone: TableFolder, table: Table, run_at: datetime) -> DataFrame:
-    responses = zone.read(table) if zone.holds(table) else table.empty(zone.spark)
-    return runs_between(responses, run_at, run_at)
+    """What a run has landed in a table so far. The table is created if it is missing."""
+    if not zone.holds(table):
+        zone.land(table, table.empty(zone.spark))
+    return runs_between(zone.read(table), run_at, run_at)
