@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.odd_chain import OddChain
 from tests.support import write_tables
+from tillhouse.queries import available
 from tillhouse.session import build_session
 
 
@@ -46,3 +48,32 @@ def odd_folder(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+def _query_case(item):
+    """The query name and data fixture of a test in ``test_queries.py``, else ``None``."""
+    params = item.callspec.params if hasattr(item, "callspec") else {}
+    return (params["name"], params["data"]) if params.keys() == {"name", "data"} else None
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: _query_case(item) is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def outcomes(request, spark):
+    """The future result and plan of each selected query case.
+
+    Jobs on small data mostly wait, so these run in the background and are looked at last.
+    """
+
+    def run(query, folder):
+        result = query(spark.newSession(), folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    queries, pool = available(), ThreadPoolExecutor(max_workers=3)
+    yield {
+        (name, data): pool.submit(run, queries[name], request.getfixturevalue(data))
+        for name, data in filter(None, map(_query_case, request.session.items))
+    }
+    pool.shutdown(cancel_futures=True)

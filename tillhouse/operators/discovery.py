@@ -15,10 +15,8 @@ from tillhouse.operators.records import computed_once, stamp
 from tillhouse.schema import Table
 from tillhouse.session import materialize
 
-MAX_COLUMNS = 10_000
 
-
-def discover_columns(records: DataFrame, table: Table) -> DataFrame:
+def discover_columns(records: DataFrame, table: Table, max_columns: int = 10_000) -> DataFrame:
     """Stamped rows of an open-ended table, with a cleaned text column for every key in use.
 
     Arrays and objects become compact JSON with sorted keys.
@@ -32,9 +30,9 @@ def discover_columns(records: DataFrame, table: Table) -> DataFrame:
     rows = materialize(stamp(records).selectExpr(*table.stored_columns, texts))
 
     used = rows.selectExpr("explode(map_keys(texts)) AS key").distinct()
-    keys = [key for (key,) in used.orderBy("key").take(MAX_COLUMNS + 1)]
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"the records of {table.name} use more than {MAX_COLUMNS} keys")
+    keys = [key for (key,) in used.orderBy("key").take(max_columns + 1)]
+    if len(keys) > max_columns:
+        raise ValueError(f"the records of {table.name} use more than {max_columns} keys")
     columns = (
         f"texts[{literal(key)}] AS `{_column_name(key, table)}`"
         for key in keys
