@@ -1,7 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
 Nothing else in the library depends on this package. ``queries`` applies each operator to a folder
-of tables, and ``stages`` holds the steps of the corpus pipeline.
+of tables, and ``corpus_pipeline.py`` at the top of the repository chains five of them.
 """
 
 import sys

@@ -64,7 +64,7 @@ def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows.T, text_of
 
 
-def _has_letter(text: Column) -> Column:
+def has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
@@ -93,7 +93,7 @@ def train_language_model(
         rows.join(sizes, "lang")
         # Roughly the row's place among those of its language, were they shuffled.
         .withColumn("place", uniform(F.lit(seed), "text") * F.col("count"))
-        .where((F.col("place") < 2 * max_documents) & _has_letter(F.col("text")))
+        .where((F.col("place") < 2 * max_documents) & has_letter(F.col("text")))
         .select("place", "lang", excerpt.alias("excerpt"))
         .distinct()
         .orderBy("place", "lang", "excerpt")
@@ -127,7 +127,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     text = F.col("text")
-    found = F.when(_has_letter(text), likeliest(text)).otherwise(unknown) if model else unknown
+    found = F.when(has_letter(text), likeliest(text)).otherwise(unknown) if model else unknown
     predicted = docs.select(whole_row(), found.alias("found"))
     return unwrap(
         predicted.selectExpr("row", "found.lang AS lang_pred", "found.score"), "lang_pred", "score"

@@ -7,16 +7,30 @@ Constants named ``*_SQL`` state the same results in DuckDB's dialect, as indepen
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.chat import format_conversations
 from tillhouse.llm.columns import word_count
 from tillhouse.llm.copies import mark_copies, normalized
+from tillhouse.llm.forest import LshForest
 from tillhouse.llm.language import identify_languages, train_language_model
 from tillhouse.llm.mixing import mix_sources, repeating_weights
 from tillhouse.llm.packing import pack_batches
+from tillhouse.llm.ppm import PpmModel, WordModel, score_texts
+from tillhouse.llm.pseudonyms import pseudonymize
 from tillhouse.llm.search import quantize, top_inner_products
+from tillhouse.llm.similarity import similarity_join
 from tillhouse.llm.substrings import remove_repeated_substrings
 from tillhouse.llm.tokens import token_count
 from tillhouse.session import materialize_as_table
 
+# Spark hides settings with "secret" in their name from its logs.
+PSEUDONYM_KEY_SETTING = "spark.tillhouse.pseudonym.secret"
+# Anyone can undo pseudonyms made with this key. It only serves to try the query out.
+TRIAL_KEY = "trial"
+
+SOURCE_WEIGHTS = (5, 2, 1)
+BUDGET_RATIO = 1.5
+MAX_EPOCHS = 2
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -72,6 +86,40 @@ def training_batches(spark: SparkSession, folder: str) -> DataFrame:
     return pack_batches(read_table(spark, folder), token_count(spark))
 
 
+def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with pseudonyms for its personal data, keyed by ``PSEUDONYM_KEY_SETTING``."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY).encode()
+    replaced = pseudonymize(read_table(spark, folder).select("doc_id", "text"), key)
+    return replaced.withColumn("n_replaced", F.size("pseudonyms"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, by models that have not seen a held-out fifth of them."""
+    docs, held_out = read_table(spark, folder), in_fold(1, 5)
+    training = docs.where(~held_out)
+    baseline = WordModel.train(training)
+    return score_texts(docs, PpmModel.train(training), baseline).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(baseline.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_symbol",
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class and links, where a link shares 80% of its five-word shingles."""
+    return similarity_join(read_table(spark, folder), LshForest(threshold=0.8, shingle_words=5))
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as ChatML, with the cheapest edits that make its roles legal."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group of equal texts and the member with the largest id, which stays."""
     marked = mark_copies(read_table(spark, folder).select("doc_id", "text"))
@@ -95,6 +143,6 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes of every document, at most twice over."""
     docs = read_table(spark, folder)
     sized = materialize_as_table(docs.select("doc_id", "source", word_count().alias("size")))
-    return mix_sources(sized, F.col("size"), repeating_weights(sized, (5, 2, 1)), 1.5, 2).select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "copies"
-    )
+    weights = repeating_weights(sized, SOURCE_WEIGHTS)
+    mixed = mix_sources(sized, F.col("size"), weights, BUDGET_RATIO, MAX_EPOCHS)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
