@@ -19,7 +19,7 @@ from tillhouse.llm.forest import TILE, LshForest, with_siblings
 from tillhouse.llm.minhash import DIGITS
 from tillhouse.llm.scratch import settle
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.keys import join_texts, lookup, matching, summarize
+from tillhouse.operators.keys import lookup, matching, summarize
 
 _ADDRESS = ["doc", "digest"]
 
@@ -40,7 +40,7 @@ def similarity_join(docs: DataFrame, forest: LshForest) -> DataFrame:
 def drop_similar(docs: DataFrame, forest: LshForest) -> DataFrame:
     """Exactly one row of each class of ``similarity_join``, with the least id and all its columns."""
     leaders = _classify(docs, forest)[1].where("leader.digest = digest").select("leader.*")
-    kept = join_texts(docs.select(whole_row(), *_address()), leaders, _ADDRESS)
+    kept = _at_addresses(docs.select(whole_row(), *_address()), leaders)
     return unwrap(kept.dropDuplicates(_ADDRESS))
 
 
@@ -52,6 +52,11 @@ def _address() -> list[Column]:
     ]
 
 
+def _at_addresses(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join by hash, so that the texts are streamed and never sorted."""
+    return rows.join(wanted.hint("shuffle_hash"), _ADDRESS)
+
+
 def _classify(docs: DataFrame, forest: LshForest) -> tuple[DataFrame, DataFrame]:
     """The sketch of each row, and the class of each different text."""
     addressed = docs.select(F.col("doc_id").cast("long"), *_address(), "text")
@@ -114,7 +119,7 @@ def _links(
 ) -> DataFrame:
     wanted = matching(texts, candidates.select("leaf")).select(*_ADDRESS, "leaf", "copies")
     sets = (
-        join_texts(addressed, wanted, _ADDRESS)
+        _at_addresses(addressed, wanted)
         .dropDuplicates(_ADDRESS)
         .select("leaf", "copies", "text")
         .mapInArrow(forest.shingle_sets, "leaf long, copies long, members array<long>")
