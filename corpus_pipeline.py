@@ -1,7 +1,7 @@
 """From raw documents to training batches, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of ``documents``. From the command line::
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
+the last return the columns of ``documents``. From the command line::
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """

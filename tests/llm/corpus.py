@@ -31,7 +31,9 @@ CLASHING = (
 
 
 def prose(rng: random.Random, words: int, lang: str = "aa") -> str:
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words)
+    )
 
 
 def lower(text: str | None) -> str:

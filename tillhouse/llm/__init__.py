@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need only numpy, pandas and pyarrow.
+# Tasks carry this package's code with them, so executors need only its dependencies.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

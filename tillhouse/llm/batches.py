@@ -23,7 +23,9 @@ def text_cuts(texts: pa.Array, budget: int = SLICE_BYTES) -> list[tuple[int, int
     return cuts(pc.binary_length(texts).fill_null(0).to_numpy() + 1, budget)
 
 
-def slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with about ``budget`` bytes in their ``text`` column."""
     for batch in batches:
         for start, end in text_cuts(batch["text"], budget):
@@ -31,7 +33,7 @@ def slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) -> Iter
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and the offset of each text and of the end. Null is empty."""
+    """The bytes of all texts in a row, with the offset of each and of the end. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]

@@ -91,7 +91,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 
 
 def occurrences(data: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
-    """For each position, the total weight of all positions where the same ``length`` bytes start."""
+    """Per position, the total weight of all positions where the same ``length`` bytes start."""
     order = sort_suffixes(data, length)
     ends = np.flatnonzero(common_prefixes(data, order, length) < length)
     totals = np.diff(np.cumsum(weights[order])[ends], prepend=0)

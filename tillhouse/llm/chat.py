@@ -52,14 +52,15 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as legal ChatML conversations.
 
-    Each conversation gives one row, ``part`` 0, with its ``text``, the ``roles`` of its messages, the
-    ``assistant_spans`` to train on, and the number and ``cost`` of its edits. One of over
+    Each conversation gives one row, ``part`` 0, with its ``text``, the ``roles`` of its messages,
+    the ``assistant_spans`` to train on, and the number and ``cost`` of its edits. One of over
     ``part_turns`` turns gives several parts, whose texts are to be joined in order.
 
     Turns go by number, null last; those with equal numbers go by role and then by a hash of their
-    text. Repeated rows count once. Roles are read in any case and under their ``ALIASES``, and a null
-    or unknown role is relabelled. A null text is empty, and ChatML markers inside a text lose their
-    bars. Null is a conversation id like any other. Other columns are ignored, and no rows give none.
+    text. Repeated rows count once. Roles are read in any case and under their ``ALIASES``, and a
+    null or unknown role is relabelled. A null text is empty, and ChatML markers inside a text lose
+    their bars. Null is a conversation id like any other. Other columns are ignored, and no rows
+    give none.
     """
     costs = costs or Costs()
     rows = _tidy(turns).withColumn("stretch", F.expr(f"turn DIV {part_turns}"))
@@ -151,11 +152,12 @@ def _route(costs: Costs, conversations: Iterator[list[Row]]) -> Iterator[Row]:
 
 
 def _repair(costs: Costs, parts: Iterator[list[Row]]) -> Iterator[Row]:
-    """Repair each part from its entry state to its exit, or without one to the conversation's end."""
+    """Repair each part from its entry state to its exit, or else to the conversation's end."""
     moves, closing = turn_moves(costs), closing_moves(costs)
     for rows in parts:
         part = rows[0]
-        _, given, texts = zip(*dict.fromkeys(map(itemgetter("turn", "role", "text"), rows)), strict=True)
+        different = dict.fromkeys(map(itemgetter("turn", "role", "text"), rows))
+        _, given, texts = zip(*different, strict=True)
         steps = [moves[role] for role in given] + ([] if part["exit"] else [closing])
         path = cheapest_paths(part["entry"], steps)[part["exit"] or FINAL]
         yield part | render(part["entry"], texts, path) | {

@@ -35,7 +35,7 @@ def whole_row() -> Column:
 
 
 def unwrap(rows: DataFrame, *results: str) -> DataFrame:
-    """The fields of ``whole_row`` and then the result columns, which replace fields of their name."""
+    """The fields of ``whole_row`` and then the result columns, which replace their namesakes."""
     fields = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
     return rows.select(*(F.col("row")[name].alias(name) for name in fields), *results)
 

@@ -5,8 +5,8 @@ range of hash keys. An overfull bucket is split in two, and the directory double
 bucket already uses all its bits (Fagin et al., 1979). Copies share a key and cannot be split apart,
 so a bucket that is swollen by copies gets overflow *pages* instead, with its rows dealt by id.
 
-Each page has an owner task. It chains the different texts that share a key by comparing their bytes,
-and writes the page to the shared folder. A hash never decides that two texts are equal.
+Each page has an owner task. It chains the different texts that share a key by comparing their
+bytes, and writes the page to the shared folder. A hash never decides that two texts are equal.
 """
 
 import json
@@ -83,7 +83,8 @@ class HashIndex:
         slots = _plan_directory(keyed, bucket_bytes)
         global_depth = len(slots).bit_length() - 1
         listed = F.from_json(F.lit(json.dumps(slots)), f"array<struct<{_SLOT}>>")
-        spark.range(1, numPartitions=1).select(F.inline(listed)).write.parquet(f"{folder}/directory")
+        planned = spark.range(1, numPartitions=1).select(F.inline(listed))
+        planned.write.parquet(f"{folder}/directory")
         directory = spark.read.schema(_SLOT).parquet(f"{folder}/directory")
 
         page = F.expr("first_page + pmod(hash(row.doc_id), pages)")
@@ -127,15 +128,15 @@ class HashIndex:
 def mark_copies(docs: DataFrame) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to rows with ``doc_id`` and ``text``.
 
-    Texts are equal if their bytes are after lower-casing A-Z, and null equals empty. Exactly one row
-    of each group is kept, even if rows are repeated: one with the largest id, null being least. All
-    rows and columns stay, but for columns of those three names. No rows give no rows.
+    Texts are equal if their bytes are after lower-casing A-Z, and null equals empty. Exactly one
+    row of each group is kept, even if rows are repeated: one with the largest id, null being least.
+    All rows and columns stay, but for columns of those three names. No rows give no rows.
     """
     return HashIndex.build(docs).groups()
 
 
 def _plan_directory(keyed: DataFrame, bucket_bytes: int) -> list[dict[str, int]]:
-    """The slots of the directory, from a histogram of key prefixes of at most ``MAX_DEPTH`` bits."""
+    """The directory's slots, from a histogram of key prefixes of at most ``MAX_DEPTH`` bits."""
     size = f"coalesce(octet_length(row.text), 0) + {_RECORD_BYTES}L"
     keys = summarize(keyed, ["key"], once=f"max({size})", with_copies=f"sum({size})")
     keys, total = materialize_measured(keys, "sum(once)", keep=materialize_as_table)

@@ -1,9 +1,9 @@
 """A MinHash LSH forest: its shape, and the work that a task does on its share of it.
 
 Each tree is a prefix trie of MinHash labels (Bawa et al., 2005), and the texts under one node are
-candidates for each other. The matched prefixes start at full length and are shortened, one tree at a
-time, until a pair at the threshold is found with the target recall. The trees whose nodes would swell
-the most in the corpus at hand are shortened last, and so the least.
+candidates for each other. The matched prefixes start at full length and are shortened, one tree at
+a time, until a pair at the threshold is found with the target recall. The trees whose nodes would
+swell the most in the corpus at hand are shortened last, and so the least.
 """
 
 import math
@@ -62,7 +62,7 @@ class LshForest:
         return math.prod(1 - self.threshold**depth for depth in depths) <= (1 - self.recall) / 2
 
     def _least_agreement(self) -> int:
-        """The digits in which a pair at the threshold all but surely agrees: a binomial quantile."""
+        """A binomial quantile: in so many digits a pair at the threshold almost surely agrees."""
         chances = np.ones(1)
         for _ in range(self.trees * DIGITS):
             chances = np.convolve(chances, [1 - self.threshold, self.threshold])
@@ -87,8 +87,8 @@ class LshForest:
             yield batch.drop_columns("text").append_column("members", lists)
 
     def screen(self, depths: Sequence[int], tiles: Batches) -> Batches:
-        """By labels alone: each tile's texts that have a pair to verify there, numbered by ``slot``,
-        with the slots of their later ``partners`` as a bitmap."""
+        """By labels alone: each tile's texts that have a pair to verify there, numbered by
+        ``slot``, with the slots of their later ``partners`` as a bitmap."""
         shifts, least_agreement = 8 * (DIGITS - np.array(depths)), self._least_agreement()
         for batch, offsets in whole_groups(tiles, TILE):
             labels = flat_lists(batch["labels"])[0].reshape(-1, self.trees)
@@ -127,7 +127,9 @@ class LshForest:
                 roots[start:end] = roots[components]
             yield pa.record_batch({"leaf": leaves, "links": links, "root": roots}).filter(links > 0)
 
-    def _linked(self, members: np.ndarray, offsets: np.ndarray, partners: list[bytes]) -> np.ndarray:
+    def _linked(
+        self, members: np.ndarray, offsets: np.ndarray, partners: list[bytes]
+    ) -> np.ndarray:
         bitmap = np.frombuffer(b"".join(partners), np.uint8).reshape(len(partners), -1)
         pairs = np.unpackbits(bitmap, axis=1, count=len(partners)).view(bool)
         shared = minhash.overlaps(members[offsets[0] : offsets[-1]], offsets)

@@ -127,7 +127,7 @@ def _both_ways(steps: np.ndarray) -> np.ndarray:
 
 
 def _logistic(values: np.ndarray, scale: int) -> None:
-    """In place, ``scale * sigmoid(scale * x)``. With scale 2 this is ``tanh(x) + 1``, but faster."""
+    """In place, ``scale * sigmoid(scale * x)``. Scale 2 gives a fast ``tanh(x) + 1``."""
     values *= -scale
     np.exp(values, out=values)
     values += 1
@@ -152,7 +152,9 @@ def fit(
         gradients = network.loss_and_gradient(windows[:, drawn], labels[drawn])[1].weights
         excess = max(1.0, sum(float((gradient**2).sum()) for gradient in gradients) ** 0.5)
         rate = learning_rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for weight, gradient, (mean, square) in zip(network.weights, gradients, moments, strict=True):
+        for weight, gradient, (mean, square) in zip(
+            network.weights, gradients, moments, strict=True
+        ):
             mean += 0.1 * (gradient / excess - mean)
             square += 0.01 * ((gradient / excess) ** 2 - square)
             weight -= rate * mean / (np.sqrt(square) + 1e-8)

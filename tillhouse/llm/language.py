@@ -38,7 +38,7 @@ class LanguageModel:
             yield text_of[some], windows[:, some] != PAD, self.network.label(windows[:, some])
 
     def byte_probabilities(self, text: str) -> np.ndarray:
-        """The probabilities of each UTF-8 byte of one text, which show where its language changes."""
+        """The probabilities of each byte of one text, which show where its language changes."""
         parts = [p.transpose(2, 0, 1)[real.T] for _, real, p in self._labelled(pa.array([text]))]
         return np.vstack([np.empty((0, len(self.languages))), *parts])
 
@@ -112,7 +112,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of each whole ``text``, and its probability ``score``.
+    """Add ``lang_pred``, each whole ``text``'s likeliest language, and its probability ``score``.
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts without a model. A tie
     goes to the language that sorts first. Every row and column stays, but for columns of those two

@@ -34,7 +34,9 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def labels(hashes: np.ndarray, offsets: np.ndarray, trees: int, seed: int) -> np.ndarray:
     """The label of each text in each tree. A digit is a byte of the least value of the text's
     shingles under one permutation, so two texts share it at least as often as their similarity."""
-    multipliers = np.random.default_rng(seed).integers(1 << 32, size=trees * DIGITS, dtype=np.uint32)
+    multipliers = np.random.default_rng(seed).integers(
+        1 << 32, size=trees * DIGITS, dtype=np.uint32
+    )
     values = (hashes >> 32).astype(np.uint32) | 1
     permuted = np.empty_like(values)
     least = np.empty((len(multipliers), len(offsets) - 1), np.uint32)
@@ -48,8 +50,8 @@ def plausible_pairs(
 ) -> np.ndarray:
     """A boolean matrix of the pairs i < j that are worth verifying here.
 
-    They share none of their ``earlier`` prefixes, or another tree has them, and they agree in enough
-    digits. If ``left`` is less than all texts, only pairs across that boundary count.
+    They share none of their ``earlier`` prefixes, or another tree has them, and they agree in
+    enough digits. If ``left`` is less than all texts, only pairs across that boundary count.
     """
     size, digits = len(labels), labels.view(np.uint8)
     right = left % size

@@ -1,9 +1,9 @@
 """Mix sources to target weights by Sainte-Laguë apportionment, in DataFrame operations only.
 
 The token budget is cut into equal blocks. The blocks go to the sources by highest quotients, and
-each source's go to its shards in the same way, so every shard knows a whole number of blocks without
-asking any other. A shard lays its documents out in a seeded order, as a ring, and takes that many
-blocks from a seeded one on. Going round more than once repeats documents evenly.
+each source's go to its shards in the same way, so every shard knows a whole number of blocks
+without asking any other. A shard lays its documents out in a seeded order, as a ring, and takes
+that many blocks from a seeded one on. Going round more than once repeats documents evenly.
 
 Only the table of sources, one short row each, is ever sorted in one place.
 """
@@ -38,16 +38,18 @@ def mix_sources(
     shard_docs: int = 4096,
     seed: int = 0,
 ) -> DataFrame:
-    """Decide how much the mix takes of each row, which has ``doc_id``, ``source`` and ``size`` tokens.
+    """Decide how much the mix takes of rows with a ``doc_id``, a ``source`` and ``size`` tokens.
 
     The sources share ``budget_ratio`` times all tokens by their ``weight`` in ``weights``. A target
-    stops at ``max_epochs`` times its source, and the excess is shared again. These columns are added
-    and replace any of the same name: ``size``, ``source_size``, the source's ``target``, the tokens
-    ``taken`` with repeats counted, and ``copies``, which is ``taken`` rounded to whole documents.
-
-    Null is a source like any other. A source without a positive weight gives nothing, nor does a row
-    of size 0 or null. Repeated rows are separate documents. The same rows and seed give the same mix
-    in any partitioning. A shard has about ``shard_docs`` rows, however large its source is.
+    stops at ``max_epochs`` times its source, and the excess is shared again. These columns are
+    added and replace any of the same name: ``size``, ``source_size``, the source's ``target``, the
+    tokens ``taken`` with repeats counted, and ``copies``, which is ``taken`` rounded to whole
+    documents.
+
+    Null is a source like any other. A source without a positive weight gives nothing, nor does a
+    row of size 0 or null. Repeated rows are separate documents. The same rows and seed give the
+    same mix in any partitioning. A shard has about ``shard_docs`` rows, however large its source
+    is.
     """
     # As a struct, a null source matches itself in joins.
     origin = F.struct("source").alias("origin")
@@ -62,7 +64,9 @@ def mix_sources(
     shards, total = materialize_measured(shards, "sum(shard_size)")
     weighed = weights.groupBy(origin).agg(F.max("weight").cast("double").alias("weight"))
     sources = summarize(shards, ["origin"], source_size="sum(shard_size)")
-    sources = capped_targets(sources.join(weighed, "origin", "left"), budget_ratio * total, max_epochs)
+    sources = capped_targets(
+        sources.join(weighed, "origin", "left"), budget_ratio * total, max_epochs
+    )
     sources, count = materialize_measured(sources, "count(*)")
     block = max(1, min(block_tokens, total // (MIN_BLOCKS_PER_SOURCE * max(1, count))))
 
@@ -141,7 +145,7 @@ def _take_blocks(rows: DataFrame, block: int, seed: int) -> DataFrame:
     first = F.pmod(F.xxhash64("origin", "shard", F.lit(seed)), blocks)
 
     def passed(steps: Column) -> Column:
-        """The row's tokens in the first ``steps`` blocks, going round the ring as often as needed."""
+        """The row's tokens in the first ``steps`` blocks, going round and round the ring."""
         laps = F.call_function("div", steps, blocks)
         inside = steps % blocks * block - (F.col("end") - F.col("size"))
         return laps * F.col("size") + F.greatest(F.lit(0), F.least("size", inside))

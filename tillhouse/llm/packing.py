@@ -1,8 +1,8 @@
 """Form padded training batches with the length buckets that waste the least.
 
-Documents are cut into sequences of at most the model's length. Dynamic programming over the histogram
-of all sequence lengths picks the bucket boundaries with the least padding, and the sequences of each
-bucket fill batches of a fixed token budget in a seeded order.
+Documents are cut into sequences of at most the model's length. Dynamic programming over the
+histogram of all sequence lengths picks the bucket boundaries with the least padding, and the
+sequences of each bucket fill batches of a fixed token budget in a seeded order.
 """
 
 import math
@@ -16,7 +16,7 @@ from tillhouse.session import materialize_as_table, materialize_lookup
 
 
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
-    """At most ``buckets`` padded lengths, with the least padding for a histogram by rising length."""
+    """At most ``buckets`` padded lengths that waste the least, for a histogram by rising length."""
     before = np.concatenate([[0], np.cumsum(counts)])
     buckets = min(buckets, len(lengths))
     # padded[b, j] is the fewest tokens in which b buckets hold the j shortest lengths.
@@ -47,8 +47,8 @@ def pack_batches(
 
     Each result row is a sequence: the ``n_tokens`` of ``doc_id`` from ``first_token`` on, in a
     ``bucket`` that pads to ``padded_length``, at a ``slot`` of batch ``batch_id``. Buckets, slots
-    and batches count from 0 without gaps. A batch has at most ``batch_tokens`` with its padding, and
-    only the last of a bucket has room for another sequence.
+    and batches count from 0 without gaps. A batch has at most ``batch_tokens`` with its padding,
+    and only the last of a bucket has room for another sequence.
 
     A row with no tokens, or null, gives no sequence. Repeated rows and null ids are packed like any
     others, and other columns are ignored. The same rows and seed give the same batches in any
@@ -88,7 +88,7 @@ def pack_batches(
 
 
 def _number(sequences: DataFrame, slices: Column, seed: int) -> DataFrame:
-    """Add each sequence's ``number`` in its bucket: its place in its slice, after earlier slices."""
+    """Add each sequence's ``number`` in its bucket: its place in its slice, after earlier ones."""
     identity = ["doc_id", "tokens", "first_token"]
     drawn = sequences.withColumn("draw", F.xxhash64(*identity, F.lit(seed)))
     sliced = drawn.withColumn("slice", F.pmod("draw", slices))

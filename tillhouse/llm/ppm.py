@@ -1,14 +1,15 @@
 """Score texts by prediction by partial matching (PPM) over their UTF-8 bytes.
 
-A trie holds, for every context of up to ``order`` bytes in the training texts, how often each symbol
-followed it. A symbol is coded in the longest context that has seen it, after an *escape* from each
-longer one. An escape weighs as much as the number of different symbols on offer (method C), and the
-symbols that a longer context offered in vain are *excluded* from the shorter ones. See Moffat (1990),
-"Implementing the PPM Data Compression Scheme".
+A trie holds, for every context of up to ``order`` bytes in the training texts, how often each
+symbol followed it. A symbol is coded in the longest context that has seen it, after an *escape*
+from each longer one. An escape weighs as much as the number of different symbols on offer (method
+C), and the symbols that a longer context offered in vain are *excluded* from the shorter ones. See
+Moffat (1990), "Implementing the PPM Data Compression Scheme".
 
 The trie is two tables, so it can outgrow any machine. A *gram* is a context and then its symbol,
-packed in an integer: dropping its last byte gives the context, and dropping its first the next shorter
-gram. The byte 0xFF, which UTF-8 never uses, fills the context before a text and ends each text.
+packed in an integer: dropping its last byte gives the context, and dropping its first the next
+shorter gram. The byte 0xFF, which UTF-8 never uses, fills the context before a text and ends each
+text.
 """
 
 from dataclasses import dataclass
@@ -60,7 +61,7 @@ class PpmModel:
 
     @classmethod
     def train(cls, docs: DataFrame, order: int = 4) -> "PpmModel":
-        """Count every byte of every ``text``; null is empty. Without rows, all symbols are alike."""
+        """Count every byte of every ``text``; null is empty. With no rows, symbols are alike."""
         if not 1 <= order <= 6:
             raise ValueError("the order must be from 1 to 6")
         grams = count_keys(docs, partial(byte_grams, order), "long")

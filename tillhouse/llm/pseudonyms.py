@@ -1,10 +1,10 @@
 """Replace personal numbers, dates and mailboxes by pseudonyms of the same format.
 
 A value is first found by its shape and then validated: by its check digits, its ranges or the
-calendar. A keyed permutation of all valid values of that format gives its pseudonym. Equal values so
-get equal pseudonyms in every document, different values never share one, and no table of them is kept
-or shuffled. A pseudonym has the length and punctuation of its value, and whoever holds the key can
-restore it. That makes this pseudonymisation, not anonymisation.
+calendar. A keyed permutation of all valid values of that format gives its pseudonym. Equal values
+so get equal pseudonyms in every document, different values never share one, and no table of them is
+kept or shuffled. A pseudonym has the length and punctuation of its value, and whoever holds the key
+can restore it. That makes this pseudonymisation, not anonymisation.
 """
 
 import re
@@ -163,9 +163,9 @@ def replace_values(cipher: Feistel, text: str) -> tuple[str, list[tuple[str, int
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace every valid value of the ``FORMATS`` in each whole ``text``.
 
-    The added column ``pseudonyms`` lists the ``kind`` of each and its characters, ``first`` to before
-    ``stop``. Values that fail validation stay. A null or empty text stays as it is, with an empty
-    list. All rows and other columns stay, so repeated rows give repeated results.
+    The added column ``pseudonyms`` lists the ``kind`` of each and its characters, ``first`` to
+    before ``stop``. Values that fail validation stay. A null or empty text stays as it is, with an
+    empty list. All rows and other columns stay, so repeated rows give repeated results.
     """
     return _permute_texts(docs, Feistel(key))
 
@@ -184,9 +184,13 @@ def _permute_texts(docs: DataFrame, cipher: Feistel) -> DataFrame:
         """Null for the texts that cannot hold a value, so that those do not travel back."""
         suspect = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
         pairs = zip(texts, suspect, strict=True)
-        return pa.array([replace_values(cipher, t.as_py()) if s else None for t, s in pairs], _RESULT)
+        return pa.array(
+            [replace_values(cipher, t.as_py()) if s else None for t, s in pairs], _RESULT
+        )
 
     permuted = docs.select(whole_row(), permute("text").alias("new")).selectExpr(
-        "row", "coalesce(new.text, row.text) AS text", "coalesce(new.pseudonyms, array()) AS pseudonyms"
+        "row",
+        "coalesce(new.text, row.text) AS text",
+        "coalesce(new.pseudonyms, array()) AS pseudonyms",
     )
     return unwrap(permuted, "text", "pseudonyms")

@@ -49,9 +49,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
@@ -121,7 +121,7 @@ def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, its group of equal texts and the member with the largest id, which stays."""
+    """Every document's group of equal texts, and the member with the largest id, which stays."""
     marked = mark_copies(read_table(spark, folder).select("doc_id", "text"))
     digest = F.sha2(normalized(), 256).alias("text_sha256")
     return marked.select("doc_id", "keep_id", "group_size", "kept", digest)

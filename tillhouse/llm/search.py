@@ -30,7 +30,7 @@ _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", p
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id`` and ``vector``, in which each component x of ``embedding`` is ``floor(scale * x)``.
+    """``vec_id`` and ``vector``, where each component x of ``embedding`` is ``floor(scale * x)``.
 
     Rows take no part if their id or vector is null, if a component is null or not finite, or if the
     vector is so long that a product with it may not fit 64 bits.
@@ -52,10 +52,11 @@ def top_inner_products(
 ) -> DataFrame:
     """The ``k`` best candidates of each query, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both inputs are as ``quantize`` returns them. A candidate with the query's own id is passed over,
-    and ties go to the smaller id. Shorter vectors count as padded with zeros. Repeated candidate
-    rows each take a rank; of queries that share an id, the greatest vector is searched once. Without
-    queries or candidates the result is empty. The block sizes bound the memory of a task.
+    Both inputs are as ``quantize`` returns them. A candidate with the query's own id is passed
+    over, and ties go to the smaller id. Shorter vectors count as padded with zeros. Repeated
+    candidate rows each take a rank; of queries that share an id, the greatest vector is searched
+    once. Without queries or candidates the result is empty. The block sizes bound the memory of a
+    task.
     """
     queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     candidates = candidates.select("vec_id", "vector")

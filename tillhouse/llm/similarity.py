@@ -1,12 +1,12 @@
 """Join texts by the Jaccard similarity of their word shingles, through an LSH forest.
 
-The tries of the forest are one sorted run across all tasks. Candidates from them are verified on their
-shingle sets, so no link is false, and there is no limit to the partners of a text.
+The tries of the forest are one sorted run across all tasks. Candidates from them are verified on
+their shingle sets, so no link is false, and there is no limit to the partners of a text.
 
 Pairs never become rows. Exact copies enter the forest as one *leaf*, and a crowded node is cut into
-blocks that are compared in *tiles* of two. A pair belongs to the first tree that matches it, and a tile
-returns one row per text: its number of links there, and one text that it is connected with. Shingle
-sets only travel to the tiles in which the labels have left a pair to verify.
+blocks that are compared in *tiles* of two. A pair belongs to the first tree that matches it, and a
+tile returns one row per text: its number of links there, and one text that it is connected with.
+Shingle sets only travel to the tiles in which the labels have left a pair to verify.
 """
 
 from functools import partial
@@ -25,12 +25,12 @@ _ADDRESS = ["doc", "digest"]
 
 
 def similarity_join(docs: DataFrame, forest: LshForest) -> DataFrame:
-    """Per row, its ``doc_id``, its class and ``n_links``: how many other rows have a similar ``text``.
+    """Per row, its ``doc_id``, its class and ``n_links``: the other rows with a similar ``text``.
 
     A class holds the rows that links connect; ``class_id`` is its least id and ``class_size`` its
     number of rows. Texts too short for a shingle are only like those with the same words, so null,
-    empty and blank texts form one class. Repeated rows are linked copies, ids may be null or shared,
-    and other columns are ignored. No rows give no rows.
+    empty and blank texts form one class. Repeated rows are linked copies, ids may be null or
+    shared, and other columns are ignored. No rows give no rows.
     """
     sketches, classes = _classify(docs, forest)
     rows = sketches.select("doc_id", "digest").join(lookup(classes), "digest")
@@ -38,7 +38,7 @@ def similarity_join(docs: DataFrame, forest: LshForest) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame, forest: LshForest) -> DataFrame:
-    """Exactly one row of each class of ``similarity_join``, with the least id and all its columns."""
+    """One row of each class of ``similarity_join``: that with the least id, in all its columns."""
     leaders = _classify(docs, forest)[1].where("leader.digest = digest").select("leader.*")
     kept = _at_addresses(docs.select(whole_row(), *_address()), leaders)
     return unwrap(kept.dropDuplicates(_ADDRESS))
@@ -82,7 +82,9 @@ def _tries(texts: DataFrame, forest: LshForest) -> tuple[DataFrame, list[int]]:
         texts.selectExpr("leaf", "shingles", "posexplode(labels) AS (tree, label)")
         .repartitionByRange("tree", "label", "leaf")
         .sortWithinPartitions("tree", "label")
-        .mapInArrow(partial(with_siblings, shortest), "leaf long, shingles long, tree int, label long")
+        .mapInArrow(
+            partial(with_siblings, shortest), "leaf long, shingles long, tree int, label long"
+        )
     )
     longer = _prefix(min(shortest + 1, DIGITS)).alias("child")
     children = leaves.groupBy("tree", _prefix(shortest), longer).count()

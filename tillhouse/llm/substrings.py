@@ -1,7 +1,7 @@
 """Remove every passage of a minimum length that occurs more than once in a corpus.
 
-A *window* is a string of that length. No machine can index the whole corpus, so windows are dealt to
-small suffix arrays in a way that brings equal ones together:
+A *window* is a string of that length. No machine can index the whole corpus, so windows are dealt
+to small suffix arrays in a way that brings equal ones together:
 
 1. A window's *anchor* is the least hash of its shorter substrings, which depends on nothing but the
    window. Neighbouring windows mostly share their anchor and travel together as one *piece*.
@@ -51,7 +51,7 @@ _SPANS = "anchor long, digest long, first int, stop int"
 def remove_repeated_substrings(
     docs: DataFrame, min_bytes: int = 200, max_kinds: int | None = None
 ) -> DataFrame:
-    """Cut from each ``text`` all UTF-8 bytes in a string of ``min_bytes`` that also starts elsewhere.
+    """Cut from each ``text`` every string of ``min_bytes`` UTF-8 bytes that also starts elsewhere.
 
     Each input row gives ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets
     ``first`` to before ``stop``, and the bytes that are ``kept``. Those are binary, since a cut may
@@ -181,7 +181,9 @@ def find_pieces(
 
 def _cut_pieces(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        yield pa.concat_batches(_pieces_of(part, min_bytes) for part in slices([batch], _SCAN_BYTES))
+        yield pa.concat_batches(
+            _pieces_of(part, min_bytes) for part in slices([batch], _SCAN_BYTES)
+        )
 
 
 def _pieces_of(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
@@ -213,7 +215,9 @@ def _block_spans(kinds: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     data, offsets = flat_bytes(kinds["text"])
     windows = np.diff(offsets) - min_bytes + 1
     weights = np.zeros(len(data), np.int8)
-    weights[ranges(offsets[:-1], windows)] = np.repeat(kinds["copies"].to_numpy().clip(0, 2), windows)
+    weights[ranges(offsets[:-1], windows)] = np.repeat(
+        kinds["copies"].to_numpy().clip(0, 2), windows
+    )
     repeated = (weights > 0) & (occurrences(data, weights, min_bytes) > 1)
     first, stop = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
     rows = np.searchsorted(offsets, first, side="right") - 1

@@ -1,8 +1,8 @@
 """Count the words or byte grams of a corpus, and add up a value for each of a text's own.
 
-A table of counts grows with its corpus, so it is never broadcast whole. Its *head*, a bounded number
-of the most frequent keys, is looked up where the texts lie. All other keys meet the table in a join,
-which thereby has few rows and no hot key. The split never changes a result.
+A table of counts grows with its corpus, so it is never broadcast whole. Its *head*, a bounded
+number of the most frequent keys, is looked up where the texts lie. All other keys meet the table in
+a join, which thereby has few rows and no hot key. The split never changes a result.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -63,7 +63,8 @@ class Tally:
             held += keys
             if held <= limit:
                 least = candidate
-        return self.price(short.where(grade >= least).select("key")).select("key", "value").toArrow()
+        frequent = short.where(grade >= least).select("key")
+        return self.price(frequent).select("key", "value").toArrow()
 
 
 def add_tallies(
@@ -73,10 +74,10 @@ def add_tallies(
     of them are ``<name>_known``, and the ``<name>_total`` of their values. Texts are read once."""
     context = docs.sparkSession.sparkContext
     heads = {n: (t.keys_of, context.broadcast(t.head(head_keys))) for n, t in tallies.items()}
-    schema = "doc_id long" + "".join(
-        f", {name}_keys long, {name}_total double, {name}_rare array<{dict(t.counts.dtypes)['key']}>"
-        for name, t in tallies.items()
-    )
+    schema = "doc_id long"
+    for name, tally in tallies.items():
+        key_type = dict(tally.counts.dtypes)["key"]
+        schema += f", {name}_keys long, {name}_total double, {name}_rare array<{key_type}>"
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     started = texts.mapInArrow(partial(_look_up, heads), schema)
     rows = started = settle(started.withColumn("row", F.monotonically_increasing_id()))

@@ -1,8 +1,8 @@
 """The cheapest way to make a run of chat turns legal, and its rendering.
 
-A state of the automaton is the role of the last message. Each turn moves it in one of three ways, in
-its own role or *relabelled*: it follows legally, it follows after *inserted* empty messages, or it is
-*merged* into the message before it. No turn's text is ever dropped or reordered.
+A state of the automaton is the role of the last message. Each turn moves it in one of three ways,
+in its own role or *relabelled*: it follows legally, it follows after *inserted* empty messages, or
+it is *merged* into the message before it. No turn's text is ever dropped or reordered.
 """
 
 import re
@@ -32,7 +32,7 @@ _MARKER = re.compile(r"<\|(im_start|im_end)\|>")
 
 @dataclass(frozen=True)
 class Costs:
-    """What each edit costs. By default a repeated speaker is merged and an unanswered one is not."""
+    """What each edit costs. By default, a speaker's second turn in a row is merged."""
 
     merge: int = 2
     relabel: int = 3
