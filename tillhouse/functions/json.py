@@ -9,6 +9,7 @@ of its value: the content of a string, the plain digits of a number, or the JSON
 object. ``quoted`` lists the keys whose value is a string that merely looks like such JSON.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from tillhouse.functions.sql import let, literal, matches
@@ -26,26 +27,35 @@ _NEEDS_VARIANT = (
     r"|-?+(?![1-9][0-9]{0,6}+\.[0-9]{0,7}[1-9]\b)[0-9]++[.eE])"
 )
 
-_PLAIN_NUMBER_FORMAT = "0." + "#" * 340
+# A word that no text can know. It seals the wrappers below and marks numbers put in quotes.
+_SEAL = f"seal{secrets.token_hex(8)}"
+
+# Skips strings and short plain numbers, up to a number that a variant would hold as a double.
+_LOSSY_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|[-0-9.]{1,38}+(?![-0-9.eE]))*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+)(?=\s*+[,\]}])"
+)
+_NUMBER_PARTS = r"^(-?)([0-9]+)\.?([0-9]*)(?:[eE]([-+]?0*[0-9]{1,4}))?$"
 
 # No other JSON value starts with this letter, so it can mark strings.
 STRING_TAG = "s"
 _VALUE_OPENING = r'"\s*+:\s*+"'
 
 
-def _wrapped(text: str) -> str:
-    """Both parsers ignore whatever follows the first value; inside this wrapper it is an error."""
-    return f"""concat('{{"json":[', {text}, '],"closed":true}}')"""
-
-
 def parse(text: str, shape: str) -> str:
-    """A JSON text as the Spark type ``shape``; null if it is invalid or has another shape."""
-    schema = f"json array<{shape}>, closed boolean, corrupt string"
+    """A JSON text as the Spark type ``shape``; null if it is invalid or has another shape.
+
+    Both parsers ignore whatever follows the first value, so the text is parsed inside a wrapper. A
+    text that adds to the wrapper changes its size, and one that closes it cuts off the seal.
+    """
+    wrapped = f"""concat('{{"{_SEAL}":{{"json":[', {text}, '],"{_SEAL}":[]}}}}')"""
+    schema = f"{_SEAL} map<string, array<{shape}>>, corrupt string"
     return let(
         "parsed",
-        f"from_json({_wrapped(text)}, '{schema}', {_STRICT})",
-        """IF(parsed.closed AND parsed.corrupt IS NULL AND size(parsed.json) = 1,
-              parsed.json[0], NULL)""",
+        f"from_json({wrapped}, '{schema}', {_STRICT})",
+        f"""IF(parsed.corrupt IS NULL AND map_keys(parsed.{_SEAL}) = array('json', '{_SEAL}')
+                   AND size(parsed.{_SEAL}.json) = 1,
+               parsed.{_SEAL}.json[0], NULL)""",
     )
 
 
@@ -53,13 +63,35 @@ def parse_variant(text: str, shape: str = "variant") -> str:
     """A JSON text as ``shape``; null if it is invalid. Parts of another type are cast or nulled."""
     return let(
         "parsed",
-        f"try_parse_json({_wrapped(text)})",
-        f"""IF(try_variant_get(parsed, '$.closed', 'boolean')
-                   AND try_variant_get(parsed, '$.json[1]') IS NULL,
-               try_variant_get(parsed, '$.json[0]', '{shape}'), NULL)""",
+        f"""try_parse_json(concat('[', {text}, ',"{_SEAL}"]'))""",
+        f"""IF(try_variant_get(parsed, '$[1]', 'string') = '{_SEAL}',
+               try_variant_get(parsed, '$[0]', '{shape}'), NULL)""",
     )
 
 
+def parse_exact(text: str, shape: str = "variant") -> str:
+    """Like ``parse_variant``, for ``record_of_variants`` and ``written``, which then lose no digit.
+
+    Numbers with an exponent or with over 38 digits are parsed as marked strings.
+    """
+    marked = literal(f'$1"{_SEAL}$2"')
+    return parse_variant(f"regexp_replace({text}, {literal(_LOSSY_NUMBER)}, {marked})", shape)
+
+
+def written(value: str) -> str:
+    """A variant from ``parse_exact`` as compact JSON with sorted keys."""
+    return _unmarked(f"to_json({value})")
+
+
+def _unmarked(text: str) -> str:
+    """A text with each marked number, in quotes or alone, in plain digits."""
+    number = let("number", """substring_index(part, '"', 1)""", _plain_digits("number"))
+    rest = """regexp_replace(part, '^[^"]*"?', '')"""
+    split = f"""split(marked, '"?{_SEAL}')"""
+    parts = f"transform({split}, (part, i) -> IF(i = 0, part, {number} || {rest}))"
+    return let("marked", text, f"IF(contains(marked, '{_SEAL}'), array_join({parts}, ''), marked)")
+
+
 def parse_mixed(text: str, shape: str) -> str:
     """Like ``parse``, but a part of another type does not spoil the others."""
     return f"coalesce({parse(text, shape)}, {parse_variant(text, shape)})"
@@ -94,7 +126,7 @@ def record(text: str, key: str, wanted: Sequence[str] = ()) -> str:
         fast = _record_of_texts(let("found", found, f"IF(found IS NULL, NULL, map({pairs}))"))
     else:
         fast = _record_of_texts(_under(parse, text, [key], "map<string, string>"))
-    exact = record_of_variants(_under(parse_variant, text, [key], "map<string, variant>"))
+    exact = record_of_variants(_under(parse_exact, text, [key], "map<string, variant>"))
     return f"IF({_needs_variant(text)}, {exact}, {fast})"
 
 
@@ -104,7 +136,7 @@ def records(text: str, *path: str) -> str:
     Elements that are not objects keep their place with null ``fields``.
     """
     texts = _under(parse, text, path, "array<map<string, string>>")
-    variants = _under(parse_variant, text, path, "array<map<string, variant>>")
+    variants = _under(parse_exact, text, path, "array<map<string, variant>>")
     fast = f"transform({texts}, item -> {_record_of_texts('item')})"
     exact = f"transform({variants}, item -> {record_of_variants('item')})"
     return f"coalesce(IF({_needs_variant(text)}, NULL, {fast}), {exact})"
@@ -119,19 +151,27 @@ def _record_of_texts(texts: str) -> str:
 
 
 def record_of_variants(variants: str) -> str:
-    """A ``map<string, variant>`` as a record."""
+    """A ``map<string, variant>`` from ``parse_exact`` as a record."""
     return let(
         "variants",
         variants,
         f"""named_struct(
-            'fields', transform_values(variants, (k, v) -> {_variant_text("v")}),
+            'fields', transform_values(variants, (k, v) -> {_unmarked("CAST(v AS string)")}),
             'quoted', map_keys(map_filter(variants, (k, v) -> {_opens_bracket(string("v"))})))""",
     )
 
 
-def _variant_text(value: str) -> str:
-    written_out = f"format_number(CAST({value} AS double), '{_PLAIN_NUMBER_FORMAT}')"
-    return f"IF(schema_of_variant({value}) = 'DOUBLE', {written_out}, CAST({value} AS string))"
+def _plain_digits(number: str) -> str:
+    """A JSON number without exponent or needless zeros. Beyond 1e9999 it stays as it was sent."""
+    sign, whole, fraction, exponent = (
+        f"regexp_extract({number}, {literal(_NUMBER_PARTS)}, {part})" for part in range(1, 5)
+    )
+    padded = f"concat(repeat('0', -shift), {whole}, {fraction}, repeat('0', shift))"
+    pointed = f"overlay({padded}, '.', length({whole}) + greatest(shift, 0) + 1, 0)"
+    trimmed = f"regexp_replace(trim(TRAILING '0' FROM {pointed}), '^0+(?=[0-9])|[.]$', '')"
+    signed = let("digits", trimmed, f"IF(digits = '0', digits, {sign} || digits)")
+    plain = let("shift", f"coalesce(try_cast({exponent} AS int), 0)", signed)
+    return f"IF({whole} = '', {number}, {plain})"
 
 
 def _opens_bracket(text: str) -> str:
@@ -199,4 +239,4 @@ def members(value: str) -> str:
 
 def canonical(text: str) -> str:
     """Valid JSON text in compact form with sorted keys."""
-    return f"to_json(try_parse_json({text}))"
+    return written(parse_exact(text))

@@ -33,10 +33,17 @@ def _line_fields(spark: SparkSession, folder: str, *names: str) -> DataFrame:
     return records.scalar_columns(records.explode_records(documents, lines, "response_id"), names)
 
 
-def _changed_by(spark: SparkSession, folder: str, rule: Callable[[str], str]) -> DataFrame:
-    """The scalar fields of all documents that one rule changes, before and after."""
-    fields = records.field_rows(_detail_records(spark, folder)).where("NOT nested")
-    both = fields.selectExpr("response_id", "field", "text AS raw", "text AS value")
+def _changed_by(
+    spark: SparkSession, folder: str, rule: Callable[[str], str], with_nested: bool = False
+) -> DataFrame:
+    """The fields of all documents that one rule changes, before and after.
+
+    A rule that applies inside arrays and objects too sees them as compact JSON with sorted keys.
+    """
+    fields = records.field_rows(_detail_records(spark, folder))
+    raw = f"IF(nested, {json.canonical('text') if with_nested else 'NULL'}, text)"
+    both = fields.selectExpr("response_id", "field", records.computed_once(raw=raw))
+    both = both.selectExpr("*", "raw AS value")
     return records.apply_rule(both, rule, ["value"]).where("NOT raw <=> value")
 
 
@@ -95,23 +102,23 @@ FROM detail_docs
 
 
 def clean_currency(spark: SparkSession, folder: str) -> DataFrame:
-    """The values that lose dots or the currency prefix under the legacy currency rule."""
-    return _changed_by(spark, folder, cleaning.legacy_currency)
+    """The values, nested or not, that lose dots or a prefix under the legacy currency rule."""
+    return _changed_by(spark, folder, cleaning.legacy_currency, with_nested=True)
 
 
 def clean_nested_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """The values whose quotes the legacy rule for nested text swaps."""
+    """The strings whose quotes the legacy rule swaps. It would only destroy real nested JSON."""
     return _changed_by(spark, folder, cleaning.legacy_nested_quotes)
 
 
 def clean_zero_cents(spark: SparkSession, folder: str) -> DataFrame:
     """The values that lose a ``.00`` under the legacy rule, rates and times of day included."""
-    return _changed_by(spark, folder, cleaning.legacy_zero_cents)
+    return _changed_by(spark, folder, cleaning.legacy_zero_cents, with_nested=True)
 
 
 def clean_zero_datetime(spark: SparkSession, folder: str) -> DataFrame:
-    """The values in which an unknown time gets its stand-in."""
-    return _changed_by(spark, folder, cleaning.legacy_zero_datetime)
+    """The values, nested or not, in which an unknown time gets its stand-in."""
+    return _changed_by(spark, folder, cleaning.legacy_zero_datetime, with_nested=True)
 
 
 def clean_null_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,9 +174,9 @@ def unnest_json_array(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of every stored order's repaired lines, as compact JSON."""
     texts = read(spark, folder, ORDER_DETAILS).select("id", "orderitems")
     repaired = rebuild.repair_line_texts(texts)
-    elements = json.parse_variant("orderitems", "array<variant>")
+    elements = json.parse_exact("orderitems", "array<variant>")
     exploded = repaired.selectExpr("id", f"posexplode({elements}) AS (pos, element)")
-    return exploded.selectExpr("id", "pos", "to_json(element) AS element")
+    return exploded.selectExpr("id", "pos", f"{json.written('element')} AS element")
 
 
 def unnest_json_two_levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,4 +184,4 @@ def unnest_json_two_levels(spark: SparkSession, folder: str) -> DataFrame:
     bundles = read(spark, folder, COMBO_DETAILS)
     parsed = bundles.selectExpr("id", records.computed_once(parsed_items=rebuild.PARSED_ITEMS))
     exploded = parsed.selectExpr("id", f"explode({grouped_members('parsed_items')}) AS element")
-    return exploded.selectExpr("id", "to_json(element) AS element")
+    return exploded.selectExpr("id", f"{json.written('element')} AS element")
