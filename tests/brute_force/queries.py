@@ -7,7 +7,7 @@ from datetime import date, datetime, time, timedelta
 from tests.brute_force import values as v
 from tests.brute_force.chain import COMPONENTS, DETAILS, HEADERS, LINES, records_of
 from tillhouse.schema import Table
-from tillhouse.tables import DETAIL_TABLES, LIST_TABLES, ORDER_LINES, ORDERS
+from tillhouse.tables import DETAIL_TABLES, LIST_TABLES, ORDER_LINES, ORDERS, STORED_TABLES
 
 NIGHT = date(2023, 9, 12)
 BACKFILL = (date(2023, 9, 9), date(2023, 9, 11))
@@ -614,9 +614,9 @@ def stamp_detail_rows(chain):
     return _stamped(chain.usable)
 
 
-def _changed_by(chain, rule):
+def _changed_by(chain, rule, with_nested=False):
     for row in _fields(chain.usable):
-        if row["raw"] is not None and not v.is_nested(row["raw"]):
+        if row["raw"] is not None and (with_nested or not v.is_nested(row["raw"])):
             raw = v.as_text(row["raw"])
             if rule(raw) != raw:
                 yield row | {"raw": raw, "value": rule(raw)}
@@ -624,7 +624,7 @@ def _changed_by(chain, rule):
 
 def clean_currency(chain):
     return _changed_by(
-        chain, lambda t: re.sub("IDR ", "", re.sub(r"\.", "", t)) if "IDR" in t else t
+        chain, lambda t: re.sub("IDR ", "", re.sub(r"\.", "", t)) if "IDR" in t else t, True
     )
 
 
@@ -633,11 +633,13 @@ def clean_nested_quotes(chain):
 
 
 def clean_zero_cents(chain):
-    return _changed_by(chain, lambda t: t if "{" in t else re.sub(r"\.00", "", t))
+    return _changed_by(chain, lambda t: t if "{" in t else re.sub(r"\.00", "", t), True)
 
 
 def clean_zero_datetime(chain):
-    return _changed_by(chain, lambda t: re.sub("0000-00-00 00:00:00", "1999-01-01 12:00:00", t))
+    return _changed_by(
+        chain, lambda t: re.sub("0000-00-00 00:00:00", "1999-01-01 12:00:00", t), True
+    )
 
 
 def clean_null_tokens(chain):
@@ -686,3 +688,62 @@ def unnest_json_two_levels(chain):
     for row in chain.table("products_combo_detail"):
         for group in v.members(v.stored_items(row["items"])):
             yield from ({"id": row["id"], "element": v.dump(part)} for part in v.members(group))
+
+
+def credit_receivables(chain):
+    outlets = {v.number(row["id"]): row["outlet_name"] for row in chain.table(HEADERS)}
+    payment = Table("payment", "payment_date date, amount decimal(18,2)")
+    for order in chain.table(DETAILS):
+        if str(order["is_credit"]).lower() not in ("1", "true"):
+            continue
+        if (order["order_date"] or NIGHT) > NIGHT:
+            continue
+        listed = v.parse(order["creditpayments"])
+        typed = (v.conform(element, payment)[0] for _, element in v.objects(listed))
+        paid = [p["amount"] for p in typed if None not in p.values() and p["payment_date"] <= NIGHT]
+        balance = None if order["total_amount"] is None else order["total_amount"] - sum(paid)
+        due = order["payment_due_date"] if (balance or 0) > 0 else None
+        yield order | {
+            "outlet_name": outlets.get(order["id"]),
+            "readable": isinstance(listed, list),
+            "instalments": len(paid),
+            "paid": sum(paid),
+            "balance": balance,
+            "days_overdue": due and max(0, (NIGHT - due).days),
+        }
+
+
+def _published_column(table, column, values, width=None, is_key=False):
+    filled = [value for value in values if value is not None and not isinstance(value, bool)]
+    moments = [datetime.fromisoformat(str(value)) for value in filled if isinstance(value, date)]
+    numbers = [] if moments else [len(x) if isinstance(x, str) else x for x in filled]
+    return {
+        "table_name": table,
+        "column_name": column,
+        "width": width,
+        "is_key": is_key,
+        "row_count": len(values),
+        "null_count": values.count(None),
+        "total": v.total(numbers),
+        "latest": max(moments, default=None),
+    }
+
+
+def publish_to_database(chain):
+    for table in STORED_TABLES:
+        keys = {HEADERS: ("id", "order_no"), DETAILS: ("id",), LINES: ("id",)}.get(table.name, ())
+        sized = [field for field in table.fields if field.width]
+        rows = [
+            row
+            for row in chain.table(table.name)
+            if all(len((row[f.name] or "").encode("utf-16-be")) <= 2 * f.width for f in sized)
+        ]
+        uses = Counter((key, str(row[key]).rstrip(" ")) for row in rows for key in keys)
+        rows = [row for row in rows if all(uses[k, str(row[k]).rstrip(" ")] == 1 for k in keys)]
+        for f in table.fields:
+            values = [row[f.name] for row in rows]
+            yield _published_column(table.name, f.name, values, f.width, f.name in keys)
+    groups = [row for snapshot in chain.latest("group").values() for row in snapshot.rows]
+    groups = [row["texts"] | v.pick(row, "outlet_name", "timestamp") for row in groups]
+    for key in {"outlet_name", "timestamp"}.union(*groups):
+        yield _published_column("products_group", key, [row.get(key) for row in groups])

@@ -1,6 +1,7 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -60,20 +61,43 @@ def pytest_collection_modifyitems(items):
     items.sort(key=lambda item: _query_case(item) is not None)
 
 
+def _plan_of(rows):
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
 @pytest.fixture(scope="session", autouse=True)
 def outcomes(request, spark):
-    """The future result and plan of each selected query case.
+    """The future result of each selected query case, with the plans of all that it computes.
 
     Jobs on small data mostly wait, so these run in the background and are looked at last.
     """
-
-    def run(query, folder):
-        result = query(spark.newSession(), folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
-
-    queries, pool = available(), ThreadPoolExecutor(max_workers=3)
-    yield {
-        (name, data): pool.submit(run, queries[name], request.getfixturevalue(data))
-        for name, data in filter(None, map(_query_case, request.session.items))
-    }
-    pool.shutdown(cancel_futures=True)
+    plans = {}
+
+    def noting_the_plan(action):
+        def noted(rows, *args, **kwargs):
+            if rows.sparkSession in plans:
+                plans[rows.sparkSession].append(_plan_of(rows))
+            return action(rows, *args, **kwargs)
+
+        return noted
+
+    def run(query, folder, with_plans):
+        session, found = spark.newSession(), []
+        if with_plans:
+            plans[session] = found
+        result = query(session, folder)
+        return SimpleNamespace(
+            rows=result.toArrow().to_pylist(), types=result.dtypes, plans=[*found, _plan_of(result)]
+        )
+
+    queries, pool, frame = available(), ThreadPoolExecutor(max_workers=3), type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(noting_the_plan(frame.write.fget)))
+        patch.setattr(frame, "checkpoint", noting_the_plan(frame.checkpoint))
+        yield {
+            (name, data): pool.submit(
+                run, queries[name], request.getfixturevalue(data), data == "sample_folder"
+            )
+            for name, data in dict.fromkeys(filter(None, map(_query_case, request.session.items)))
+        }
+        pool.shutdown(cancel_futures=True)

@@ -68,6 +68,13 @@ BAD_BODIES = [None, "", " ", "<html>", "null", "[]", "5", '{"error": 1}', '{"dat
 SHARED_EMAILS = [" A@x.test", "a@x.test ", "-", "", None]
 SHARED_PHONES = ["000-111", "(000) 111", "12345", None]
 
+_PAID = '{"payment_date": "2023-09-12 23:00:00", "amount": "IDR 1,50"}'
+CREDIT_PAYMENTS = [
+    *(None, "[]", _PAID, f"[{_PAID}, None]", f"[{_PAID}, {_PAID}, 5, null]"),
+    '[{"payment_date": "2023-09-13", "amount": 1}, {"payment_date": "2023-09-01", "amount": -2.5}]',
+    '[{"payment_date": "2023-02-30", "amount": 1}, {"payment_date": "2023-09-01", "amount": "x"}]',
+]
+
 LINE_NOTES = [
     *('"ok"', '""', "None", "NULL", "5", '"5"', "true", '["x"]', '"level: pedas"', '"Nonesuch"'),
     *('pedas""', 'panas""', 'jangan pedas"', 'pedas" sekali"', 'nasi"', 'it"s', "False"),
@@ -286,6 +293,11 @@ class OddChain:
             }
             for key in range(1, 260)
         ]
+        for number, detail in enumerate(details):
+            detail["is_credit"] = ("1", "True", "TRUE", "0", None)[number % 5]
+            detail["creditpayments"] = CREDIT_PAYMENTS[number % len(CREDIT_PAYMENTS)]
+            detail["payment_due_date"] = (None, date(2023, 9, 1), date(2023, 9, 30))[number % 3]
+            detail["tax_amount"] = Decimal(number - 20) / 100
         return {
             "close_order": headers,
             "close_order_detail": details,

@@ -93,6 +93,14 @@ def arrow_table(table, rows):
     return pa.Table.from_pylist(list(rows), schema)
 
 
+def destroy(files):
+    """Fill files with made-up garbage, so that a job fails if it opens any of them."""
+    files = list(files)
+    assert files
+    for path in files:
+        path.write_bytes(b"?" * path.stat().st_size)
+
+
 def write_tables(folder, rows_by_name):
     """Write every input table to a folder. Missing tables are empty and missing columns null."""
     Path(folder).mkdir(parents=True, exist_ok=True)

@@ -10,7 +10,9 @@ from tillhouse.operators.scope import with_order_day
 from tillhouse.session import materialize
 
 WEEK = 7
-LOOKBACK_WEEKS = 12
+# An outlet counts as open once this share of its weighted orders is in. So a stray date from years
+# ago, which weighs next to nothing, does not turn all days since into days without orders.
+OPENING_SHARE = 1e-4
 
 
 def forecast_orders(
@@ -18,40 +20,42 @@ def forecast_orders(
 ) -> DataFrame:
     """Forecast the week from ``first_day`` for every outlet with orders before it.
 
-    A forecast is the outlet's recent level times a weekday factor. The factor starts as that of the
-    chain, and moves to the outlet's own once it has had about ``prior_orders`` on that weekday.
+    A forecast is the outlet's level times a weekday factor. All earlier days count, with a weight
+    that halves every ``half_life_days``. The factor starts as that of the chain, and moves to the
+    outlet's own once it has had about ``prior_orders`` on that weekday.
     ``actual`` and ``baseline`` (the count a week earlier) are given for comparison; nothing from
     ``first_day`` on enters the forecast.
     """
     start = literal(first_day)
     outlet_day = ["outlet_name", "order_day"]
     dated = with_order_day(headers).dropna(subset=outlet_day)
-    daily = materialize(summarize(dated, outlet_day, orders="count(*)"))
-
-    # Days without orders count as zeros, from an outlet's first order in the recent weeks on.
-    horizon = f"date_sub({start}, {LOOKBACK_WEEKS * WEEK})"
-    since = f"coalesce(min(order_day) FILTER (WHERE order_day >= {horizon}), {horizon})"
-    opened = summarize(daily.where(f"order_day < {start}"), ["outlet_name"], since=since)
-    calendar = opened.selectExpr(
-        "outlet_name", f"explode(sequence(since, date_add({start}, {WEEK - 1}))) AS order_day"
-    )
+    decay = f"{0.5 ** (1 / half_life_days)}D"
     age = f"date_diff({start}, order_day)"
-    days = calendar.join(daily, outlet_day, "left").selectExpr(
+    days = summarize(dated.where(f"{age} > -{WEEK}"), outlet_day, orders="count(*)").selectExpr(
         "outlet_name",
+        "orders",
         f"{age} AS age",
         f"pmod(-{age}, {WEEK}) AS ahead",
-        "coalesce(orders, 0) AS orders",
-        f"IF({age} > 0, power(0.5, {age} / {half_life_days}), 0) AS weight",
+        f"IF({age} > 0, orders * power({decay}, {age}), 0) AS weighted",
+    )
+    so_far = "sum(weighted) OVER (PARTITION BY outlet_name ORDER BY age DESC)"
+    is_open = f"{so_far} >= {OPENING_SHARE} * sum(weighted) OVER (PARTITION BY outlet_name)"
+    past = days.where("age > 0").selectExpr("*", f"{is_open} AS is_open")
+    week = summarize(past.where("is_open"), ["outlet_name"], open_days="max(age)").selectExpr(
+        "*", f"explode(sequence(0, {WEEK - 1})) AS ahead"
     )
-    weekdays = summarize(
+    counts = summarize(
         days,
         ["outlet_name", "ahead"],
-        seen="sum(weight * orders)",
-        exposure="sum(weight)",
+        seen="sum(weighted)",
         actual="sum(IF(age <= 0, orders, 0))",
         baseline=f"sum(IF(age BETWEEN 1 AND {WEEK}, orders, 0))",
     )
-    weekdays = materialize(weekdays)
+    # The weights of a weekday's open days, with or without orders, form a geometric series.
+    weeks, weekly = f"(open_days + ahead) DIV {WEEK}", f"power({decay}, {WEEK})"
+    exposure = f"power({decay}, {WEEK} - ahead) * (1 - power({weekly}, {weeks})) / (1 - {weekly})"
+    weekdays = week.join(counts, ["outlet_name", "ahead"], "left").fillna(0)
+    weekdays = materialize(weekdays.selectExpr("*", f"{exposure} AS exposure"))
 
     factors = ", ".join(f"{factor}D" for factor in _chain_factors(weekdays))
     outlet = "OVER (PARTITION BY outlet_name)"

@@ -5,6 +5,7 @@ therefore escaped, so that ``Name`` and ``name`` get a column each and the key c
 """
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -16,23 +17,29 @@ from tillhouse.schema import Table
 from tillhouse.session import materialize
 
 
-def discover_columns(records: DataFrame, table: Table, max_columns: int = 10_000) -> DataFrame:
+def discover_columns(records: DataFrame, table: Table) -> DataFrame:
     """Stamped rows of an open-ended table, with a cleaned text column for every key in use.
 
     Arrays and objects become compact JSON with sorted keys.
-
-    Raises:
-        ValueError: If there are so many keys that they must be data and not column names.
     """
+    rows = materialize(_cleaned(records, table))
+    used = rows.selectExpr("explode(map_keys(texts)) AS key").distinct()
+    return _spread(rows, table, sorted(key for (key,) in used.collect()))
+
+
+def known_columns(records: DataFrame, table: Table, keys: Iterable[str]) -> DataFrame:
+    """Like ``discover_columns``, for a caller that needs only some keys and names them."""
+    return _spread(_cleaned(records, table), table, keys)
+
+
+def _cleaned(records: DataFrame, table: Table) -> DataFrame:
     nested = json.is_nested("text", "key", "record.quoted")
     cleaned = f"IF({nested}, {json.canonical('text')}, {clean('text')})"
     texts = computed_once(texts=f"transform_values(record.fields, (key, text) -> {cleaned})")
-    rows = materialize(stamp(records).selectExpr(*table.stored_columns, texts))
+    return stamp(records).selectExpr(*table.stored_columns, texts)
 
-    used = rows.selectExpr("explode(map_keys(texts)) AS key").distinct()
-    keys = [key for (key,) in used.orderBy("key").take(max_columns + 1)]
-    if len(keys) > max_columns:
-        raise ValueError(f"the records of {table.name} use more than {max_columns} keys")
+
+def _spread(rows: DataFrame, table: Table, keys: Iterable[str]) -> DataFrame:
     columns = (
         f"texts[{literal(key)}] AS `{_column_name(key, table)}`"
         for key in keys
@@ -47,20 +54,16 @@ def _column_name(key: str, table: Table) -> str:
     return "_" + re.sub("[^a-z0-9]", lambda odd: f"_{ord(odd[0]):x}_", key)
 
 
-def _key(column: str) -> str:
+def key_of(column: str) -> str:
+    """The key that a column was discovered from."""
     if not column.startswith("_"):
         return column
     return re.sub("_([0-9a-f]+)_", lambda code: chr(int(code[1], 16)), column[1:])
 
 
-def discovered(rows: DataFrame, key: str) -> str:
-    """The column of a plain key, or a null text if no record had that key."""
-    return key if key in rows.columns else "CAST(NULL AS string)"
-
-
 def long_form(rows: DataFrame, table: Table) -> DataFrame:
     """One row per record and discovered column, as ``field`` (the key) and ``value``."""
     found = (column for column in rows.columns if column not in table.stored_columns)
-    pairs = ", ".join(f"{literal(_key(column))}, `{column}`" for column in found)
+    pairs = ", ".join(f"{literal(key_of(column))}, `{column}`" for column in found)
     fields = f"explode(CAST(map({pairs}) AS map<string, string>)) AS (field, value)"
     return rows.selectExpr("response_id", "pos", fields, *table.columns)

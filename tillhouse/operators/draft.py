@@ -18,14 +18,18 @@ class Draft:
 
     Attributes:
         rows: All rows after the changes so far.
-        partition: The table's partition column, if it has one.
+        table: The stored table that the rows started as. Without one, they replace all there is.
         touched: Per change, a way to find where it falls, should a writer want to know.
     """
 
     rows: DataFrame
-    partition: str | None = None
+    table: Table | None = None
     touched: tuple[Callable[[], DataFrame], ...] = ()
 
+    @property
+    def partition(self) -> str | None:
+        return self.table and self.table.partition
+
     def delete_where(self, condition: str) -> Draft:
         """Delete the rows for which a SQL condition is true; null counts as false."""
         kept = self.rows.where(f"({condition}) IS NOT TRUE")
@@ -35,8 +39,8 @@ class Draft:
         """Delete the rows that equal a row of ``keys`` in all its columns."""
 
         def located() -> DataFrame:
-            if self.partition in keys.columns:
-                return keys
+            if self.partition in (filed := self.table.filed(keys)).columns:
+                return filed
             return matching(within_range(self.rows, keys, keys.columns[0]), keys)
 
         return self._changed(not_matching(self.rows, keys), located)
@@ -47,7 +51,8 @@ class Draft:
 
     def insert(self, rows: DataFrame) -> Draft:
         """Add rows, matching columns by name."""
-        return self._changed(union_all([self.rows, rows]), lambda: rows)
+        rows = self.table.filed(rows) if self.table else rows
+        return self._changed(union_all([self.rows, rows]), lambda: self.table.align(rows))
 
     def upsert(self, rows: DataFrame, *key: str) -> Draft:
         """Add rows in place of any that have their key."""
@@ -55,14 +60,14 @@ class Draft:
 
     @cached_property
     def touched_partitions(self) -> list:
-        """The partitions that the changes fall in. There is one per day, so the list is short."""
+        """The partitions that the changes fall in. There is one per day or bucket, so few."""
         if not self.touched:
             return []
         values = union_all(locate().select(self.partition) for locate in self.touched)
         return [value for (value,) in values.distinct().collect()]
 
     def _changed(self, rows: DataFrame, locate: Callable[[], DataFrame]) -> Draft:
-        return Draft(rows, self.partition, (*self.touched, locate))
+        return Draft(rows, self.table, (*self.touched, locate))
 
 
 Drafts = Mapping[Table, Draft]

@@ -10,6 +10,7 @@ from tillhouse.functions.sql import literal
 from tillhouse.session import materialize_lookup
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
+_BLOOM_WORDS = 2**20
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -22,6 +23,14 @@ def summarize(rows: DataFrame, key: Sequence[str], **measures: str) -> DataFrame
     return rows.groupBy(*key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
 
+def in_lanes(rows: DataFrame, lanes: int = 256) -> DataFrame:
+    """Add a ``lane`` per group of input partitions, for merging sketches in two levels.
+
+    Merged by lane first, no task has to take the sketches of all partitions.
+    """
+    return rows.selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The first row of each key by a SQL sort order.
 
@@ -55,9 +64,10 @@ def join_texts(texts: DataFrame, narrow: DataFrame, key: str | list[str]) -> Dat
     """Inner-join rows that carry long texts with ``narrow`` rows that are unique in ``key``.
 
     Such texts compress so well that Spark can mistake gigabytes of them for a small table and
-    broadcast them. This join always shuffles, which also spreads their parsing over all tasks.
+    broadcast them. This join always shuffles, which also spreads their parsing over all tasks, and
+    it can spill both sides.
     """
-    return texts.join(narrow.hint("shuffle_hash"), key)
+    return texts.join(narrow.hint("merge"), key)
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -65,6 +75,21 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi")
 
 
+def probably_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that ``matching`` finds and a few others, without moving any row.
+
+    The keys are folded into a Bloom filter of at most ``_BLOOM_WORDS`` 64-bit words, which is safe
+    to broadcast however many they are. From some ten million keys on, it lets more and more rows
+    pass.
+    """
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod({digest}, {_BLOOM_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (32, 40, 48))
+    folded = summarize(keys.selectExpr("*", f"{word} AS _word"), ["_word"], _set=f"bit_or({bits})")
+    found = F.expr(f"_word = {word} AND (_set | {bits}) = _set")
+    return rows.join(F.broadcast(folded), found, "left_semi")
+
+
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``matching`` leaves out."""
     return rows.join(keys, keys.columns, "left_anti")
@@ -101,7 +126,10 @@ def key_values(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame
 
 
 def clashing_keys(fresh: DataFrame, stored: DataFrame | None, columns: Sequence[str]) -> DataFrame:
-    """The values of unique columns that a fresh row shares with another fresh or a stored row."""
+    """The values of unique columns that a fresh row shares with another fresh or a stored row.
+
+    Stored keys are skipped by range where they rise over time, and else dropped before the shuffle.
+    """
     values = key_values(fresh, columns)
     counts = summarize(values, values.columns, holders="count(*)")
     repeated = counts.where("holders > 1").drop("holders")
@@ -109,4 +137,4 @@ def clashing_keys(fresh: DataFrame, stored: DataFrame | None, columns: Sequence[
         return repeated
     ranges = key_ranges(fresh, columns)
     taken = union_all(key_values(stored.where(ranges[name]), [name]) for name in columns)
-    return repeated.union(matching(taken, counts.drop("holders")))
+    return repeated.union(matching(probably_matching(taken, values), counts.drop("holders")))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import literal
-from tillhouse.operators.keys import clashing_keys, matching, not_matching, union_all
+from tillhouse.operators.keys import clashing_keys, union_all
 from tillhouse.schema import Table
-from tillhouse.session import materialize, materialize_lookup
+from tillhouse.session import materialize_as_table, materialize_lookup
 
 # ``response_id`` and ``pos`` locate a landed record, or ``record_id`` and ``pos`` a nested one.
 QUARANTINE = Table(
@@ -63,10 +64,11 @@ class Batch:
     def split(cls, table: Table, conformed: DataFrame, lazy: bool = False) -> Batch:
         """Separate conformed records into valid and faulty ones.
 
-        They are computed now and kept, so that no record is parsed twice. A caller that reads the
-        rows only once, and the rejects not at all, can skip that with ``lazy``.
+        They are computed now and kept as Parquet, so that no record is parsed twice and a pass over
+        their keys reads no other column. A caller that reads the rows only once, and the rejects
+        not at all, can skip that with ``lazy``.
         """
-        conformed = conformed if lazy else materialize(conformed)
+        conformed = conformed if lazy else materialize_as_table(conformed)
         valid = conformed.where("size(faults) = 0").drop("faults")
         return cls(table, valid, (rejects(table, conformed),))
 
@@ -83,13 +85,20 @@ class Batch:
         failing = self.rows.where(f"({condition}) IS NOT TRUE")
         return self.narrowed(self.rows.where(condition), failing, column, reason)
 
-    def require_unique(self, columns: tuple[str, ...], stored: DataFrame | None) -> Batch:
-        """Quarantine every row that shares a key with another fresh row or with a stored one."""
-        clashes = materialize_lookup(clashing_keys(self.rows, stored, columns))
+    def require_unique(
+        self, columns: tuple[str, ...], stored: DataFrame | None, compared: str = "{}"
+    ) -> Batch:
+        """Quarantine every row that shares a key with another fresh row or with a stored one.
+
+        ``compared`` is a SQL template for the form in which keys count as equal.
+        """
+        keys = [f"{compared.format(column)} AS {column}" for column in columns]
+        stored = None if stored is None else stored.selectExpr(*keys)
+        clashes = materialize_lookup(clashing_keys(self.rows.selectExpr(*keys), stored, columns))
         batch = self
         for column in columns:
-            taken = clashes.where(f"key_name = '{column}'").selectExpr(f"key_value AS {column}")
-            kept, clashing = not_matching(batch.rows, taken), matching(batch.rows, taken)
+            taken = F.expr(f"key_name = '{column}' AND key_value = {compared.format(column)}")
+            kept, clashing = (batch.rows.join(clashes, taken, how) for how in ("anti", "semi"))
             batch = batch.narrowed(kept, clashing, column, "key_clash")
         return batch
 

@@ -6,15 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import utc_span
 from tillhouse.functions.sql import literal, one_of
 from tillhouse.operators.draft import Drafts
 from tillhouse.operators.keys import key_set, matching
 from tillhouse.operators.scope import outlet_condition
 from tillhouse.plans.loads import load_combo_components, load_details, load_list
 from tillhouse.session import concurrently, materialize_lookup
-from tillhouse.sources.documents import MISSING_DOCUMENTS
-from tillhouse.sources.landing import Landing
+from tillhouse.sources.documents import MISSING_DOCUMENTS, fetched_for
+from tillhouse.sources.landing import Landing, Runs
 from tillhouse.sources.snapshots import FAILED_SNAPSHOTS, Snapshots
 from tillhouse.storage.changes import Changes
 from tillhouse.tables import COMBOS, DETAIL_TABLES, LINKS, PRODUCT_GROUPS, PRODUCTS
@@ -35,7 +34,7 @@ def plan_catalog_refresh(
     """
     entities = list(entities)
     wanted = f"{one_of('entity', entities)} AND {outlet_condition(outlet)}"
-    landing = landing.between(*utc_span(day)).where(wanted)
+    landing = landing.during(Runs.on(day)).where(wanted)
     snapshots = Snapshots(landing.pages)
     chosen = materialize_lookup(snapshots.latest())
     plan = partial(_plan_entity, stored, snapshots, chosen, landing.documents)
@@ -60,7 +59,7 @@ def _plan_entity(
 
     removed = matching(stored[table].rows, outlets)
     replaced_ids = key_set(removed.select("id").union(listed.rows.select("id")))
-    details = load_details(documents, entity, listed.rows)
+    details = load_details(fetched_for(documents, chosen), entity, listed.rows)
     children = [details.batch]
     if table == COMBOS:
         children.append(load_combo_components(details.batch.rows))

@@ -22,14 +22,16 @@ from tillhouse.operators.records import computed_once, detail_records, stamp
 from tillhouse.operators.scope import Scope, with_order_day
 from tillhouse.schema import Table
 from tillhouse.session import materialize_lookup
-from tillhouse.sources.documents import REQUEST, newest_documents
+from tillhouse.sources.documents import REQUEST, fetched_for, newest_documents
 from tillhouse.sources.snapshots import Snapshots
 from tillhouse.tables import DETAIL_TABLES, ORDER_DETAILS, ORDERS
 
 # Identifies a listed record.
 POSITION = ["response_id", "pos"]
+_LISTED_ID = ["outlet_name", "run_at", "id"]
+_LAST_FIRST = "response_id DESC, pos DESC"
 
-# The dates for which the service is asked for its store users.
+# The dates for which the service is asked for its store users, unless a caller names others.
 STAFF_WINDOW = Scope(date(2023, 1, 1), date(2024, 1, 1))
 
 
@@ -43,7 +45,7 @@ def load_list(records: DataFrame, table: Table, lazy: bool = False) -> Batch:
 def last_listed(rows: DataFrame) -> DataFrame:
     """Of the rows of a snapshot that share an id, the last one listed. Null ids are left out."""
     named = rows.where("id IS NOT NULL")
-    return first_per_key(named, ["outlet_name", "run_at", "id"], "response_id DESC, pos DESC")
+    return first_per_key(named, _LISTED_ID, _LAST_FIRST)
 
 
 def load_orders(records: DataFrame, lazy: bool = False) -> Batch:
@@ -57,8 +59,9 @@ def load_orders(records: DataFrame, lazy: bool = False) -> Batch:
     batch = Batch.split(ORDERS, headers, lazy).require(
         "order_day BETWEEN start_date AND end_date", "order_date", "outside_window"
     )
-    last = last_listed(batch.rows)
-    earlier = batch.rows.join(last.select(*POSITION), POSITION, "left_anti")
+    place = f"row_number() OVER (PARTITION BY {', '.join(_LISTED_ID)} ORDER BY {_LAST_FIRST})"
+    ranked = batch.rows.selectExpr("*", f"{place} AS place")
+    last, earlier = ranked.where("place = 1").drop("place"), ranked.where("place > 1")
     return batch.narrowed(last, earlier, "id", "repeated_id")
 
 
@@ -101,7 +104,7 @@ def load_order_lines(details: DataFrame, lazy: bool = False) -> Batch:
 
 def load_combo_components(details: DataFrame) -> Batch:
     """The components of freshly loaded bundle details."""
-    parsed = json.parse_variant(nested_column("items"))
+    parsed = json.parse_exact(nested_column("items"))
     return unnest.combo_components(details, parsed, [*REQUEST, "response_id"])
 
 
@@ -112,10 +115,10 @@ def load_order_days(
     listed = load_orders(snapshots.records(distinct_keys(days.drop("order_day"))), lazy)
     wanted = days.select("outlet_name", "run_at", "order_day")
     headers = listed.with_rows(matching(listed.rows, wanted))
-    details = load_details(documents, "order", headers.rows, lazy).batch
+    details = load_details(fetched_for(documents, days), "order", headers.rows, lazy).batch
     return headers, details, load_order_lines(details.rows, lazy)
 
 
-def latest_staff_lists(snapshots: Snapshots) -> DataFrame:
-    """Each outlet's latest whole snapshot of its store users."""
-    return materialize_lookup(snapshots.latest(f"entity = 'staff' AND {STAFF_WINDOW.is_window()}"))
+def latest_staff_lists(snapshots: Snapshots, window: Scope = STAFF_WINDOW) -> DataFrame:
+    """Each outlet's latest whole snapshot of its store users in a window."""
+    return materialize_lookup(snapshots.latest(f"entity = 'staff' AND {window.is_window()}"))

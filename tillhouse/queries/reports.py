@@ -4,10 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.scope import Scope
-from tillhouse.plans.loads import latest_staff_lists, load_list
-from tillhouse.queries.trial import read, read_with_outlet, snapshots_of
-from tillhouse.reports import lineage, products, sales
+from tillhouse.operators.discovery import known_columns
+from tillhouse.operators.scope import Scope, attach_scope
+from tillhouse.plans.loads import latest_staff_lists
+from tillhouse.queries.trial import (
+    NIGHT,
+    empty_warehouse,
+    read,
+    read_with_outlet,
+    saved,
+    snapshots_of,
+)
+from tillhouse.reports import credit, facts, lineage, products, sales
 from tillhouse.sources.folder import TableFolder
 from tillhouse.tables import (
     COMBO_COMPONENTS,
@@ -102,10 +110,44 @@ GROUP BY ALL
 def staff_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, takings and discounts per staff member, named from the freshly loaded staff list."""
     snapshots = snapshots_of(spark, folder, "staff")
-    staff = load_list(snapshots.records(latest_staff_lists(snapshots)), STAFF).rows
+    listed = snapshots.records(latest_staff_lists(snapshots))
+    staff = known_columns(listed, STAFF, sales.STAFF_FIELDS)
     return sales.staff_sales(read_with_outlet(spark, folder, ORDER_DETAILS), staff)
 
 
+def sales_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its outlet, day, customer, product group and share of the order's charges."""
+    tables, warehouse = TableFolder(spark, folder), empty_warehouse(spark)
+    lines, details = tables.seed(ORDER_LINES), tables.read(ORDER_DETAILS)
+    flat = facts.sales_facts(lines, details, tables.read(PRODUCTS))
+    warehouse.overwrite({facts.SALES_FACTS: flat})
+    return warehouse.read(facts.SALES_FACTS).selectExpr(*facts.SALES_FACTS.columns)
+
+
+# The lines of the fact table with their order's whole figures, since which lines round up is open.
+SALES_LINES_SQL = """
+WITH groups AS (
+    SELECT outlet_name, id::VARCHAR AS product_id, min(klasifikasi) AS name
+    FROM products GROUP BY ALL
+)
+SELECT line.*, outlet_name, header.order_date::DATE AS order_day, customer_id, serve_by_id,
+       order_source, coalesce(groups.name, 'unknown') AS product_group,
+       discount_amount AS discount, service_charge_amount AS service, tax_amount AS tax
+FROM close_order_detail_orderitem line
+LEFT JOIN close_order header ON header.id = sales_order_id
+LEFT JOIN close_order_detail detail ON detail.id::VARCHAR = sales_order_id
+LEFT JOIN groups USING (outlet_name, product_id)
+"""
+
+
+def credit_receivables(spark: SparkSession, folder: str, as_of: date = NIGHT) -> DataFrame:
+    """What is paid, still owed and overdue on each order that was sold on credit."""
+    orders = credit.credit_orders(read(spark, folder, ORDER_DETAILS), as_of)
+    (payments,) = saved(spark, {credit.INSTALMENTS: credit.instalments(orders, as_of)}).values()
+    placed = attach_scope(ORDER_DETAILS, orders, read(spark, folder, ORDERS))
+    return credit.receivables(placed, payments, as_of)
+
+
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each outlet's five best-selling products per week."""
     return products.top_products(read_with_outlet(spark, folder, ORDER_LINES))

@@ -1,15 +1,16 @@
 """Approximate answers from mergeable sketches, whose size does not grow with the data."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.sql import literals
-from tillhouse.operators.keys import summarize
+from tillhouse.operators.keys import in_lanes, summarize
 from tillhouse.quality.profiles import SKETCH_LOG_SIZE
 from tillhouse.schema import Table
+from tillhouse.session import materialize_lookup
 
 DAILY_CUSTOMERS = Table(
     "daily_customer_sketches",
@@ -17,37 +18,51 @@ DAILY_CUSTOMERS = Table(
     partition="order_date",
 )
 
-# The quantile sketch works in doubles, which hold every cent of amounts below this.
-_EXACT_AS_DOUBLE = 10**13
+# Totals that share a double are told apart at this many evenly spaced ranks.
+_TIE_STEPS = 200
 
 
 def order_value_quantiles(
-    headers: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 1000
+    headers: DataFrame, percentiles: Sequence[int] = (50, 90, 99), sketch_size: int = 2000
 ) -> DataFrame:
-    """Percentiles of the bill per outlet and for the chain.
+    """Percentiles of the bill per outlet and for the chain, each one of the group's own totals.
 
-    Each is one of the group's own totals, within ``1 / accuracy`` of its orders of the true rank.
+    With the default size, its rank is off by less than 0.7 % of the group's orders. Sketches hold
+    doubles, and large totals can share one. So a first pass finds the double, and a second one goes
+    on by rank among the totals that share it.
     """
     group = ["level", "outlet_name"]
-    bills = headers.dropna(subset=["outlet_name", "total_amount"]).selectExpr(
+    bills = in_lanes(headers.dropna(subset=["outlet_name", "total_amount"])).selectExpr(
         "stack(2, 'outlet', outlet_name, 'chain', '*') AS (level, outlet_name)",
+        "lane",
         "total_amount",
-        "CAST(total_amount AS double) AS estimate",
+        "CAST(total_amount AS double) AS rough",
     )
-    fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    sketched = summarize(
-        bills,
-        group,
-        orders="count(*)",
-        estimates=f"approx_percentile(estimate, array({fractions}), {accuracy})",
-    ).selectExpr("*", "posexplode(estimates) AS (place, estimate)")
-    huge = bills.where(f"total_amount >= {_EXACT_AS_DOUBLE} OR total_amount <= -{_EXACT_AS_DOUBLE}")
-    originals = summarize(huge, [*group, "estimate"], original="min(total_amount)")
-    return sketched.join(originals, [*group, "estimate"], "left").selectExpr(
+
+    def sketched(rows: DataFrame, key: list[str], value: str, counted: str) -> DataFrame:
+        sketch = f"kll_sketch_agg_double({value}, {sketch_size})"
+        lanes = summarize(rows, [*key, "lane"], counted=f"count_if({counted})", sketch=sketch)
+        return summarize(lanes, key, counted="sum(counted)", sketch="kll_merge_agg_double(sketch)")
+
+    def quantiles(fractions: Iterable[float]) -> str:
+        listed = ", ".join(f"{fraction}D" for fraction in fractions)
+        return f"kll_sketch_get_quantile_double(sketch, array({listed}))"
+
+    found = f"arrays_zip(array({literals(percentiles)}), {quantiles(p / 100 for p in percentiles)})"
+    estimates = sketched(bills, group, "rough", "true").selectExpr(
+        *group, "counted AS orders", f"inline({found}) AS (percentile, estimate)"
+    )
+    base = "CAST(estimate AS decimal(22,2))"
+    excess = f"IF(rough = estimate, CAST(total_amount - {base} AS double), NULL)"
+    compared = bills.join(materialize_lookup(estimates), group)
+    into_ties = "(orders * percentile / 100 - counted) / kll_sketch_get_n_double(sketch)"
+    step = f"int(round({_TIE_STEPS} * greatest(0, least(1, {into_ties}))))"
+    exact = f"{quantiles(n / _TIE_STEPS for n in range(_TIE_STEPS + 1))}[{step}]"
+    return sketched(compared, estimates.columns, excess, "rough < estimate").selectExpr(
         *group,
-        f"array({literals(percentiles)})[place] AS percentile",
+        "percentile",
         "orders",
-        "coalesce(original, try_cast(estimate AS decimal(20,2))) AS total_amount",
+        f"CAST({base} + CAST({exact} AS decimal(22,2)) AS decimal(20,2)) AS total_amount",
     )
 
 
@@ -85,8 +100,18 @@ def best_sellers(lines: DataFrame, min_share: float = 0.005, tolerance: float =
     """
     most_reported = math.ceil(1 / (min_share - tolerance))
     tracked = math.ceil(10 / tolerance)
-    sketched = lines.where("product_sku <> ''").selectExpr(
-        f"approx_top_k(product_sku, {most_reported}, {tracked}) AS top", "count(*) AS total_lines"
+    lanes = summarize(
+        in_lanes(lines.where("product_sku <> ''")),
+        ["lane"],
+        sketch=f"approx_top_k_accumulate(product_sku, {tracked})",
+        lines="count(*)",
+    )
+    # Grouped by a constant, since Spark cannot combine the sketches of a task that has none.
+    sketched = summarize(
+        lanes.selectExpr("*", "true AS chain"),
+        ["chain"],
+        top=f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})",
+        total_lines="sum(lines)",
     )
     counts = sketched.selectExpr("inline(top) AS (product_sku, lines_estimate)", "total_lines")
     return counts.where(f"lines_estimate >= {min_share - tolerance / 2}D * total_lines")

@@ -40,6 +40,12 @@ def top_products(lines: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
+def product_groups(products: DataFrame) -> DataFrame:
+    """One ``product_group`` per outlet and ``product_id``: the least, if its rows disagree."""
+    named = products.selectExpr("outlet_name", "CAST(id AS string) AS product_id", "klasifikasi")
+    return summarize(named, _PRODUCT, product_group="min(klasifikasi)")
+
+
 def margin_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and gross margin by outlet and product group, with subtotals and a grand total."""
     sold = summarize(
@@ -50,8 +56,7 @@ def margin_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
         costed_lines="count(amount - cost_amount)",
         margin="sum(amount - cost_amount)",
     )
-    named = products.selectExpr("outlet_name", "CAST(id AS string) AS product_id", "klasifikasi")
-    groups = summarize(named, _PRODUCT, product_group="min(klasifikasi)")
+    groups = product_groups(products)
     grouped = sold.join(groups, _PRODUCT, "left").fillna({"product_group": "unknown"})
 
     # A cube of no rows has no grand total, so a blank row is added that only the total keeps.

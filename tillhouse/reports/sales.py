@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import hour_of_day
 from tillhouse.functions.money import AMOUNT, share, total, total_or_zero
-from tillhouse.operators.discovery import discovered
 from tillhouse.operators.keys import first_per_key, summarize
 from tillhouse.operators.median import exact_median
 from tillhouse.operators.scope import with_order_day
@@ -17,6 +16,8 @@ from tillhouse.session import materialize
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.snapshots import Snapshots
 
+STAFF_FIELDS = ("id", "name", "role_name")
+
 _OUTLET_DAY = ["outlet_name", "order_day"]
 
 
@@ -99,7 +100,7 @@ def hourly_traffic(details: DataFrame) -> DataFrame:
 
 
 def staff_sales(details: DataFrame, staff: DataFrame) -> DataFrame:
-    """Orders, takings and discounts per outlet and server, named from the staff table."""
+    """Orders, takings and discounts per outlet and server, with the server's ``STAFF_FIELDS``."""
     served = summarize(
         details.dropna(subset=["outlet_name", "serve_by_id"]),
         ["outlet_name", "serve_by_id"],
@@ -107,14 +108,7 @@ def staff_sales(details: DataFrame, staff: DataFrame) -> DataFrame:
         amount=total_or_zero("total_amount"),
         discount=total_or_zero("discount_amount"),
     ).selectExpr("*", "CAST(serve_by_id AS string) AS staff_id")
-    people = staff.selectExpr(
-        "outlet_name",
-        "response_id",
-        "pos",
-        f"{discovered(staff, 'id')} AS staff_id",
-        f"{discovered(staff, 'name')} AS staff_name",
-        f"{discovered(staff, 'role_name')} AS role_name",
-    )
+    people = staff.withColumnsRenamed({"id": "staff_id", "name": "staff_name"})
     person = ["outlet_name", "staff_id"]
     names = first_per_key(people, person, "response_id DESC, pos DESC")
     return served.join(names, person, "left").selectExpr(

@@ -7,8 +7,13 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.casting import spark_type
+from tillhouse.functions.casting import spark_type, text_width
+
+# A partition column that is derived from ``outlet_name``. A folder per outlet would be too many.
+OUTLET_BUCKET = "outlet_bucket"
+OUTLET_BUCKETS = 16
 
 _COLUMN = re.compile(r"(\w+) (\w+(?:\([\d,]+\))?)( not null)?")
 
@@ -29,6 +34,10 @@ class Field:
     def type(self) -> str:
         return spark_type(self.declared)
 
+    @property
+    def width(self) -> int | None:
+        return text_width(self.declared)
+
 
 def _fields(ddl: str) -> tuple[Field, ...]:
     return tuple(Field(name, kind, bool(needed)) for name, kind, needed in _COLUMN.findall(ddl))
@@ -48,6 +57,7 @@ class Table:
         bookkeeping: Further columns that are stored with each row to say where it belongs.
         partition: The stored column that splits the table into folders, if any.
         open_ended: Whether batches may bring columns of their own.
+        keys: The columns that are each unique in the table.
     """
 
     name: str
@@ -55,6 +65,7 @@ class Table:
     bookkeeping: str = ""
     partition: str | None = None
     open_ended: bool = False
+    keys: tuple[str, ...] = ()
 
     def __repr__(self) -> str:
         return f"Table({self.name!r})"
@@ -75,6 +86,14 @@ class Table:
     def stored_columns(self) -> list[str]:
         return [field.name for field in self.stored_fields]
 
+    @property
+    def bookkeeping_columns(self) -> list[str]:
+        return self.stored_columns[len(self.fields) :]
+
+    @property
+    def is_filed_by_day(self) -> bool:
+        return self.partition is not None and self.field(self.partition).type == "date"
+
     @property
     def schema(self) -> str:
         return _schema(self.fields)
@@ -91,6 +110,12 @@ class Table:
         nulls = (f"CAST(NULL AS {field.type}) AS {field.name}" for field in self.stored_fields)
         return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column, if it is one that follows from the rows' outlet."""
+        if self.partition != OUTLET_BUCKET or "outlet_name" not in rows.columns:
+            return rows
+        return rows.withColumn(OUTLET_BUCKET, F.expr(f"int(crc32(outlet_name) % {OUTLET_BUCKETS})"))
+
     def align(self, rows: DataFrame) -> DataFrame:
         """Match ``rows`` to the stored columns by name; absent columns become null.
 
@@ -110,4 +135,4 @@ class Table:
             source = field.name if field.name in present else "NULL"
             return f"CAST({source} AS {field.type}) AS {field.name}"
 
-        return rows.selectExpr(*map(value, self.stored_fields))
+        return self.filed(rows.selectExpr(*map(value, self.stored_fields)))

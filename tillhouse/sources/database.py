@@ -1,101 +1,191 @@
 """Exchange tables with a relational database over JDBC, such as the one behind a dashboard."""
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass, field
-from datetime import datetime, time, timedelta
-from itertools import pairwise
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager, suppress
+from dataclasses import dataclass, field, replace
+from datetime import timedelta
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.operators.scope import Scope, outlet_condition
 from tillhouse.schema import Table
-from tillhouse.session import is_local
+from tillhouse.session import concurrently, is_local
 
 URL_SETTING = "spark.tillhouse.database.url"
 
+# The JDBC type codes of text with a width: VARCHAR and NVARCHAR.
+_SIZED_TEXT = (12, -9)
+
+# A statement, and the number of rows that it has to affect if that is known.
+_Step = tuple[str, int | None]
+
+
+@dataclass(frozen=True)
+class StoredColumn:
+    """A column as the database describes it."""
+
+    type_name: str
+    width: int | None
+    is_key: bool
+
 
 @dataclass(frozen=True)
 class Database:
-    """A database that at most ``connections`` tasks talk to at once."""
+    """The tables of a database whose names start with ``prefix``.
+
+    At most ``connections`` tasks talk to it for one table.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    prefix: str = ""
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows by column name, creating the table if it is missing."""
-        self._insert(table.name, table.align(rows).selectExpr(*table.columns))
+        """Insert rows by column name. A missing table is created, without widths or keys."""
+        self._insert(self._name(table), table.align(rows).selectExpr(*table.columns))
 
-    def replace(self, table: Table, rows: DataFrame, days: Scope | None = None) -> None:
-        """Make the database's copy of a warehouse table equal ``rows``, wholly or for some days.
+    def replace(self, contents: Mapping[Table, DataFrame], days: Scope | None = None) -> None:
+        """Put new rows in the place of what some tables hold, all in one transaction.
 
-        The copy has the bookkeeping columns too, and days are replaced for all outlets. Tasks fill
-        a staging table in parallel; one transaction then swaps the rows, so readers see no gap.
+        Missing tables and columns are created, with the declared widths and keys. With ``days``, a
+        table that is filed by day only loses those days, its undated rows and the new rows' keys.
+        Tasks fill staging tables in parallel beforehand, so readers see no gap.
         """
-        rows, stale = table.align(rows), ""
-        if days:
-            rows = rows.where(days.covers_day(table.partition))
-            span = f"{{d '{days.start}'}} AND {{d '{days.end}'}}"
-            stale = f'WHERE "{table.partition}" BETWEEN {span}'
-        staging = f"staging_{uuid.uuid4().hex}"
-        columns = ", ".join(f'"{name}"' for name in table.stored_columns)
-        for name in (table.name, staging):
-            self._insert(name, table.empty(self.spark))
-        try:
-            self._insert(staging, rows)
-            self._execute(
-                f"DELETE FROM {table.name} {stale}",
-                f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}",
-                # A task that is lost just after its commit is run again and inserts its rows twice.
-                last_row_count=rows.count(),
+        staging = {table: f"staging_{uuid.uuid4().hex}" for table in contents}
+        with ExitStack() as cleanup:
+            for table, rows in contents.items():
+                self._insert(staging[table], rows.limit(0))
+                cleanup.callback(self._execute, [(f"DROP TABLE {staging[table]}", None)])
+                self._prepare(table, rows.schema, staging[table])
+            swaps = (
+                partial(self._stage, t, rows, staging[t], days) for t, rows in contents.items()
             )
-        finally:
-            self._execute(f"DROP TABLE {staging}")
+            self._execute([step for steps in concurrently(self.spark, swaps) for step in steps])
 
-    def read_days(self, table: Table, scope: Scope, moment: str = "order_date") -> DataFrame:
-        """The rows in a scope, read in parallel as equal slices of time.
+    def read(self, table: Table, condition: str = "1 = 1") -> DataFrame:
+        """The rows that meet a condition in the database's own SQL.
 
-        The database applies the dates and sends only the columns that the caller goes on to use.
-        Spark compares the outlet, because many databases ignore case and trailing spaces.
+        They are read in parallel by the last digit of their id, so a busy day or outlet is shared
+        out like any other. The database sends only the columns that the caller goes on to use.
         """
-        start = datetime.combine(scope.start, time())
-        seconds = int(timedelta(days=scope.days).total_seconds())
-        cuts = (
-            start + timedelta(seconds=seconds * part // self.connections)
-            for part in range(self.connections + 1)
-        )
-        slices = [
-            f"\"{moment}\" >= {{ts '{opens}'}} AND \"{moment}\" < {{ts '{closes}'}}"
-            for opens, closes in pairwise(cuts)
-        ]
+        slices = [condition]
+        if "id" in self.columns(table):
+            text = 'RTRIM(CAST("id" AS CHAR(254)))'
+            count = min(10, self.connections)
+            cases = " ".join(f"WHEN {text} LIKE '%{n}' THEN {n % count}" for n in range(10))
+            slices = [f"({condition}) AND CASE {cases} ELSE 0 END = {n}" for n in range(count)]
         properties = {**self.properties, "preferTimestampNTZ": "true", "pushDownPredicate": "false"}
-        rows = self.spark.read.jdbc(self.url, table.name, predicates=slices, properties=properties)
+        reader = self.spark.read
+        return reader.jdbc(self.url, self._name(table), predicates=slices, properties=properties)
+
+    def read_days(self, table: Table, scope: Scope, moment: str = "order_date") -> DataFrame:
+        """The rows in a scope. The database applies the dates, but Spark compares the outlet,
+        because many databases ignore case and trailing spaces."""
+        bounds = (scope.start, scope.end + timedelta(days=1))
+        opens, closes = (f"{{ts '{day} 00:00:00'}}" for day in bounds)
+        rows = self.read(table, f'"{moment}" >= {opens} AND "{moment}" < {closes}')
         return rows.where(outlet_condition(scope.outlet))
 
-    def _insert(self, name: str, rows: DataFrame) -> None:
-        writer = rows.write.options(numPartitions=self.connections, batchsize=5000)
+    def columns(self, table: Table) -> dict[str, StoredColumn]:
+        """The columns of a table by name; none if it is missing. A key is unique and never null."""
+        return self._columns(self._name(table))
+
+    @contextmanager
+    def trial(self, *tables: Table) -> Iterator["Database"]:
+        """The same database under a prefix of its own, with the given tables dropped afterwards."""
+        own = replace(self, prefix=f"trial_{uuid.uuid4().hex[:16]}_")
+        try:
+            yield own
+        finally:
+            own._execute([(f"DROP TABLE {own._name(t)}", None) for t in tables if own.columns(t)])
+
+    def _name(self, table: Table) -> str:
+        return self.prefix + table.name
+
+    def _prepare(self, table: Table, schema: StructType, staging: str) -> None:
+        """Create whatever the table lacks: itself, a newly discovered column or a key."""
+        name = self._name(table)
+        if not self._columns(name):
+            fields = [StructField(f.name, f.dataType, f.name not in table.keys) for f in schema]
+            widths = ", ".join(f"{f.name} {f.declared}" for f in table.fields if f.width)
+            nothing = self.spark.createDataFrame([], StructType(fields)).limit(0)
+            self._insert(name, nothing, **({"createTableColumnTypes": widths} if widths else {}))
+        present, needed = self._columns(name), self._columns(staging)
+        additions = [f'"{column}" {needed[column].type_name}' for column in needed.keys() - present]
+        additions += [f'UNIQUE ("{key}")' for key in table.keys if not present[key].is_key]
+        self._execute([(f"ALTER TABLE {name} ADD {addition}", None) for addition in additions])
+
+    def _stage(
+        self, table: Table, rows: DataFrame, staging: str, days: Scope | None
+    ) -> list[_Step]:
+        """Fill a staging table, and return the statements that swap its rows in."""
+        self._insert(staging, rows)
+        name = self._name(table)
+        values = {column: f'"{column}"' for column in rows.columns}
+        columns = ", ".join(values.values())
+        values |= {f.name: f'CAST("{f.name}" AS {f.declared})' for f in table.fields if f.width}
+        stale = ["1 = 1"]
+        if days and table.is_filed_by_day:
+            day = f'"{table.partition}"'
+            stale = [f"{day} BETWEEN {{d '{days.start}'}} AND {{d '{days.end}'}} OR {day} IS NULL"]
+            stale += [f'"{key}" IN (SELECT {values[key]} FROM {staging})' for key in table.keys]
+        deletes = [(f"DELETE FROM {name} WHERE {condition}", None) for condition in stale]
+        staged = f"SELECT {', '.join(values.values())} FROM {staging}"
+        # A task that is lost just after its commit is run again and inserts its rows twice.
+        return [*deletes, (f"INSERT INTO {name} ({columns}) {staged}", rows.count())]
+
+    def _insert(self, name: str, rows: DataFrame, **options: str) -> None:
+        writer = rows.write.options(numPartitions=self.connections, batchsize=5000, **options)
         writer.jdbc(self.url, name, "append", dict(self.properties))
 
-    def _execute(self, *statements: str, last_row_count: int | None = None) -> None:
-        """Run statements as one transaction, undone unless the last one's row count fits."""
+    def _connect(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.properties))
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _columns(self, name: str) -> dict[str, StoredColumn]:
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            place = (connection.getCatalog(), connection.getSchema(), name)
+            described = ("COLUMN_NAME", "TYPE_NAME", "DATA_TYPE", "COLUMN_SIZE", "NULLABLE")
+            found = _fetch(catalog.getColumns(*place, "%"), *described)
+            unique = found and _fetch(catalog.getIndexInfo(*place, True, True), "COLUMN_NAME")
+        return {
+            column: StoredColumn(
+                type_name, size if code in _SIZED_TEXT else None, (
+                    column,
+                ) in unique and not nullable
+            )
+            for column, type_name, code, size, nullable in found
+        }
+
+    def _execute(self, steps: Sequence[_Step]) -> None:
+        """Run statements as one transaction, which is undone if a row count does not fit."""
+        with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
-                *_, affected = map(connection.createStatement().executeLargeUpdate, statements)
-                if last_row_count not in (None, affected):
-                    raise RuntimeError(f"expected {last_row_count} rows but found {affected}")
+                for statement, expected in steps:
+                    affected = connection.createStatement().executeLargeUpdate(statement)
+                    if expected not in (None, affected):
+                        raise RuntimeError(f"expected {expected} rows but found {affected}")
                 connection.commit()
             finally:
                 connection.rollback()
 
 
+def _fetch(results, *columns: str) -> list[tuple]:
+    with closing(results):
+        return [tuple(map(results.getObject, columns)) for _ in iter(results.next, False)]
+
+
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
     """The database that the session's ``URL_SETTING`` names.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import json
 from tillhouse.functions.casting import convert
-from tillhouse.operators.keys import first_per_key, join_texts, summarize
-from tillhouse.operators.records import listed_ids
+from tillhouse.operators.keys import first_per_key, join_texts, probably_matching, summarize
+from tillhouse.operators.records import computed_once, listed_ids
 from tillhouse.schema import Table
 
 # Names one request for a document, within an entity.
@@ -29,10 +29,15 @@ def listed_record_ids(pages: DataFrame) -> DataFrame:
     return numbered.where("record_id IS NOT NULL")
 
 
+def fetched_for(documents: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Drop the documents of nearly all other snapshots, before any body is parsed or moved."""
+    return probably_matching(documents, snapshots.select("outlet_name", "entity", "run_at"))
+
+
 def newest_documents(documents: DataFrame, requests: DataFrame) -> DataFrame:
     """The distinct ``requests`` of one entity that have a usable response, with the last one."""
-    asked = documents.selectExpr(*REQUEST, "response_id", "body")
-    newest = first_per_key(asked.where(USABLE), REQUEST, "response_id DESC")
+    asked = documents.selectExpr(*REQUEST, "response_id", "body", computed_once(usable=USABLE))
+    newest = first_per_key(asked.where("usable").drop("usable"), REQUEST, "response_id DESC")
     return join_texts(newest, requests, REQUEST)
 
 

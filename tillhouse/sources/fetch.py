@@ -2,10 +2,11 @@
 
 Requests are rows. They go out in waves: first pages, then all the pages that those announce, then
 the documents of the listed ids. Each wave is spread over the tasks by request, so a large outlet is
-shared out like any other, and is written before the next is planned, so a lost executor only
-repeats its own part of one wave.
+shared out like any other, and is landed in bounded chunks before the next is planned. A lost
+executor repeats only its own part of one chunk, and a stop keeps all chunks that have landed.
 """
 
+import math
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
@@ -17,10 +18,10 @@ from tillhouse.functions.sql import literal, one_of
 from tillhouse.operators.keys import matching, not_matching
 from tillhouse.operators.scope import Scope
 from tillhouse.schema import Table
-from tillhouse.session import materialize_measured
+from tillhouse.session import materialize_as_table, materialize_measured
 from tillhouse.sources.documents import USABLE, listed_record_ids
 from tillhouse.sources.folder import TableFolder
-from tillhouse.sources.landing import DETAIL_DOCS, LIST_PAGES, runs_between
+from tillhouse.sources.landing import DETAIL_DOCS, LIST_PAGES, Runs
 from tillhouse.sources.service import ANSWER_COLUMNS, Service
 from tillhouse.sources.snapshots import SNAPSHOT, Snapshots
 from tillhouse.tables import DETAIL_TABLES
@@ -80,26 +81,32 @@ def _fetch_lists(
             "pull_id",
             f"explode(CAST(sequence(next_page, {until}) AS array<int>)) AS page_no",
         )
-        requests, wanted = materialize_measured(requests, "count(*)")
-        if not wanted:
+        if not _land(service, zone, LIST_PAGES, requests):
             return snapshots
-        _land(service, zone, LIST_PAGES, requests)
 
 
-def _land(service: Service, zone: TableFolder, table: Table, requests: DataFrame) -> None:
-    """Send one wave of requests and append the responses.
+def _land(service: Service, zone: TableFolder, table: Table, requests: DataFrame) -> int:
+    """Send one wave of requests, append the responses chunk by chunk, and count the requests.
 
-    Their ids count up from the current time in nanoseconds. That keeps them above those of every
-    earlier wave, even of one whose files were left half committed by a stop.
+    Response ids count up from the current time in nanoseconds. That keeps them above those of every
+    earlier chunk, even of one whose files were left half committed by a stop.
     """
-    spread = requests.repartition(service.connections)
+    requests, wanted = materialize_measured(requests, "count(*)")
     columns = ", ".join(f"{name} {kind}" for name, kind in requests.dtypes)
-    answer = partial(service.answer, time_ns())
-    zone.land(table, spread.mapInArrow(answer, f"{columns}, {ANSWER_COLUMNS}"))
+    chunks = math.ceil(wanted / service.chunk_requests)
+    dealt = requests.selectExpr("*", f"pmod(xxhash64(*), {chunks}) AS chunk")
+    if chunks > 1:
+        # Sorted files let each chunk skip the others' rows.
+        dealt = materialize_as_table(dealt.orderBy("chunk"))
+    for chunk in range(chunks):
+        spread = dealt.where(f"chunk = {chunk}").drop("chunk").repartition(service.connections)
+        answer = partial(service.answer, time_ns())
+        zone.land(table, spread.mapInArrow(answer, f"{columns}, {ANSWER_COLUMNS}"))
+    return wanted
 
 
 def _landed(zone: TableFolder, table: Table, run_at: datetime) -> DataFrame:
     """What a run has landed in a table so far. The table is created if it is missing."""
     if not zone.holds(table):
         zone.land(table, table.empty(zone.spark))
-    return runs_between(zone.read(table), run_at, run_at)
+    return Runs.at(run_at).select(zone.read(table))

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import business_date
-from tillhouse.functions.sql import literal
-from tillhouse.operators.keys import first_per_key, matching, union_all
+from tillhouse.functions.dates import UTC_OFFSET_HOURS, business_date, utc_span
+from tillhouse.functions.sql import literal, one_of
+from tillhouse.operators.keys import first_per_key, summarize, union_all
 from tillhouse.schema import Table
 
 # ``response_id`` rises with each attempt at a request; rows that share one are copies.
@@ -61,37 +61,45 @@ class Landing:
     def where(self, condition: str) -> Landing:
         return Landing(self.pages.where(condition), self.documents.where(condition))
 
-    def of_outlets(self, outlets: DataFrame) -> Landing:
-        """The responses of the outlets that occur in some rows."""
-        names = outlets.select("outlet_name")
-        return Landing(matching(self.pages, names), matching(self.documents, names))
+    def during(self, runs: Runs) -> Landing:
+        return Landing(runs.select(self.pages), runs.select(self.documents))
 
-    def between(self, first: datetime | None, last: datetime | None) -> Landing:
-        """The responses of the runs from ``first`` to ``last``."""
-        return Landing(*(runs_between(rows, first, last) for rows in (self.pages, self.documents)))
 
-    def during(self, runs: DataFrame) -> Landing:
-        """The responses from the earliest to the latest run that occurs in ``runs``."""
-        return self.between(*run_span(runs))
+@dataclass(frozen=True)
+class Runs:
+    """The runs from ``first`` to ``last`` that fall on certain business ``dates``."""
 
+    first: datetime | None
+    last: datetime | None
+    dates: tuple[date, ...]
 
-def run_span(runs: DataFrame) -> tuple[datetime | None, datetime | None]:
-    """The least and the greatest ``run_at`` of some rows."""
-    ((first, last),) = runs.selectExpr("min(run_at)", "max(run_at)").collect()
-    return first, last
+    @classmethod
+    def at(cls, run_at: datetime) -> Runs:
+        return cls(run_at, run_at, ((run_at + timedelta(hours=UTC_OFFSET_HOURS)).date(),))
 
+    @classmethod
+    def on(cls, day: date) -> Runs:
+        return cls(*utc_span(day), (day,))
 
-def runs_between(responses: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:
-    """The responses of the runs from ``first`` to ``last``; none if a bound is missing.
+    @classmethod
+    def of(cls, rows: DataFrame) -> Runs:
+        """At least the runs that occur as ``run_at`` in some rows."""
+        dated = with_business_date(rows.select("run_at"))
+        spans = summarize(
+            dated, ["business_date"], first="min(run_at)", last="max(run_at)"
+        ).collect()
+        return cls(
+            min((span.first for span in spans), default=None),
+            max((span.last for span in spans), default=None),
+            tuple(span.business_date for span in spans),
+        )
 
-    Responses that are filed by ``business_date`` are only read for the dates of those runs.
-    """
-    first_run, last_run = (f"CAST({literal(run)} AS timestamp_ntz)" for run in (first, last))
-    condition = f"run_at BETWEEN {first_run} AND {last_run}"
-    if "business_date" in responses.columns:
-        dates = f"{business_date(first_run)} AND {business_date(last_run)}"
-        condition += f" AND business_date BETWEEN {dates}"
-    return responses.where(condition)
+    def select(self, responses: DataFrame) -> DataFrame:
+        """The responses of these runs. If they are filed by date, no other folder is opened."""
+        first, last = (f"CAST({literal(run)} AS timestamp_ntz)" for run in (self.first, self.last))
+        if "business_date" in responses.columns:
+            responses = responses.where(one_of("business_date", self.dates))
+        return responses.where(f"run_at BETWEEN {first} AND {last}")
 
 
 def with_business_date(responses: DataFrame) -> DataFrame:

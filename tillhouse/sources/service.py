@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
+from http import HTTPStatus
 from http.client import HTTPException
 from itertools import batched, count
 from pathlib import Path
@@ -62,7 +63,8 @@ class HttpTransport:
     """Talks to the live service, signing in once per outlet and again when a token expires.
 
     ``credentials`` gives an outlet's app id and secret key. It is called inside the tasks, so
-    secrets never enter a DataFrame or a query plan.
+    secrets never enter a DataFrame or a query plan. An outlet that it lacks is refused like any
+    other that cannot sign in.
     """
 
     base_url: str
@@ -81,12 +83,15 @@ class HttpTransport:
         request = Request(url)
         request.add_unredirected_header("Authorization", self._tokens[outlet])
         status, body = self._send(request)
-        if status == 401:
+        if status == HTTPStatus.UNAUTHORIZED:
             del self._tokens[outlet]
         return status, body
 
     def _sign_in(self, outlet: str) -> tuple[int | None, str | None]:
-        app_id, secret_key = self.credentials(outlet)
+        try:
+            app_id, secret_key = self.credentials(outlet)
+        except LookupError:
+            return HTTPStatus.UNAUTHORIZED.value, None
         grant = {"app_id": app_id, "secret_key": secret_key, "grant_type": "secret_key"}
         headers = {"Content-Type": "application/json"}
         request = Request(self.base_url + TOKEN_PATH, json.dumps(grant).encode(), headers)
@@ -133,12 +138,14 @@ class Service:
         connections: How many tasks send requests at the same time.
         attempts: How often a request is tried before it is given up.
         backoff_seconds: The pause before the first retry; it doubles with each further one.
+        chunk_requests: About how many requests are landed together, and so lost by one stop.
     """
 
     transport: Transport
     connections: int = 8
     attempts: int = 4
     backoff_seconds: float = 2.0
+    chunk_requests: int = 20_000
 
     def answer(self, first_id: int, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every response, failed ones included, to one task's share of the requests.

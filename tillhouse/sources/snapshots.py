@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import json
 from tillhouse.functions.dates import days_between
 from tillhouse.functions.sql import let
-from tillhouse.operators.keys import first_per_key, join_texts, lookup, summarize
+from tillhouse.operators.keys import first_per_key, join_texts, lookup, probably_matching, summarize
 from tillhouse.operators.records import computed_once, list_records
 from tillhouse.schema import Table
 from tillhouse.session import materialize
-from tillhouse.sources.landing import run_span, runs_between, without_copies
+from tillhouse.sources.landing import Runs, without_copies
 
 SNAPSHOT = ["outlet_name", "entity", "run_at"]
 _PULL = [*SNAPSHOT, "pull_id"]
@@ -53,11 +53,6 @@ def check_envelopes(pages: DataFrame) -> DataFrame:
     return pages.selectExpr("*", computed_once(last_page=last_page, records=records))
 
 
-def windows(pages: DataFrame) -> DataFrame:
-    """One row per snapshot, with the days that it asked for."""
-    return summarize(pages, SNAPSHOT, **_WINDOW)
-
-
 def with_days(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot and ``order_day`` in its window."""
     days = days_between("start_date", "end_date")
@@ -77,9 +72,9 @@ class Snapshots:
         self._ledger = materialize(_ledger(pages if checked else check_envelopes(pages)))
 
     def during(self, runs: DataFrame) -> Snapshots:
-        """The same snapshots, reading only the bodies from the first to the last of ``runs``."""
+        """The same snapshots, reading only the bodies from the dates of ``runs``."""
         narrowed = copy(self)
-        narrowed._pages = runs_between(self._pages, *run_span(runs))
+        narrowed._pages = Runs.of(runs).select(self._pages)
         return narrowed
 
     @cached_property
@@ -145,7 +140,8 @@ class Snapshots:
         """The responses that count in the ``chosen`` whole snapshots, with their windows."""
         wanted = self._pages_reached().join(chosen, SNAPSHOT)
         wanted = wanted.selectExpr("response_id", *SNAPSHOT, *_WINDOW, "CAST(page_no AS int)")
-        bodies = self._pages.selectExpr("response_id", "landed_at", "body")
+        bodies = probably_matching(self._pages, chosen.select(*SNAPSHOT))
+        bodies = bodies.selectExpr("response_id", "landed_at", "body")
         return join_texts(without_copies(bodies).drop("landed_at"), wanted, "response_id")
 
     def records(self, chosen: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Parquet tables that can be changed in place and recovered after a stop."""
+"""Parquet tables that a run changes all at once or not at all."""

@@ -1,4 +1,4 @@
-"""Marker files and listings on whichever file system a path names (local, HDFS, object store)."""
+"""Small files and listings on whichever file system a path names (local, HDFS, object store)."""
 
 from pyspark.sql import SparkSession
 
@@ -27,11 +27,6 @@ class Folder:
         entries = self._system.listStatus(self._at(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file unless it exists."""
-        if not self.exists(name):
-            self._system.create(self._at(name)).close()
-
     def write_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all."""
         partial = self._at(f"{name}.partial")
@@ -49,7 +44,3 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-
-    def discard(self, name: str) -> None:
-        """Remove a working folder that the caller made in this run."""
-        self._system.delete(self._at(name), True)

@@ -1,25 +1,24 @@
-"""A folder of plain Parquet tables, changed by staging first and publishing afterwards.
+"""A folder of Parquet tables that a run changes all at once or not at all.
 
-Parquet has no transactions, so a run that changes several tables first writes all their new
-content aside, then records a plan, and only then overwrites anything. A stop before the plan leaves
-the tables untouched; a stop after it is finished by publishing the same staged files again::
+Files are never overwritten. A run writes the partitions that it changes to new folders, and then
+publishes a manifest that names the current folders of every table::
 
-    <root>/<table>/...             the tables, readable by any Parquet reader
-    <root>/_tables/<table>         marks a table as published
-    <root>/_staging/<id>/plan      a staged run, with one folder per table beside it
+    <root>/<table>/version=<id>/<partition>=<value>/...
+    <root>/_manifests/<number>
 
-One run may write to a warehouse at a time.
+So each changed row is written once, readers never see half a run, and a run that stops leaves
+nothing to repair: it is simply started again, on whatever has landed by then. One run may write at
+a time.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql import one_of
 from tillhouse.operators.draft import Draft, Drafts
@@ -32,37 +31,25 @@ log = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The folders of each table, relative to the table's own.
+Manifest = Mapping[str, Sequence[str]]
 
-@dataclass(frozen=True)
-class StagedTable:
-    """How to publish one table of a staged run.
-
-    Attributes:
-        name: The table.
-        source: Its staged files, relative to the warehouse; ``None`` if nothing needs copying.
-        schema: The schema of those files, as JSON.
-        partition: The table's partition column, if it has one.
-        replaced: The folder names of the partitions that the staged files replace.
-    """
 
-    name: str
-    source: str | None = None
-    schema: dict | None = None
-    partition: str | None = None
-    replaced: list[str] = field(default_factory=list)
+class ConcurrentRunError(RuntimeError):
+    """Another run was published after this one had read the tables."""
 
 
 @dataclass(frozen=True)
 class StagedRun:
-    """A run whose new content is complete in ``folder`` and may be published."""
+    """A run whose files are complete: the manifest that is to follow number ``basis``."""
 
     run: str
-    folder: str
-    tables: dict[str, StagedTable]
+    basis: int
+    manifest: Manifest
 
 
 class Warehouse:
-    """The tables under ``root``.
+    """The tables under ``root``, as they were when this object was made or last wrote to them.
 
     ``seed`` supplies the rows of a table that the warehouse does not hold yet, for instance from an
     export of the previous database. The first change copies them in; the seed is never written to.
@@ -77,51 +64,71 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self._seed = seed
-        entries = self.root.names()
-        if entries and "_warehouse" not in entries:
-            raise ValueError(f"{root} holds other files; a warehouse needs a folder of its own")
-        self.root.touch("_warehouse")
+        if not self.root.exists("_manifests/0"):
+            if set(self.root.names()) - {"_manifests"}:
+                raise ValueError(f"{root} holds other files; a warehouse needs a folder of its own")
+            self.root.write_text("_manifests/0", "{}")
+        self._number = 0
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the latest manifest. Numbers have no gaps, so none need be listed."""
+        step = 1
+        while step:
+            if self.root.exists(f"_manifests/{self._number + step}"):
+                self._number, step = self._number + step, 2 * step
+            else:
+                step //= 2
+        self._manifest: Manifest = json.loads(self.root.read_text(f"_manifests/{self._number}"))
 
     def holds(self, table: Table) -> bool:
         """Whether a table has been published here."""
-        return self.root.exists(f"_tables/{table.name}")
+        return table.name in self._manifest
+
+    def provides(self, table: Table) -> bool:
+        """Whether a table is held, or can be read from the seed."""
+        return self.holds(table) or (self._seed is not None and self._seed(table) is not None)
+
+    def folders(self, table: Table) -> list[str]:
+        """The folders that make up a table. What a folder holds never changes."""
+        return list(self._manifest.get(table.name, ()))
 
     def read(self, table: Table) -> DataFrame:
-        """The current rows of a table with its bookkeeping columns; empty if there are none."""
+        """The rows of a table with its bookkeeping columns; empty if there are none."""
         if self.holds(table):
-            reader = self.spark.read
-            reader = reader if table.open_ended else reader.schema(table.stored_schema)
-            return reader.parquet(self.root / table.name)
+            return self._scan(table, self.folders(table))
         seeded = self._seed(table) if self._seed else None
         return table.empty(self.spark) if seeded is None else table.align(seeded)
 
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in one or more folders of a partitioned table, each with its ``folder``."""
+        value = f"coalesce(string({table.partition}), '{_NULL_PARTITION}')"
+        folder = f"concat('version=', version, '/{table.partition}=', {value}) AS folder"
+        return self._scan(table, folders, folder)
+
     def draft(self, table: Table) -> Draft:
         """A table as it is now, to plan changes on."""
-        return Draft(self.read(table), table.partition)
+        return Draft(self.read(table), table)
 
     def drafts(self, tables: Iterable[Table]) -> Drafts:
         return {table: self.draft(table) for table in tables}
 
     def adopt(self, *tables: Table) -> None:
         """Copy tables in from the seed, or create them empty, unless they are already held."""
-        missing = [table for table in tables if not self.holds(table)]
-        self.overwrite({table: self.read(table) for table in missing})
+        self.apply("adopt", lambda: Changes(self.drafts(tables)))
 
     def overwrite(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Replace tables in full with rows that are not read from those tables."""
-
-        def write(table: Table) -> None:
-            self._write(table, contents[table], "overwrite")
-            self._mark(table.name)
-
-        concurrently(self.spark, [partial(write, table) for table in contents])
+        """Replace tables in full."""
+        self.apply("overwrite", lambda: Changes({t: Draft(rows) for t, rows in contents.items()}))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add every row to a table, matching columns by name. A missing table is created."""
         rows = table.align(rows)
-        self.finish_stopped_runs()
-        self.adopt(table)
-        self._write(table, rows, "append")
+        self.refresh()
+        if not self.holds(table):
+            rows = self.draft(table).insert(rows).rows
+        added = self._write(table, rows)
+        self.publish(self._staged("append", {table.name: self.folders(table) + added}))
 
     def append_by_position(self, table: Table, rows: DataFrame) -> None:
         """Add rows that have exactly the declared columns in their order, under any names."""
@@ -129,106 +136,96 @@ class Warehouse:
 
     def write_run(self, run: str, table: Table, rows: DataFrame) -> None:
         """Set the rows that a table partitioned by run holds for ``run``."""
-        folder = self.root / f"{table.name}/{table.partition}={run}"
-        table.align(rows).drop(table.partition).write.mode("overwrite").parquet(folder)
-        self._mark(table.name)
+        self.apply(run, lambda: Changes({}, {table: rows}))
 
-    def apply(self, run: str, plan: Callable[[], Changes], resume: bool = False) -> None:
-        """Plan, stage and publish a run, after finishing any that stopped midway.
-
-        With ``resume``, a stopped run of the same name counts as this one and is not planned again.
-        """
-        if run in self.finish_stopped_runs() and resume:
-            return
+    def apply(self, run: str, plan: Callable[[], Changes]) -> None:
+        """Plan a run on the latest tables, stage it and publish it."""
+        self.refresh()
         # A draft often deletes several times by one key, such as the order or the outlet.
         with splitting_hot_keys(self.spark):
             staged = self.stage(run, plan())
-        self._publish_run(staged)
-        self.root.discard(staged.folder)
+        self.publish(staged)
 
     def stage(self, run: str, changes: Changes) -> StagedRun:
-        """Write a run's reports, and put the new content of its tables aside."""
-        folder = f"_staging/{uuid.uuid4().hex}"
-        tables = [partial(self._stage_table, folder, *item) for item in changes.drafts.items()]
-        reports = [partial(self.write_run, run, *item) for item in changes.reports.items()]
-        try:
-            results = concurrently(self.spark, tables + reports)[: len(tables)]
-        except Exception:
-            self.root.discard(folder)
-            raise
-        staged = StagedRun(run, folder, {table.name: table for table in results})
-        self.root.write_text(f"{folder}/plan", json.dumps(asdict(staged)))
-        return staged
-
-    def publish(self, table: StagedTable) -> None:
-        """Make one staged table current. Doing so twice does no harm."""
-        if table.source:
-            schema = StructType.fromJson(table.schema)
-            rows = self.spark.read.schema(schema).parquet(self.root / table.source)
-            if table.partition:
-                self._replace_partitions(table, rows)
-            else:
-                rows.write.mode("overwrite").parquet(self.root / table.name)
-        self._mark(table.name)
-
-    def finish_stopped_runs(self) -> list[str]:
-        """Publish every run that was staged but not finished, and return their names."""
-        finished = []
-        for name in self.root.names("_staging"):
-            entries = self.root.names(f"_staging/{name}")
-            if "plan" in entries and "published" not in entries:
-                plan = json.loads(self.root.read_text(f"_staging/{name}/plan"))
-                tables = {key: StagedTable(**table) for key, table in plan["tables"].items()}
-                log.warning("finishing the stopped run %s", plan["run"])
-                self._publish_run(StagedRun(plan["run"], plan["folder"], tables))
-                finished.append(plan["run"])
-        return finished
-
-    def _mark(self, name: str) -> None:
-        self.root.touch(f"_tables/{name}")
-
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        writer = _laid_out(table, rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.root / table.name, mode=mode, partitionBy=table.partition)
-
-    def _stage_table(self, folder: str, table: Table, draft: Draft) -> StagedTable:
-        if not self.holds(table):
-            # Nobody reads a table before it is marked, so a new one can be staged in place.
-            self._write(table, draft.rows, "overwrite")
-            return StagedTable(table.name)
-        rows, replaced = draft.rows, []
-        if table.partition:
-            values = draft.touched_partitions
-            if not values:
-                return StagedTable(table.name)
-            rows = rows.where(one_of(table.partition, values))
-            replaced = [_partition_folder(table.partition, value) for value in values]
-        rows = _laid_out(table, rows)
-        source = f"{folder}/{table.name}"
-        rows.write.parquet(self.root / source)
-        return StagedTable(table.name, source, rows.schema.jsonValue(), table.partition, replaced)
-
-    def _publish_run(self, staged: StagedRun) -> None:
-        concurrently(self.spark, [partial(self.publish, table) for table in staged.tables.values()])
-        self.root.touch(f"{staged.folder}/published")
-        log.info("run %s published %s", staged.run, ", ".join(staged.tables))
-
-    def _replace_partitions(self, table: StagedTable, rows: DataFrame) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.root / table.name, mode="overwrite", partitionBy=table.partition)
-        # A dynamic overwrite skips partitions that get no rows, but those must end up empty.
-        values = rows.select(table.partition).distinct().collect()
-        filled = {_partition_folder(table.partition, value) for (value,) in values}
-        nothing = rows.drop(table.partition).limit(0)
-        for emptied in set(table.replaced) - filled:
-            nothing.write.mode("overwrite").parquet(self.root / f"{table.name}/{emptied}")
-
-
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows in the table's columns, gathered into few files per partition; large ones are split."""
-    rows = table.align(rows)
-    return rows.hint("rebalance", table.partition) if table.partition else rows
-
-
-def _partition_folder(column: str, value: object) -> str:
-    return f"{column}={_NULL_PARTITION if value is None else value}"
+        """Write a run's changed partitions and its reports, where no reader finds them yet."""
+        writes = {
+            t.name: partial(self._stage_draft, t, draft) for t, draft in changes.drafts.items()
+        }
+        for table, rows in changes.reports.items():
+            writes[table.name] = partial(self._stage_report, table, run, rows)
+        folders = concurrently(self.spark, writes.values())
+        return self._staged(run, dict(zip(writes, folders, strict=True)))
+
+    def publish(self, staged: StagedRun) -> None:
+        """Make all of a staged run current.
+
+        Raises:
+            ConcurrentRunError: If it was planned on tables that are no longer the latest.
+        """
+        name = f"_manifests/{staged.basis + 1}"
+        if self.root.exists(name):
+            raise ConcurrentRunError(f"another run overtook {staged.run}; start it again")
+        self.root.write_text(name, json.dumps(staged.manifest))
+        self._number, self._manifest = staged.basis + 1, staged.manifest
+        log.info("run %s is published as manifest %d", staged.run, self._number)
+
+    def superseded(self) -> list[str]:
+        """The paths of the folders that no table uses: those replaced, and those of stopped runs.
+
+        The warehouse never removes them, since a reader may still have them open.
+        """
+        unused = []
+        for table in (name for name in self.root.names() if not name.startswith("_")):
+            current = set(self._manifest.get(table, ()))
+            in_part = {folder.partition("/")[0] for folder in current} - current
+            for version in self.root.names(table):
+                folders = self._partitions(table, version) if version in in_part else [version]
+                unused += [self.root / f"{table}/{name}" for name in folders if name not in current]
+        return unused
+
+    def _scan(self, table: Table, folders: Collection[str], *more: str) -> DataFrame:
+        paths = [self.root / f"{table.name}/{folder}" for folder in folders]
+        if not paths:
+            return table.empty(self.spark)
+        if table.open_ended:
+            return self.spark.read.parquet(*paths, mergeSchema=len(paths) > 1)
+        rows = self.spark.read.schema(table.stored_schema).option(
+            "basePath", self.root / table.name
+        )
+        return rows.parquet(*paths).selectExpr("* EXCEPT (version)", *more)
+
+    def _staged(self, run: str, changed: Manifest) -> StagedRun:
+        return StagedRun(run, self._number, {**self._manifest, **changed})
+
+    def _stage_draft(self, table: Table, draft: Draft) -> list[str]:
+        if not self.holds(table) or not draft.partition:
+            return self._write(table, draft.rows)
+        if not (values := draft.touched_partitions):
+            return self.folders(table)
+        changed = draft.rows.where(one_of(table.partition, values))
+        return self._folders_without(table, values) + self._write(table, changed)
+
+    def _stage_report(self, table: Table, run: str, rows: DataFrame) -> list[str]:
+        folder = f"{_new_version()}/{table.partition}={run}"
+        table.align(rows).drop(table.partition).write.parquet(self.root / f"{table.name}/{folder}")
+        return [*self._folders_without(table, [run]), folder]
+
+    def _folders_without(self, table: Table, partitions: Iterable[object]) -> list[str]:
+        gone = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return [folder for folder in self.folders(table) if folder.rpartition("=")[2] not in gone]
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows as a new version, with few files per partition, and return its folders."""
+        version, rows = _new_version(), table.align(rows)
+        laid_out = rows.hint("rebalance", table.partition) if table.partition else rows
+        laid_out.write.parquet(self.root / f"{table.name}/{version}", partitionBy=table.partition)
+        return self._partitions(table.name, version) if table.partition else [version]
+
+    def _partitions(self, table: str, version: str) -> list[str]:
+        return [
+            f"{version}/{name}" for name in self.root.names(f"{table}/{version}") if "=" in name
+        ]
+
+
+def _new_version() -> str:
+    return f"version=v{uuid.uuid4().hex}"

@@ -41,7 +41,7 @@ def follow_missing_details(
     no watermark, and it withdraws an alert when the document does arrive in time.
     """
 
-    def plan(batch: DataFrame, run: str) -> Changes:
+    def plan(batch: DataFrame) -> Changes:
         updated = materialize(with_business_date(batch.where("listed_at IS NOT NULL")))
         state = f"""CASE
             WHEN detail_at IS NULL THEN 'missing'
@@ -67,7 +67,7 @@ def follow_missing_details(
 def follow_fetch_health(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep ``FETCH_HEALTH``: responses, failures and delay per entity and ten minutes."""
 
-    def plan(batch: DataFrame, run: str) -> Changes:
+    def plan(batch: DataFrame) -> Changes:
         windows = warehouse.draft(FETCH_HEALTH)
         return Changes({FETCH_HEALTH: windows.upsert(materialize(batch), "entity", "window_start")})
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.casting import convert
-from tillhouse.schema import Table
+from tillhouse.schema import OUTLET_BUCKET, Table
 
 ORDERS = Table(
     "close_order",
@@ -30,11 +30,9 @@ ORDERS = Table(
     """,
     bookkeeping="order_day date",
     partition="order_day",
+    keys=("id", "order_no"),
 )
 
-# Each of these columns is unique among stored headers.
-ORDER_KEYS = ("id", "order_no")
-
 ORDER_DETAILS = Table(
     "close_order_detail",
     """
@@ -91,6 +89,7 @@ ORDER_DETAILS = Table(
     """,
     bookkeeping="outlet_name string, order_day date",
     partition="order_day",
+    keys=("id",),
 )
 
 ORDER_LINES = Table(
@@ -116,6 +115,7 @@ ORDER_LINES = Table(
     """,
     bookkeeping="outlet_name string, order_day date",
     partition="order_day",
+    keys=("id",),
 )
 
 PRODUCTS = Table(
@@ -137,6 +137,8 @@ PRODUCTS = Table(
     length_dimension decimal(18,2), width_dimension decimal(18,2), high_dimension decimal(18,2),
     weight_dimension decimal(18,2), timestamp timestamp_ntz, outlet_name varchar(100)
     """,
+    bookkeeping=f"{OUTLET_BUCKET} int",
+    partition=OUTLET_BUCKET,
 )
 
 PRODUCT_DETAILS = Table(
@@ -173,7 +175,8 @@ PRODUCT_DETAILS = Table(
     length_dimension decimal(18,2), width_dimension decimal(18,2), high_dimension decimal(18,2),
     weight_dimension decimal(18,2), timestamp timestamp_ntz
     """,
-    bookkeeping="outlet_name string",
+    bookkeeping=f"outlet_name string, {OUTLET_BUCKET} int",
+    partition=OUTLET_BUCKET,
 )
 
 # The columns that a bundle's list row and its detail have in common.
@@ -196,12 +199,15 @@ _COMBO_COLUMNS = """
 COMBOS = Table(
     "products_combo",
     f"{_COMBO_COLUMNS}, timestamp timestamp_ntz, outlet_name varchar(100)",
+    bookkeeping=f"{OUTLET_BUCKET} int",
+    partition=OUTLET_BUCKET,
 )
 
 COMBO_DETAILS = Table(
     "products_combo_detail",
     f"{_COMBO_COLUMNS}, items string, timestamp timestamp_ntz",
-    bookkeeping="outlet_name string",
+    bookkeeping=f"outlet_name string, {OUTLET_BUCKET} int",
+    partition=OUTLET_BUCKET,
 )
 
 COMBO_COMPONENTS = Table(
@@ -213,7 +219,8 @@ COMBO_COMPONENTS = Table(
     product_group_name varchar(255), product_variant_name varchar(255),
     product_variant_sku varchar(255), product_has_variant varchar(100)
     """,
-    bookkeeping="outlet_name string",
+    bookkeeping=f"outlet_name string, {OUTLET_BUCKET} int",
+    partition=OUTLET_BUCKET,
 )
 
 PRODUCT_GROUPS = Table(
