@@ -25,11 +25,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql import let
 from tillhouse.llm.batches import (
     changes,
     cuts,
     eight_bytes,
     flat_bytes,
+    offsets_of,
+    owners,
     ranges,
     slices,
     whole_groups,
@@ -101,15 +104,23 @@ def _merged(spans: str) -> str:
     """SQL for the maximal runs that spans cover, given that none lies inside another."""
     opens = "i = 0 OR span.first > spans[i - 1].stop"
     closes = "i = size(spans) - 1 OR span.stop < spans[i + 1].first"
-    return f"""transform(array(sort_array({spans})), spans -> zip_with(
+    runs = f"""zip_with(
         filter(spans, (span, i) -> {opens}), filter(spans, (span, i) -> {closes}),
-        (opening, closing) -> struct(opening.first AS first, closing.stop AS stop)))[0]"""
+        (opening, closing) -> struct(opening.first AS first, closing.stop AS stop))"""
+    return let("spans", f"sort_array({spans})", runs)
+
+
+def _cutting_text(sql: str) -> str:
+    """Offer ``text`` to some SQL as ``bytes``. Spark would copy all of it for each single cut."""
+    return let("bytes", "text", sql)
 
 
 # Casts between binary and string keep the bytes as they are, and only strings can be joined.
-_KEPT = """CAST(array_join(zip_with(
-    array_prepend(spans.stop, 0), array_append(spans.first, length(text)),
-    (since, until) -> CAST(substring(text, since + 1, until - since) AS string)), '') AS binary)"""
+_KEPT = _cutting_text(
+    """CAST(array_join(zip_with(
+        array_prepend(spans.stop, 0), array_append(spans.first, length(bytes)),
+        (since, until) -> string(substring(bytes, since + 1, until - since))), '') AS binary)"""
+)
 
 
 def _beside_texts(texts: DataFrame, per_doc: DataFrame) -> DataFrame:
@@ -132,9 +143,9 @@ def _with_bytes(texts: DataFrame, kinds: DataFrame) -> DataFrame:
     fields = "anchor, digest, copies, crowded, start, length"
     wanted = summarize(kinds, _DOC, kinds=f"collect_list(struct({fields}))")
     holders = texts.join(wanted.hint("shuffle_hash"), _DOC).dropDuplicates(["doc_id", *_DOC])
-    return holders.selectExpr("text", "inline(kinds)").selectExpr(
-        *_KIND, "copies", "crowded", "substring(text, start + 1, length) AS text"
-    )
+    cut = "substring(bytes, k.start + 1, k.length) AS text"
+    filled = f"transform(kinds, k -> struct(k.anchor, k.digest, k.copies, k.crowded, {cut}))"
+    return holders.selectExpr(f"inline({_cutting_text(filled)})")
 
 
 def _crowded_spans(kinds: DataFrame, min_bytes: int) -> DataFrame:
@@ -151,16 +162,14 @@ def _crowded_spans(kinds: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def find_pieces(
-    data: np.ndarray, offsets: np.ndarray, min_bytes: int
+    data: np.ndarray, firsts: np.ndarray, windows: np.ndarray, min_bytes: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, length and anchor of pieces that hold each window of each text exactly once.
+    """The start, length and anchor of pieces that hold so many ``windows`` from each of ``firsts``.
 
     The windows of a piece have their least hash at the same position, the first if it is tied. So
     no two of them are equal, and a piece is shorter than two windows.
     """
-    windows = (np.diff(offsets) - min_bytes + 1).clip(0)
-    if not windows.any():
-        return np.empty((3, 0), np.int64)
+    data = data[firsts[0] : firsts[-1] + windows[-1] + min_bytes - 1]
     hashes, gram = eight_bytes(data) * np.uint64(_GOLDEN_RATIO), 8
     while 6 * gram <= min_bytes:
         folded = hashes[:-gram] ^ hashes[:-gram] >> 29
@@ -173,36 +182,47 @@ def find_pieces(
         step = min(covered, grams - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
 
-    starts = ranges(offsets[:-1], windows)
-    leads = np.flatnonzero(changes(least[starts]))
+    starts = ranges(firsts, windows)
+    least = least[starts - firsts[0]]
+    opens = changes(least)
+    opens[offsets_of(windows)[:-1]] = True
+    leads = np.flatnonzero(opens)
     lengths = np.diff(leads, append=len(starts)) + min_bytes - 1
-    return starts[leads], lengths, hashes[least[starts[leads]] & 0xFFFFFFFF].view(np.int64)
+    return starts[leads], lengths, hashes[least[leads] & 0xFFFFFFFF].view(np.int64)
+
+
+def _stretches(offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """All windows of all texts in stretches of bounded size: the first of each, and how many."""
+    windows = (np.diff(offsets) - min_bytes + 1).clip(0)
+    numbers = offsets_of(-(-windows // _SCAN_BYTES))
+    rows = owners(numbers)
+    skipped = (np.arange(len(rows)) - numbers[rows]) * _SCAN_BYTES
+    return offsets[rows] + skipped, np.minimum(windows[rows] - skipped, _SCAN_BYTES)
 
 
 def _cut_pieces(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        yield pa.concat_batches(
-            _pieces_of(part, min_bytes) for part in slices([batch], _SCAN_BYTES)
+        data, offsets = flat_bytes(batch["text"])
+        firsts, windows = _stretches(offsets, min_bytes)
+        scans = cuts(windows, _SCAN_BYTES)
+        if not scans:
+            continue
+        found = [find_pieces(data, firsts[a:b], windows[a:b], min_bytes) for a, b in scans]
+        starts, lengths, anchors = np.hstack(found)
+        rows = np.searchsorted(offsets, starts, side="right") - 1
+        raw, bounds = data.tobytes(), zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
+        digests = b"".join([xxhash.xxh3_64_digest(raw[start:stop]) for start, stop in bounds])
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(rows) for name in _DOC},
+                "start": (starts - offsets[rows]).astype(np.int32),
+                "length": lengths.astype(np.int32),
+                "anchor": anchors,
+                "digest": np.frombuffer(digests, np.int64),
+            }
         )
 
 
-def _pieces_of(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    data, offsets = flat_bytes(batch["text"])
-    starts, lengths, anchors = find_pieces(data, offsets, min_bytes)
-    rows = np.searchsorted(offsets, starts, side="right") - 1
-    raw, bounds = data.tobytes(), zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
-    digests = b"".join([xxhash.xxh3_64_digest(raw[start:stop]) for start, stop in bounds])
-    return pa.record_batch(
-        {
-            **{name: batch[name].take(rows) for name in _DOC},
-            "start": (starts - offsets[rows]).astype(np.int32),
-            "length": lengths.astype(np.int32),
-            "anchor": anchors,
-            "digest": np.frombuffer(digests, np.int64),
-        }
-    )
-
-
 def _repeated_spans(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, anchors in whole_groups(batches, ["anchor"]):
         sizes = np.diff(flat_bytes(batch["text"])[1][anchors])
@@ -215,9 +235,8 @@ def _block_spans(kinds: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     data, offsets = flat_bytes(kinds["text"])
     windows = np.diff(offsets) - min_bytes + 1
     weights = np.zeros(len(data), np.int8)
-    weights[ranges(offsets[:-1], windows)] = np.repeat(
-        kinds["copies"].to_numpy().clip(0, 2), windows
-    )
+    copies = kinds["copies"].to_numpy().clip(0, 2)
+    weights[ranges(offsets[:-1], windows)] = np.repeat(copies, windows)
     repeated = (weights > 0) & (occurrences(data, weights, min_bytes) > 1)
     first, stop = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
     rows = np.searchsorted(offsets, first, side="right") - 1
