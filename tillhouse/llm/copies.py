@@ -15,17 +15,21 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import ascii_lower, text_or_empty, unwrap, whole_row
-from tillhouse.operators.keys import summarize
+from tillhouse.operators.keys import key_set, matching, not_matching, summarize
 from tillhouse.session import materialize_as_table, materialize_measured, scratch_folder
 
 # The directory is broadcast, and never has more slots than 2 to this power.
 MAX_DEPTH = 20
 _RECORD_BYTES = 64
 _SLOT = "slot long, local_depth int, first_page int, pages int"
+_RECORD = """
+    row struct<doc_id: long, text: string>, key long, overflowing boolean, keep_id long,
+    group_size long, kept boolean, link int, page int
+"""
 
 
 def normalized(text: str = "text") -> Column:
@@ -47,8 +51,8 @@ def local_depths(loads: np.ndarray, capacity: int) -> np.ndarray:
     return depths
 
 
-def _prefix(bits: int) -> Column:
-    return F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
+def _slot(bits: int) -> Column:
+    return (F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")).alias("slot")
 
 
 @dataclass(frozen=True)
@@ -89,7 +93,7 @@ class HashIndex:
 
         page = F.expr("first_page + pmod(hash(row.doc_id), pages)")
         owned = (
-            keyed.withColumn("slot", _prefix(global_depth))
+            keyed.select("*", _slot(global_depth))
             .join(F.broadcast(directory), "slot")
             .select("row", "key", page.alias("page"), F.expr("pages > 1 AS overflowing"))
             .repartitionById(slots[-1]["first_page"] + slots[-1]["pages"], "page")
@@ -99,6 +103,26 @@ class HashIndex:
         stored = spark.read.schema(records.schema).parquet(f"{folder}/pages")
         return cls(directory, stored, global_depth)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "HashIndex":
+        """The index that ``build`` left in a folder, with each row's ``doc_id`` and ``text``."""
+        directory = spark.read.schema(_SLOT).parquet(f"{folder}/directory")
+        records = spark.read.schema(_RECORD).parquet(f"{folder}/pages")
+        return cls(directory, records, directory.count().bit_length() - 1)
+
+    def unseen(
+        self, docs: DataFrame, hash_of: Callable[[Column], Column] = F.xxhash64
+    ) -> DataFrame:
+        """The rows, in all their columns, whose text the index lacks; ``hash_of`` must be its own.
+
+        Only the heads of the buckets that these rows fall in are compared.
+        """
+        probes = docs.select(whole_row(), hash_of(normalized()).alias("key"))
+        buckets = matching(self.directory, probes.select(_slot(self.global_depth)).distinct())
+        pages = buckets.selectExpr("explode(sequence(first_page, first_page + pages - 1)) AS page")
+        heads = matching(self.records.where("kept"), key_set(pages)).select("key", _content())
+        return unwrap(not_matching(probes.select("*", _content()), heads))
+
     def groups(self) -> DataFrame:
         """Every indexed row with ``keep_id``, ``group_size`` and ``kept``; see ``mark_copies``."""
         results = ["row", "keep_id", "group_size", "kept"]
@@ -143,7 +167,7 @@ def _plan_directory(keyed: DataFrame, bucket_bytes: int) -> list[dict[str, int]]
     capacity = max(bucket_bytes, total >> MAX_DEPTH - 2)
     bits = min(MAX_DEPTH, (total // capacity).bit_length() + 3)
     once, with_copies = np.zeros((2, 1 << bits), np.int64)
-    for prefix, *loads in keys.groupBy(_prefix(bits)).sum("once", "with_copies").collect():
+    for prefix, *loads in keys.groupBy(_slot(bits)).sum("once", "with_copies").collect():
         once[prefix], with_copies[prefix] = loads
 
     depths = local_depths(once, capacity).tolist()

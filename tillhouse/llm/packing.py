@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.keys import summarize
 from tillhouse.session import materialize_as_table, materialize_lookup
 
 
@@ -87,6 +88,32 @@ def pack_batches(
     )
 
 
+def fill_batches(
+    placed: DataFrame, docs: DataFrame, token_ids: Column, pad_id: int, max_length: int = 2048
+) -> DataFrame:
+    """The batches of ``pack_batches`` as a trainer reads them, one row each.
+
+    Beside ``batch_id`` and ``bucket``, that row has the padded ``input_ids`` and the real
+    ``lengths`` of its sequences by slot. ``docs`` must have each packed ``doc_id`` once, null
+    included.
+    """
+    cut = f"""transform(sequence(0, size(ids) - 1, {max_length}),
+        first -> struct(first AS first_token, slice(ids, first + 1, {max_length}) AS part))"""
+    # As a struct, a null id matches itself.
+    parts = docs.select(F.struct("doc_id").alias("doc"), token_ids.alias("ids")).selectExpr(
+        "doc", f"inline(IF(size(ids) > 0, {cut}, NULL))"
+    )
+    padded = f"part || array_repeat({pad_id}, padded_length - n_tokens) AS ids"
+    batches = summarize(
+        placed.withColumn("doc", F.struct("doc_id")).join(parts, ["doc", "first_token"]),
+        ["batch_id", "bucket"],
+        slots=f"sort_array(collect_list(struct(slot, n_tokens, {padded})))",
+    )
+    return batches.selectExpr(
+        "* EXCEPT (slots)", "slots.ids AS input_ids", "slots.n_tokens AS lengths"
+    )
+
+
 def _number(sequences: DataFrame, slices: Column, seed: int) -> DataFrame:
     """Add each sequence's ``number`` in its bucket: its place in its slice, after earlier ones."""
     identity = ["doc_id", "tokens", "first_token"]

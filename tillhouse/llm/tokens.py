@@ -1,14 +1,17 @@
-"""Count the tokens of texts with a published byte-level BPE vocabulary."""
+"""Tokenize texts with a published byte-level BPE vocabulary."""
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How these vocabularies split a text before merging bytes.
@@ -39,18 +42,29 @@ def stretches(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def token_count(spark: SparkSession, text: str = "text", ranks_path: str | None = None) -> Column:
-    """The number of tokens of a whole text, plus one for the end-of-text token. Null is empty.
+def token_ids(spark: SparkSession, text: str = "text", ranks_path: str | None = None) -> Column:
+    """The tokens of a whole text and then the end-of-text token, the first free id. Null is empty.
 
     The vocabulary is broadcast, so only the calling machine needs its file.
     """
+    return _tokenizer(spark, ranks_path, np.int32, pa.list_(pa.int32()))(text)
+
+
+def token_count(spark: SparkSession, text: str = "text", ranks_path: str | None = None) -> Column:
+    """The number of ``token_ids``, which themselves never leave the task."""
+    return _tokenizer(spark, ranks_path, len, pa.int64())(text)
+
+
+def _tokenizer(
+    spark: SparkSession, ranks_path: str | None, finish: Callable, result: pa.DataType
+) -> Callable[[str], Column]:
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
-    @F.arrow_udf("long")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder(ranks.value).encode_ordinary
+    @F.arrow_udf(from_arrow_type(result))
+    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode, end = encoder(ranks.value).encode_ordinary, len(ranks.value)
         for texts in batches:
-            parts = (stretches(text.as_py() or "") for text in texts)
-            yield pa.array([1 + sum(map(len, map(encode, part))) for part in parts], pa.int64())
+            encoded = (chain(*map(encode, stretches(text.as_py() or ""))) for text in texts)
+            yield pa.array((finish([*tokens, end]) for tokens in encoded), result)
 
-    return count(text)
+    return tokenize
