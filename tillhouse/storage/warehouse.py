@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,7 +116,7 @@ class Warehouse:
 
     def adopt(self, *tables: Table) -> None:
         """Copy tables in from the seed, or create them empty, unless they are already held."""
-        self.apply("adopt", lambda: Changes(self.drafts(tables)))
+        self.apply("adopt", lambda: Changes(self.drafts(filterfalse(self.holds, tables))))
 
     def overwrite(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace tables in full."""
