@@ -39,6 +39,7 @@ from tillhouse.llm.batches import (
 )
 from tillhouse.llm.bwt import MAX_BLOCK_BYTES, occurrences
 from tillhouse.llm.columns import shuffle_tasks, text_or_empty
+from tillhouse.llm.scratch import settle
 from tillhouse.operators.keys import lookup, matching, summarize
 
 BLOCK_BYTES = 1 << 19
@@ -76,7 +77,7 @@ def remove_repeated_substrings(
     )
     pieces = texts.drop("doc_id").mapInArrow(partial(_cut_pieces, min_bytes), _PIECES)
     shared = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
-    suspects = matching(pieces, lookup(shared))
+    suspects = settle(matching(pieces, lookup(shared)))
 
     kinds = _with_bytes(texts, _kinds(suspects, min(max_kinds or fitting, fitting)))
     indexed = (
