@@ -25,6 +25,7 @@ HEAD_ENERGY = 0.85
 CHUNK_CANDIDATES = 256
 # Bounds are widened by this share of |q| |x|, which is far more than doubles can be off by.
 ROUNDING = 1e-9
+MAX_SCORE = 2**63 - 1
 
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
@@ -32,14 +33,14 @@ _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", p
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, where each component x of ``embedding`` is ``floor(scale * x)``.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if the
-    vector is so long that a product with it may not fit 64 bits.
+    Rows take no part if their id or vector is null, or if a component is null or not finite. A
+    component beyond 64 bits becomes the nearest value that fits.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # Null and NaN components carry through the sum, and neither passes the comparison.
-    energy = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    return embeddings.where(F.col("vec_id").isNotNull() & (energy < 2.0**63)).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+    # Neither null nor NaN passes the comparison.
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    return embeddings.where(F.col("vec_id").isNotNull() & finite).select(
+        F.col("vec_id").cast("long"), vector.alias("vector")
     )
 
 
@@ -55,8 +56,8 @@ def top_inner_products(
     Both inputs are as ``quantize`` returns them. A candidate with the query's own id is passed
     over, and ties go to the smaller id. Shorter vectors count as padded with zeros. Repeated
     candidate rows each take a rank; of queries that share an id, the greatest vector is searched
-    once. Without queries or candidates the result is empty. The block sizes bound the memory of a
-    task.
+    once. A score beyond ``MAX_SCORE`` on either side counts as that limit. Without queries or
+    candidates the result is empty. The block sizes bound the memory of a task.
     """
     queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     candidates = candidates.select("vec_id", "vector")
@@ -166,7 +167,7 @@ def search_block(queries: Block, candidates: Block, k: int) -> Outcome:
     for start in range(0, len(candidates.ids), CHUNK_CANDIDATES):
         chunk = slice(start, start + CHUNK_CANDIDATES)
         reach = queries.lengths * candidates.lengths[start]
-        needed = to_beat - ROUNDING * reach
+        needed = np.where(to_beat > -MAX_SCORE, to_beat - ROUNDING * reach, -np.inf)
         active = np.flatnonzero(reach >= needed)
         if not len(active):
             break
@@ -175,7 +176,7 @@ def search_block(queries: Block, candidates: Block, k: int) -> Outcome:
         others = queries.ids[active, None] != candidates.ids[chunk]
         query, candidate = np.nonzero((bounds >= needed[active, None]) & others)
         query, candidate = active[query], candidate + start
-        scores = _products(queries.vectors, query, candidates.vectors, candidate)
+        scores = _products(queries, query, candidates, candidate)
         full_products += len(scores)
 
         best = np.hstack([best, [query, candidates.ids[candidate], scores]])
@@ -188,10 +189,14 @@ def search_block(queries: Block, candidates: Block, k: int) -> Outcome:
     return Outcome(np.array([queries.ids[best[0]], best[1], best[2]]), full_products)
 
 
-def _products(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
+def _products(left: Block, i: np.ndarray, right: Block, j: np.ndarray) -> np.ndarray:
     """The inner products of the given pairs of rows, a few thousand pairs at a time."""
     scores = np.empty(len(i), np.int64)
     for start in range(0, len(i), 4096):
         pairs = slice(start, start + 4096)
-        scores[pairs] = np.einsum("pd,pd->p", left[i[pairs]], right[j[pairs]])
+        scores[pairs] = np.einsum("pd,pd->p", left.vectors[i[pairs]], right.vectors[j[pairs]])
+    # Only the products of very long vectors can have overflowed.
+    for pair in np.flatnonzero(left.lengths[i] * right.lengths[j] > MAX_SCORE / 2):
+        exact = math.sumprod(left.vectors[i[pair]].tolist(), right.vectors[j[pair]].tolist())
+        scores[pair] = max(-MAX_SCORE, min(exact, MAX_SCORE))
     return scores
