@@ -28,6 +28,12 @@ BOUNDARY = 0xFF
 SYMBOLS = 256
 
 
+def check_order(order: int) -> None:
+    """A gram has to fit a positive 64-bit integer."""
+    if not 1 <= order <= 6:
+        raise ValueError("the order must be from 1 to 6")
+
+
 def byte_grams(order: int, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The longest gram of every byte and of the end of each text, and the offset of each text."""
     data, offsets = flat_bytes(texts)
@@ -62,8 +68,7 @@ class PpmModel:
     @classmethod
     def train(cls, docs: DataFrame, order: int = 4) -> "PpmModel":
         """Count every byte of every ``text``; null is empty. With no rows, symbols are alike."""
-        if not 1 <= order <= 6:
-            raise ValueError("the order must be from 1 to 6")
+        check_order(order)
         grams = count_keys(docs, partial(byte_grams, order), "long")
         edges = summarize(_at_every_depth(grams, order), ["depth", "gram"], count="sum(count)")
         edges = settle(edges)
