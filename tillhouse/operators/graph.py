@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.keys import lookup, summarize, union_all
+from tillhouse.operators.keys import lookup, salted_lookup, summarize, union_all
 from tillhouse.session import materialize_as_table, materialize_measured
 
 _next_state = partial(materialize_measured, keep=materialize_as_table)
@@ -15,6 +15,7 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
 
     ``nodes`` has one row per ``id``; ``parent`` is another of these ids, or null for a root. The
     result has ``id``, ``root_id`` and ``depth``, the last two null for nodes that lead into a loop.
+    The nodes that point at one ancestor are spread over all tasks.
     """
     start = nodes.selectExpr(
         "id",
@@ -28,7 +29,7 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     while newly_rooted:
         hops = union_all([current, *settled]).toDF("target", "next_target", "more", "next_rooted")
         settled.append(current.where("rooted"))
-        jumped = current.where("NOT rooted").join(hops, "target", "left")
+        jumped = salted_lookup(current.where("NOT rooted"), hops, "target", spread_by="id")
         current, newly_rooted = _next_state(
             jumped.selectExpr(
                 "id", "next_target AS target", "steps + more AS steps", "next_rooted AS rooted"

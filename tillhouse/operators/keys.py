@@ -50,6 +50,19 @@ def lookup(grouped: DataFrame) -> DataFrame:
     return grouped.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
+def salted_lookup(
+    rows: DataFrame, summary: DataFrame, key: str, spread_by: str, salts: int = 1024
+) -> DataFrame:
+    """Left-join rows with a ``summary`` that is unique in ``key``, whatever share one key holds.
+
+    A key's rows are dealt to ``salts`` groups by another column, and only one row of each group
+    fetches the summary. Unlike ``lookup``, this does not rely on adaptive execution.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
+    fetched = salted.select(key, "_salt").distinct().join(summary, key)
+    return salted.join(fetched, [key, "_salt"], "left").drop("_salt")
+
+
 def distinct_keys(keys: DataFrame) -> DataFrame:
     """Each key once, for a single join with rows that may be skewed on it."""
     return lookup(keys.distinct())
