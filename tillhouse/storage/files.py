@@ -1,5 +1,7 @@
 """Small files and listings on whichever file system a path names (local, HDFS, object store)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,8 +30,8 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all."""
-        partial = self._at(f"{name}.partial")
+        """Create a file that readers see whole or not at all, even if two write it at once."""
+        partial = self._at(f"{name}.{uuid.uuid4().hex}.partial")
         stream = self._system.create(partial)
         try:
             stream.write(text.encode())
