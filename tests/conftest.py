@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
     root = str(Path(__file__).resolve().parents[1])
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -90,7 +90,7 @@ def outcomes(request, spark):
             rows=result.toArrow().to_pylist(), types=result.dtypes, plans=[*found, _plan_of(result)]
         )
 
-    queries, pool, frame = available(), ThreadPoolExecutor(max_workers=3), type(spark.range(0))
+    queries, pool, frame = available(), ThreadPoolExecutor(max_workers=4), type(spark.range(0))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frame, "write", property(noting_the_plan(frame.write.fget)))
         patch.setattr(frame, "checkpoint", noting_the_plan(frame.checkpoint))

@@ -30,6 +30,10 @@ _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A refresh has more distinct stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # That cache is per class loader, and no job brings classes that would need a loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, which is slow for wide tables.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
