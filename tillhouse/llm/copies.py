@@ -9,13 +9,10 @@ Each page has an owner task. It chains the different texts that share a key by c
 bytes, and writes the page to the shared folder. A hash never decides that two texts are equal.
 """
 
-import json
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import ascii_lower, text_or_empty, unwrap, whole_row
@@ -25,7 +22,7 @@ from tillhouse.session import materialize_as_table, materialize_measured, scratc
 # The directory is broadcast, and never has more slots than 2 to this power.
 MAX_DEPTH = 20
 _RECORD_BYTES = 64
-_SLOT = "slot long, local_depth int, first_page int, pages int"
+_BUCKET = "prefix long, local_depth int, first_page int, pages int"
 _RECORD = """
     row struct<doc_id: long, text: string>, key long, overflowing boolean, keep_id long,
     group_size long, kept boolean, link int, page int
@@ -37,18 +34,35 @@ def normalized(text: str = "text") -> Column:
     return ascii_lower(text_or_empty(text))
 
 
-def local_depths(loads: np.ndarray, capacity: int) -> np.ndarray:
-    """Split buckets until each fits, and return the depth of the bucket behind each slot.
+def split_buckets(loads: DataFrame, bits: int, capacity: int) -> DataFrame:
+    """The buckets that are left once every overfull one has been split, down to ``bits`` at most.
 
-    ``loads`` has the bytes of each key prefix of some length; no bucket is split beyond that.
+    ``loads`` has key prefixes of that length as ``slot``, with the bytes of their texts counted
+    ``once`` and ``with_copies``. A half is never fuller than the whole, so all splits are decided
+    together: a key range is a bucket if it fits and the range that it is half of does not.
     """
-    depths = np.zeros(1, np.int64)
-    for depth in range(len(loads).bit_length() - 1):
-        overfull = (depths == depth) & (loads.reshape(len(depths), -1).sum(axis=1) > capacity)
-        if not overfull.any():
-            break
-        depths = np.repeat(depths + overfull, 2)
-    return depths
+    totals = {"once": "sum(once)", "with_copies": "sum(with_copies)"}
+    unused = loads.sparkSession.range(1 << bits, numPartitions=1).selectExpr("id", "0L", "0L")
+    slots = summarize(loads.select("slot", *totals).union(unused), ["slot"], **totals)
+    enclosing = slots.selectExpr("*", f"explode(sequence(0, {bits})) AS local_depth").selectExpr(
+        "*", f"shiftright(slot, {bits} - local_depth) AS prefix"
+    )
+    first_page = f"sum(pages) OVER (ORDER BY shiftleft(prefix, {bits} - local_depth)) - pages"
+    return (
+        summarize(enclosing, ["local_depth", "prefix"], **totals)
+        .selectExpr("*", "sum(once) OVER (PARTITION BY local_depth, prefix DIV 2) AS unsplit")
+        .where(f"local_depth = 0 OR unsplit > {capacity}")
+        .where(f"local_depth = {bits} OR once <= {capacity}")
+        .selectExpr("*", f"int(greatest(1, ceil(with_copies / {2 * capacity}))) AS pages")
+        .selectExpr("prefix", "local_depth", f"int({first_page}) AS first_page", "pages")
+    )
+
+
+def double_directory(buckets: DataFrame, global_depth: int) -> DataFrame:
+    """Every ``slot`` with its bucket. Each doubling that a bucket sat out doubles its slots."""
+    slots = f"shiftleft(1L, {global_depth} - local_depth)"
+    own = f"sequence(prefix * {slots}, (prefix + 1) * {slots} - 1)"
+    return buckets.selectExpr(f"explode({own}) AS slot", "* EXCEPT (prefix)")
 
 
 def _slot(bits: int) -> Column:
@@ -84,19 +98,19 @@ class HashIndex:
         spark = docs.sparkSession
         folder = folder or scratch_folder(spark, "hash-index")
         keyed = docs.select(whole_row(), hash_of(normalized()).alias("key"))
-        slots = _plan_directory(keyed, bucket_bytes)
-        global_depth = len(slots).bit_length() - 1
-        listed = F.from_json(F.lit(json.dumps(slots)), f"array<struct<{_SLOT}>>")
-        planned = spark.range(1, numPartitions=1).select(F.inline(listed))
-        planned.write.parquet(f"{folder}/directory")
-        directory = spark.read.schema(_SLOT).parquet(f"{folder}/directory")
+        shape = Observation()
+        _plan_buckets(keyed, bucket_bytes).observe(
+            shape, F.max("local_depth").alias("depth"), F.sum("pages").alias("pages")
+        ).write.parquet(f"{folder}/buckets")
+        global_depth = shape.get["depth"]
+        directory = double_directory(_read_buckets(spark, folder), global_depth)
 
         page = F.expr("first_page + pmod(hash(row.doc_id), pages)")
         owned = (
             keyed.select("*", _slot(global_depth))
             .join(F.broadcast(directory), "slot")
             .select("row", "key", page.alias("page"), F.expr("pages > 1 AS overflowing"))
-            .repartitionById(slots[-1]["first_page"] + slots[-1]["pages"], "page")
+            .repartitionById(shape.get["pages"], "page")
         )
         records = _chain(owned)
         records.write.partitionBy("page").parquet(f"{folder}/pages", compression="zstd")
@@ -106,9 +120,10 @@ class HashIndex:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "HashIndex":
         """The index that ``build`` left in a folder, with each row's ``doc_id`` and ``text``."""
-        directory = spark.read.schema(_SLOT).parquet(f"{folder}/directory")
+        buckets = _read_buckets(spark, folder)
+        (global_depth,) = buckets.select(F.max("local_depth")).first()
         records = spark.read.schema(_RECORD).parquet(f"{folder}/pages")
-        return cls(directory, records, directory.count().bit_length() - 1)
+        return cls(double_directory(buckets, global_depth), records, global_depth)
 
     def unseen(
         self, docs: DataFrame, hash_of: Callable[[Column], Column] = F.xxhash64
@@ -159,27 +174,18 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     return HashIndex.build(docs).groups()
 
 
-def _plan_directory(keyed: DataFrame, bucket_bytes: int) -> list[dict[str, int]]:
-    """The directory's slots, from a histogram of key prefixes of at most ``MAX_DEPTH`` bits."""
+def _plan_buckets(keyed: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The buckets for some rows, from a histogram of key prefixes of at most ``MAX_DEPTH`` bits."""
     size = f"coalesce(octet_length(row.text), 0) + {_RECORD_BYTES}L"
     keys = summarize(keyed, ["key"], once=f"max({size})", with_copies=f"sum({size})")
     keys, total = materialize_measured(keys, "sum(once)", keep=materialize_as_table)
     capacity = max(bucket_bytes, total >> MAX_DEPTH - 2)
     bits = min(MAX_DEPTH, (total // capacity).bit_length() + 3)
-    once, with_copies = np.zeros((2, 1 << bits), np.int64)
-    for prefix, *loads in keys.groupBy(_slot(bits)).sum("once", "with_copies").collect():
-        once[prefix], with_copies[prefix] = loads
-
-    depths = local_depths(once, capacity).tolist()
-    loads = with_copies.reshape(len(depths), -1).sum(axis=1)
-    slots, first_page = [], 0
-    while (start := len(slots)) < len(depths):
-        end = start + (len(depths) >> depths[start])
-        pages = max(1, math.ceil(loads[start:end].sum() / (2 * capacity)))
-        bucket = {"local_depth": depths[start], "first_page": first_page, "pages": pages}
-        slots += [{"slot": slot, **bucket} for slot in range(start, end)]
-        first_page += pages
-    return slots
+    return split_buckets(keys.select("*", _slot(bits)), bits, capacity)
+
+
+def _read_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_BUCKET).parquet(f"{folder}/buckets")
 
 
 def _content() -> Column:
