@@ -1,28 +1,39 @@
 """Exact top-k inner-product search over integer vectors.
 
-Queries and candidates are cut into blocks, and each pair of blocks is a task. A task goes through
-its candidates by descending length and prunes twice with the Cauchy-Schwarz inequality: a query is
-finished once ``|q| |x|`` falls below its k-th best score, and a candidate is passed over if its
-partial product over the leading singular directions, plus the product of the remaining lengths,
-does. See Li et al. (2017), "FEXIPRO: Fast and Exact Inner Product Retrieval in Recommender
-Systems". Whatever is not pruned is scored in integers, so rounding never decides a rank.
+Candidates are cut into blocks by descending length, and a block of them meets a block of queries in
+a task. The Cauchy-Schwarz inequality prunes three times:
+
+1. The longest candidates give each query a *floor*, a score that its best are sure to reach. The
+   query is not even sent to the blocks in which ``|q| |x|`` is below that.
+2. A task goes through its candidates by descending length, and a query is finished once ``|q| |x|``
+   falls below its k-th best score.
+3. A candidate is passed over if its partial product over the leading singular directions, plus the
+   product of the remaining lengths, does.
+
+See Li et al. (2017), "FEXIPRO: Fast and Exact Inner Product Retrieval in Recommender Systems".
+Whatever is not pruned is scored in integers, so rounding never decides a rank.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import flat_lists, owners, run_offsets
-from tillhouse.llm.columns import shuffle_tasks
+from tillhouse.llm.batches import flat_lists, offsets_of, owners, run_offsets
+from tillhouse.llm.columns import shuffle_tasks, uniform
 
 # The share of all squared length that the partial products cover.
 HEAD_ENERGY = 0.85
 CHUNK_CANDIDATES = 256
+# About so many of the longest candidates set the floors. They are broadcast.
+FLOOR_CANDIDATES = 1024
+GRADES_PER_OCTAVE = 16
 # Bounds are widened by this share of |q| |x|, which is far more than doubles can be off by.
 ROUNDING = 1e-9
 MAX_SCORE = 2**63 - 1
@@ -61,13 +72,14 @@ def top_inner_products(
     """
     queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     candidates = candidates.select("vec_id", "vector")
-    rows = max(1, math.ceil(queries.count() / query_block))
-    columns = max(1, math.ceil(candidates.count() / candidate_block))
     basis = candidates.sparkSession.sparkContext.broadcast(leading_directions(candidates))
+    order = LengthOrder.of(candidates)
+    rows = max(1, math.ceil(queries.count() / query_block))
+    columns = max(1, math.ceil(order.starts[-1] / candidate_block))
     tasks = min(rows * columns, shuffle_tasks(candidates))
 
-    def tiled(vectors: DataFrame, own: str, blocks: int, other: str, partners: int) -> DataFrame:
-        placed = vectors.withColumns({own: _block(blocks), other: _every_block(partners)})
+    def tiled(vectors: DataFrame, row: str, column: str) -> GroupedData:
+        placed = vectors.selectExpr("*", f"{row} AS row", f"{column} AS column")
         return placed.repartition(tasks, "row", "column").groupBy("row", "column")
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
@@ -76,21 +88,93 @@ def top_inner_products(
         sides = (Block.of(side, basis.value) for side in (asked, offered))
         return pa.table(list(search_block(*sides, k).hits), schema=_HITS)
 
-    hits = (
-        tiled(queries, "row", rows, "column", columns)
-        .cogroup(tiled(candidates, "column", columns, "row", rows))
-        .applyInArrow(search_tile, "query_id long, vec_id long, score long")
+    asking = tiled(
+        with_floors(queries, candidates, order, basis, k).where("within_reach > 0"),
+        row=f"pmod(xxhash64(vec_id), {rows})",
+        column=f"explode(sequence(0L, (within_reach - 1) DIV {candidate_block}))",
+    )
+    offering = tiled(
+        candidates.withColumn("place", order.place()),
+        row=f"explode(sequence(0L, {rows - 1}))",
+        column=f"place DIV {candidate_block}",
+    )
+    hits = asking.cogroup(offering).applyInArrow(
+        search_tile, "query_id long, vec_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+@dataclass(frozen=True)
+class LengthOrder:
+    """All vectors by descending length, without a global sort.
+
+    A *grade* holds the lengths within a few percent of each other, in the order of a hash. Vectors
+    of 64-bit integers have no more than about 1,200 grades, however many they are.
+
+    Attributes:
+        grades: Those that occur, from the longest down.
+        starts: The place of the first vector of each, and then the number of all vectors.
+    """
+
+    grades: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: DataFrame) -> "LengthOrder":
+        histogram = sorted(vectors.groupBy(_grade()).count().collect(), reverse=True)
+        grades, counts = np.array(histogram, np.int64).reshape(-1, 2).T
+        return cls(grades, offsets_of(counts))
+
+    def place(self) -> Column:
+        """About where a row stands: always among the places of its own grade."""
+        starts = F.lit(self.starts)
+        number = F.array_position(F.lit(self.grades), _grade()).cast("int")
+        first, stop = F.get(starts, number - 1), F.get(starts, number)
+        return first + F.floor(uniform("vec_id", "vector") * (stop - first))
 
+    def reaching(self, lengths: np.ndarray) -> np.ndarray:
+        """For each length, how many of the first places hold all vectors that are as long."""
+        longest = 2 ** (self.grades / GRADES_PER_OCTAVE) * (1 + ROUNDING)
+        return self.starts[np.searchsorted(-longest, -lengths, side="right")]
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+def _grade() -> Column:
+    squared = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
+    return F.ceil(F.log2(F.greatest(squared, F.lit(1.0))) * GRADES_PER_OCTAVE / 2).alias("grade")
+
+
+def with_floors(
+    queries: DataFrame, candidates: DataFrame, order: LengthOrder, basis: Broadcast, k: int
+) -> DataFrame:
+    """Add each query's ``floor``, and how many places in ``order`` are ``within_reach`` of it.
+
+    The floor is the k-th best score among the longest candidates. Any others would do as well, only
+    with a lower floor, so their choice never changes a result.
+    """
+    wanted = max(FLOOR_CANDIDATES, 2 * k)
+    longest = candidates.where(order.place() < wanted).limit(2 * wanted).toArrow()
+    block = candidates.sparkSession.sparkContext.broadcast(Block.of(longest, basis.value))
+    schema = "vec_id long, vector array<long>, floor double, within_reach long"
+    return queries.mapInArrow(partial(_floors, block, order, basis, k), schema)
+
+
+def _floors(
+    longest: Broadcast,
+    order: LengthOrder,
+    basis: Broadcast,
+    k: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, FLOOR_CANDIDATES):
+            rows = batch.slice(start, FLOOR_CANDIDATES)
+            asked = Block.of(pa.table(rows), basis.value)
+            floors = search_block(asked, longest.value, k).to_beat
+            # An integer vector that is shorter than 1 is zero, and so is its floor.
+            within_reach = order.reaching(floors / asked.lengths.clip(1))
+            ranked = rows.take(asked.rows).append_column("floor", floors)
+            yield ranked.append_column("within_reach", within_reach)
 
 
 def leading_directions(vectors: DataFrame) -> np.ndarray:
@@ -131,13 +215,18 @@ def _matrix(vectors: pa.Array, least_width: int = 0) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Block:
-    """Vectors by descending length, with their rotated heads and the length of what is left."""
+    """Vectors by descending length, with their rotated heads and the length of what is left.
+
+    ``rows`` tells where each was in the input, and ``floors`` below which score it needs no hit.
+    """
 
+    rows: np.ndarray
     ids: np.ndarray
     vectors: np.ndarray
     lengths: np.ndarray
     heads: np.ndarray
     residuals: np.ndarray
+    floors: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table, basis: np.ndarray) -> "Block":
@@ -148,21 +237,31 @@ class Block:
         vectors = vectors[order]
         heads = vectors.astype(float) @ basis
         residuals = np.linalg.norm(vectors - heads @ basis.T, axis=1)
-        return cls(rows["vec_id"].to_numpy()[order], vectors, lengths[order], heads, residuals)
+        ids, floors = rows["vec_id"].to_numpy()[order], np.full(len(order), -np.inf)
+        if "floor" in rows.column_names:
+            floors = rows["floor"].to_numpy()[order]
+        return cls(order, ids, vectors, lengths[order], heads, residuals, floors)
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """Rows of query ids, candidate ids and scores, and the number of products computed in full."""
+    """What the search of one block found.
+
+    Attributes:
+        hits: Rows of query ids, candidate ids and scores.
+        to_beat: Each query's k-th best score, or its floor if it has fewer hits.
+        full_products: The number of products that were computed in full.
+    """
 
     hits: np.ndarray
+    to_beat: np.ndarray
     full_products: int
 
 
 def search_block(queries: Block, candidates: Block, k: int) -> Outcome:
-    """The ``k`` best candidates of one block for each query of another."""
+    """The ``k`` best candidates of one block for each query of another, down to its floor."""
     best = np.empty((3, 0), np.int64)
-    to_beat = np.full(len(queries.ids), -np.inf)
+    to_beat = queries.floors.copy()
     full_products = 0
     for start in range(0, len(candidates.ids), CHUNK_CANDIDATES):
         chunk = slice(start, start + CHUNK_CANDIDATES)
@@ -186,7 +285,7 @@ def search_block(queries: Block, candidates: Block, k: int) -> Outcome:
         place = np.arange(offsets[-1]) - offsets[owners(offsets)]
         to_beat[best[0, place == k - 1]] = best[2, place == k - 1]
         best = best[:, place < k]
-    return Outcome(np.array([queries.ids[best[0]], best[1], best[2]]), full_products)
+    return Outcome(np.array([queries.ids[best[0]], best[1], best[2]]), to_beat, full_products)
 
 
 def _products(left: Block, i: np.ndarray, right: Block, j: np.ndarray) -> np.ndarray:
