@@ -23,6 +23,8 @@ from tillhouse.llm.feistel import Feistel, walk
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# First digits and lengths of airline cards, of bank cards, and of fuel cards and national schemes.
+_ISSUED_CARD = re.compile("1.{14}|[2-6].{12,18}|[7-9].{15,18}")
 
 _FOUND = pa.list_(pa.struct([("kind", pa.string()), ("first", pa.int32()), ("stop", pa.int32())]))
 _RESULT = pa.struct([("text", pa.string()), ("pseudonyms", _FOUND)])
@@ -58,7 +60,7 @@ def iban_digits(country: str, account: str) -> str:
 def _card(cipher: Feistel, value: str) -> str | None:
     """The first digit, which tells the kind of issuer, stays, and the check digit is made anew."""
     number = _digits(value)
-    if number[0] not in "23456" or luhn_digit(number[:-1]) != number[-1]:
+    if not _ISSUED_CARD.fullmatch(number) or luhn_digit(number[:-1]) != number[-1]:
         return None
     body = number[0] + _within_classes(cipher, number[1:-1], f"card {number[0]}")
     return _refill(value, body + luhn_digit(body))
