@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keys import summarize
+from tillhouse.operators.keys import first_per_key, lookup, summarize
 from tillhouse.session import materialize_as_table, materialize_lookup
 
 
@@ -94,8 +94,9 @@ def fill_batches(
     """The batches of ``pack_batches`` as a trainer reads them, one row each.
 
     Beside ``batch_id`` and ``bucket``, that row has the padded ``input_ids`` and the real
-    ``lengths`` of its sequences by slot. ``docs`` must have each packed ``doc_id`` once, null
-    included.
+    ``lengths`` of its sequences by slot. ``docs`` must have each packed ``doc_id``, null included,
+    and may repeat rows, as a mix does. Where different texts share an id, a slot gets the least of
+    their sequences that have its start and length.
     """
     cut = f"""transform(sequence(0, size(ids) - 1, {max_length}),
         first -> struct(first AS first_token, slice(ids, first + 1, {max_length}) AS part))"""
@@ -103,9 +104,11 @@ def fill_batches(
     parts = docs.select(F.struct("doc_id").alias("doc"), token_ids.alias("ids")).selectExpr(
         "doc", f"inline(IF(size(ids) > 0, {cut}, NULL))"
     )
+    sequence = ["doc", "first_token", "n_tokens"]
+    parts = first_per_key(parts.withColumn("n_tokens", F.size("part")), sequence, "part")
     padded = f"part || array_repeat({pad_id}, padded_length - n_tokens) AS ids"
     batches = summarize(
-        placed.withColumn("doc", F.struct("doc_id")).join(parts, ["doc", "first_token"]),
+        placed.withColumn("doc", F.struct("doc_id")).join(lookup(parts), sequence),
         ["batch_id", "bucket"],
         slots=f"sort_array(collect_list(struct(slot, n_tokens, {padded})))",
     )
