@@ -7,22 +7,33 @@ so a bucket that is swollen by copies gets overflow *pages* instead, with its ro
 
 Each page has an owner task. It chains the different texts that share a key by comparing their
 bytes, and writes the page to the shared folder. A hash never decides that two texts are equal.
+Pages are never changed: an index grows into a new folder, and shares those that it leaves alone.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import ascii_lower, text_or_empty, unwrap, whole_row
-from tillhouse.operators.keys import key_set, matching, not_matching, summarize
-from tillhouse.session import materialize_as_table, materialize_measured, scratch_folder
+from tillhouse.operators.keys import key_set, matching, not_matching, summarize, union_all
+from tillhouse.session import (
+    materialize_as_table,
+    materialize_lookup,
+    materialize_measured,
+    scratch_folder,
+)
 
 # The directory is broadcast, and never has more slots than 2 to this power.
 MAX_DEPTH = 20
+BUCKET_BYTES = 32 << 20
 _RECORD_BYTES = 64
-_BUCKET = "prefix long, local_depth int, first_page int, pages int"
+_RANGE = ["prefix", "local_depth"]
+_BUCKET = """
+    prefix long, local_depth int, first_page int, pages int, once long, with_copies long,
+    folder string
+"""
 _RECORD = """
     row struct<doc_id: long, text: string>, key long, overflowing boolean, keep_id long,
     group_size long, kept boolean, link int, page int
@@ -54,7 +65,7 @@ def split_buckets(loads: DataFrame, bits: int, capacity: int) -> DataFrame:
         .where(f"local_depth = 0 OR unsplit > {capacity}")
         .where(f"local_depth = {bits} OR once <= {capacity}")
         .selectExpr("*", f"int(greatest(1, ceil(with_copies / {2 * capacity}))) AS pages")
-        .selectExpr("prefix", "local_depth", f"int({first_page}) AS first_page", "pages")
+        .selectExpr(*_RANGE, f"int({first_page}) AS first_page", "pages", *totals)
     )
 
 
@@ -62,7 +73,7 @@ def double_directory(buckets: DataFrame, global_depth: int) -> DataFrame:
     """Every ``slot`` with its bucket. Each doubling that a bucket sat out doubles its slots."""
     slots = f"shiftleft(1L, {global_depth} - local_depth)"
     own = f"sequence(prefix * {slots}, (prefix + 1) * {slots} - 1)"
-    return buckets.selectExpr(f"explode({own}) AS slot", "* EXCEPT (prefix)")
+    return buckets.selectExpr(f"explode({own}) AS slot", *_RANGE, "first_page", "pages")
 
 
 def _slot(bits: int) -> Column:
@@ -73,21 +84,29 @@ def _slot(bits: int) -> Column:
 class HashIndex:
     """An index in a shared folder.
 
-    ``directory`` has each ``slot`` of ``global_depth`` bits, with the ``local_depth``, the
-    ``first_page`` and the number of ``pages`` of its bucket. ``records`` has each input ``row``,
-    filed by ``page`` and sorted by ``key``, with the ``link`` of its text in that key's chain.
+    Attributes:
+        buckets: Each key range, with the ``folder``, ``first_page`` and number of its ``pages``.
+        records: Each input ``row``, filed by ``page`` and sorted by ``key``, with the ``link`` of
+            its text in that key's chain.
+        global_depth: The bits of a slot.
+        folders: Where the pages lie: its own folder, and those of indexes that it grew from.
     """
 
-    directory: DataFrame
+    buckets: DataFrame
     records: DataFrame
     global_depth: int
+    folders: Sequence[str]
+
+    @property
+    def directory(self) -> DataFrame:
+        return double_directory(self.buckets, self.global_depth)
 
     @classmethod
     def build(
         cls,
         docs: DataFrame,
         folder: str | None = None,
-        bucket_bytes: int = 32 << 20,
+        bucket_bytes: int = BUCKET_BYTES,
         hash_of: Callable[[Column], Column] = F.xxhash64,
     ) -> "HashIndex":
         """Index rows with ``doc_id`` and ``text`` in a new folder, by default a scratch folder.
@@ -95,35 +114,66 @@ class HashIndex:
         A bucket holds about ``bucket_bytes`` of different texts, or more if the directory would
         otherwise outgrow ``MAX_DEPTH``. Any 64-bit ``hash_of`` gives the same groups.
         """
-        spark = docs.sparkSession
-        folder = folder or scratch_folder(spark, "hash-index")
-        keyed = docs.select(whole_row(), hash_of(normalized()).alias("key"))
-        shape = Observation()
-        _plan_buckets(keyed, bucket_bytes).observe(
-            shape, F.max("local_depth").alias("depth"), F.sum("pages").alias("pages")
-        ).write.parquet(f"{folder}/buckets")
-        global_depth = shape.get["depth"]
-        directory = double_directory(_read_buckets(spark, folder), global_depth)
+        folder = folder or scratch_folder(docs.sparkSession, "hash-index")
+        keyed = _keyed(docs, hash_of)
+        return cls._store(_plan_buckets(_loads(keyed), bucket_bytes), keyed, folder)
+
+    @classmethod
+    def _store(cls, planned: DataFrame, keyed: DataFrame, folder: str) -> "HashIndex":
+        """Write the buckets, and have the owners of their pages chain and write these rows."""
+        spark, shape = keyed.sparkSession, Observation()
+        measures = F.max("local_depth").alias("depth"), F.sum("pages").alias("pages")
+        planned.observe(shape, *measures).write.parquet(f"{folder}/buckets")
+        buckets, global_depth = _read_buckets(spark, folder), shape.get["depth"]
 
         page = F.expr("first_page + pmod(hash(row.doc_id), pages)")
         owned = (
             keyed.select("*", _slot(global_depth))
-            .join(F.broadcast(directory), "slot")
+            .join(F.broadcast(double_directory(buckets, global_depth)), "slot")
             .select("row", "key", page.alias("page"), F.expr("pages > 1 AS overflowing"))
             .repartitionById(shape.get["pages"], "page")
         )
         records = _chain(owned)
         records.write.partitionBy("page").parquet(f"{folder}/pages", compression="zstd")
         stored = spark.read.schema(records.schema).parquet(f"{folder}/pages")
-        return cls(directory, stored, global_depth)
+        return cls(buckets, stored, global_depth, [folder])
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "HashIndex":
-        """The index that ``build`` left in a folder, with each row's ``doc_id`` and ``text``."""
+        """The index that was left in a folder, with each row's ``doc_id`` and ``text``."""
         buckets = _read_buckets(spark, folder)
-        (global_depth,) = buckets.select(F.max("local_depth")).first()
-        records = spark.read.schema(_RECORD).parquet(f"{folder}/pages")
-        return cls(double_directory(buckets, global_depth), records, global_depth)
+        global_depth, folders = buckets.agg(F.max("local_depth"), F.collect_set("folder")).first()
+        return cls(buckets, _read_pages(buckets, folders), global_depth, folders)
+
+    def extend(
+        self,
+        docs: DataFrame,
+        folder: str | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
+        hash_of: Callable[[Column], Column] = F.xxhash64,
+    ) -> "HashIndex":
+        """An index in a new folder that also holds the ``doc_id`` and ``text`` of these rows.
+
+        Its groups are those of one ``build`` over all rows; ``hash_of`` must be this index's own.
+        Buckets that get rows are written anew, and split if that makes them overfull. The others
+        keep their pages, unread, so the earlier folders must stay. This index remains valid.
+        """
+        folder = folder or scratch_folder(docs.sparkSession, "hash-index")
+        added = _keyed(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), hash_of)
+
+        def with_added(buckets: DataFrame) -> DataFrame:
+            return _read_pages(buckets, self.folders).select("row", "key").union(added)
+
+        hit = self._ranges_of(added)
+        idle = not_matching(self.buckets, hit)
+        loads = _loads(with_added(matching(self.buckets, hit))).union(
+            idle.selectExpr("shiftleft(prefix, 64 - local_depth) AS key", "once", "with_copies")
+        )
+        planned = materialize_as_table(_plan_buckets(loads, bucket_bytes))
+        shared = key_set(matching(idle, planned.select(*_RANGE)).select(*_RANGE))
+        buckets = union_all([not_matching(planned, shared), matching(self.buckets, shared)])
+        self._store(buckets, with_added(not_matching(self.buckets, shared)), folder)
+        return self.open(docs.sparkSession, folder)
 
     def unseen(
         self, docs: DataFrame, hash_of: Callable[[Column], Column] = F.xxhash64
@@ -132,12 +182,15 @@ class HashIndex:
 
         Only the heads of the buckets that these rows fall in are compared.
         """
-        probes = docs.select(whole_row(), hash_of(normalized()).alias("key"))
-        buckets = matching(self.directory, probes.select(_slot(self.global_depth)).distinct())
-        pages = buckets.selectExpr("explode(sequence(first_page, first_page + pages - 1)) AS page")
-        heads = matching(self.records.where("kept"), key_set(pages)).select("key", _content())
+        probes = _keyed(docs, hash_of)
+        records = _read_pages(matching(self.buckets, self._ranges_of(probes)), self.folders)
+        heads = records.where("kept").select("key", _content())
         return unwrap(not_matching(probes.select("*", _content()), heads))
 
+    def _ranges_of(self, keyed: DataFrame) -> DataFrame:
+        slots = keyed.select(_slot(self.global_depth)).distinct()
+        return key_set(matching(self.directory, slots).select(*_RANGE))
+
     def groups(self) -> DataFrame:
         """Every indexed row with ``keep_id``, ``group_size`` and ``kept``; see ``mark_copies``."""
         results = ["row", "keep_id", "group_size", "kept"]
@@ -174,18 +227,38 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     return HashIndex.build(docs).groups()
 
 
-def _plan_buckets(keyed: DataFrame, bucket_bytes: int) -> DataFrame:
-    """The buckets for some rows, from a histogram of key prefixes of at most ``MAX_DEPTH`` bits."""
+def _keyed(docs: DataFrame, hash_of: Callable[[Column], Column]) -> DataFrame:
+    return docs.select(whole_row(), hash_of(normalized()).alias("key"))
+
+
+def _loads(keyed: DataFrame) -> DataFrame:
     size = f"coalesce(octet_length(row.text), 0) + {_RECORD_BYTES}L"
-    keys = summarize(keyed, ["key"], once=f"max({size})", with_copies=f"sum({size})")
-    keys, total = materialize_measured(keys, "sum(once)", keep=materialize_as_table)
+    return summarize(keyed, ["key"], once=f"max({size})", with_copies=f"sum({size})")
+
+
+def _plan_buckets(loads: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The buckets for some keys, from a histogram of prefixes of at most ``MAX_DEPTH`` bits."""
+    keys, total = materialize_measured(loads, "sum(once)", keep=materialize_as_table)
     capacity = max(bucket_bytes, total >> MAX_DEPTH - 2)
     bits = min(MAX_DEPTH, (total // capacity).bit_length() + 3)
     return split_buckets(keys.select("*", _slot(bits)), bits, capacity)
 
 
 def _read_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_BUCKET).parquet(f"{folder}/buckets")
+    return spark.read.schema(_BUCKET).parquet(f"{folder}/buckets").fillna({"folder": folder})
+
+
+def _read_pages(buckets: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """The records of some buckets. Partition pruning skips the files of all other pages."""
+    listed = "explode(sequence(first_page, first_page + pages - 1)) AS page"
+    pages = materialize_lookup(buckets.selectExpr("folder", listed))
+    return union_all(
+        matching(
+            buckets.sparkSession.read.schema(_RECORD).parquet(f"{folder}/pages"),
+            pages.where(F.col("folder") == folder).select("page"),
+        )
+        for folder in folders
+    )
 
 
 def _content() -> Column:
