@@ -19,7 +19,10 @@ _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Archive:
-    """Responses under ``path``, one to a line, in folders by source, entity and business date."""
+    """Responses under ``path``, one to a line, in folders by source, entity and business date.
+
+    New files are gzipped, since bodies mostly repeat their keys. Plain files are read alike.
+    """
 
     spark: SparkSession
     path: str
@@ -32,7 +35,8 @@ class Archive:
             archived = self.responses().where(one_of("business_date", days))
             responses = not_matching(responses, archived.select(*_RESPONSE))
         new = without_copies(responses).hint("rebalance", *_FOLDERS)
-        new.write.options(**_FORMAT).partitionBy(*_FOLDERS).mode("append").json(self.path)
+        writer = new.write.options(**_FORMAT, compression="gzip")
+        writer.partitionBy(*_FOLDERS).mode("append").json(self.path)
 
     def responses(self) -> DataFrame:
         """All archived responses. A damaged line is an error and is not skipped."""
